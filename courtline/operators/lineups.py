@@ -28,6 +28,16 @@ def rotation_spells(rotations: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def keyed_spells(spells: DataFrame) -> DataFrame:
+    """One spell per (game_id, team_id, player_id, in_ds): the longest.
+
+    A shorter spell sharing the key can only be a zero-length one whose single
+    edge is the kept spell's in-time, so the timeline cut from the result is
+    the same.
+    """
+    return spells.groupBy("game_id", "team_id", "player_id", "in_ds").agg(F.max("out_ds").alias("out_ds"))
+
+
 def lineup_timeline(rotations: DataFrame) -> DataFrame:
     """Consecutive segments of each team's game with the players on court in each.
 
@@ -35,7 +45,11 @@ def lineup_timeline(rotations: DataFrame) -> DataFrame:
     ascending ids and may have any size (a gap, four or six on court);
     neighbouring segments with the same players stay separate.
     """
-    spells = rotation_spells(rotations)
+    return timeline_from_spells(rotation_spells(rotations))
+
+
+def timeline_from_spells(spells: DataFrame) -> DataFrame:
+    """:func:`lineup_timeline` from distinct spells (game_id, team_id, player_id, in_ds, out_ds)."""
     complete = (
         spells.groupBy("game_id", "team_id")
         .agg(F.count_if(F.col("out_ds").isNull()).alias("_open"))

@@ -85,6 +85,11 @@ def game_clock(playbyplay: DataFrame) -> DataFrame:
 
 def normalize_events(playbyplay: DataFrame) -> DataFrame:
     """The stored event schema: one row per action, latest version, ids 0 as NULL."""
+    return stored_events(playbyplay).drop("elapsed_ds")
+
+
+def stored_events(playbyplay: DataFrame) -> DataFrame:
+    """Rows of the stored play_by_play table: :func:`normalize_events` plus ``elapsed_ds``."""
     a = with_game_clock(latest_actions(playbyplay))
     return a.select(
         (F.col("game_id").cast("long") * 100000 + F.col("action_id")).alias("event_id"),
@@ -102,6 +107,7 @@ def normalize_events(playbyplay: DataFrame) -> DataFrame:
         F.col("subType").alias("action_subtype"),
         F.col("shotValue").alias("shot_value"),
         F.col("shotResult").alias("shot_result"),
+        "elapsed_ds",
     )
 
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from courtline.functions.columns import is_real_player
 from courtline.operators import lineups, normalize, stats, substitutions, validation
 from courtline.plans import quality, reports
+from courtline.jobs import exports, ingest, tables
 from courtline.plans.analysis import LineupAnalysis
+from courtline.session import scratch_folder
+from courtline.sources.feeds import LandedFeeds
+from courtline.sources.store import TableStore
 
 
 def _a(spark: SparkSession, root: str) -> LineupAnalysis:
@@ -352,3 +356,120 @@ def rating_coverage(spark: SparkSession, root: str) -> DataFrame:
 def feed_profile(spark: SparkSession, root: str) -> DataFrame:
     a = _a(spark, root)
     return quality.feed_profile(a.playbyplay, a.rotations)
+
+
+# ---- stored tables and jobs -------------------------------------------------
+#
+# Each of these runs the job against a new store in the shared checkpoint
+# folder, so that its result describes the job over the whole feed folder.
+
+
+def _fresh_store(spark: SparkSession, root: str, ingest_all: bool = True) -> TableStore:
+    store = TableStore(spark, scratch_folder(spark, "store"))
+    if ingest_all:
+        ingest.ingest_season(spark, root, store.root)
+    return store
+
+
+def ingest_season(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses of loading every scheduled game of every season into empty storage."""
+    return ingest.ingest_season(spark, root, _fresh_store(spark, root, ingest_all=False).root)
+
+
+def ingest_game(spark: SparkSession, root: str) -> DataFrame:
+    """Status of loading one game (the lowest id with play-by-play) into empty storage."""
+    a = _a(spark, root)
+    first = a.scoring_actions.agg(F.min("game_id").alias("g")).first().g
+    return ingest.ingest_game(spark, root, _fresh_store(spark, root, ingest_all=False).root, f"{first:010d}")
+
+
+def pending_games(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled games that a load of all seasons would not load."""
+    a = _a(spark, root)
+    return ingest.pending_games(a.schedule, a.playbyplay, a.loadable_games)
+
+
+def rebuild_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Stints of all loaded games regenerated from the stored events and rotations."""
+    return tables.rebuild_stints(_fresh_store(spark, root))
+
+
+def backfill_players(spark: SparkSession, root: str) -> DataFrame:
+    """Players used in stints but not stored after a load, appended from their profiles."""
+    return tables.backfill_players(_fresh_store(spark, root), LandedFeeds(spark, root))
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """The four analytic views registered over the stored tables, with their row counts."""
+    store = _fresh_store(spark, root)
+    tables.backfill_players(store, LandedFeeds(spark, root))
+    return tables.register_views(spark, store)
+
+
+def append_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised feed rows appended to empty stored tables by natural key."""
+    a = _a(spark, root)
+    store = _fresh_store(spark, root, ingest_all=False)
+    batches = {
+        "play_by_play": normalize.stored_events(a.playbyplay),
+        "rotations": lineups.rotation_spells(a.rotations),
+        "games": a.games,
+        "lineup_stints": a.stints,
+    }
+    return tables.append_tables(store, batches)
+
+
+def upsert_event_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """All play-by-play merged as landed batches: the latest version of every action."""
+    store = _fresh_store(spark, root, ingest_all=False)
+    return tables.merge_event_batches(store, _a(spark, root).playbyplay)
+
+
+def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The top lineups by minutes, written as CSV and read back."""
+    return exports.csv_roundtrip(top_lineups_minutes(spark, root), scratch_folder(spark, "csv"))
+
+
+def _report_tables(a: LineupAnalysis) -> dict[str, DataFrame]:
+    return {
+        "lineup_stint_stats": a.stint_stats,
+        "lineup_aggregated_stats": a.lineup_stats,
+        "player_impact_stats": a.player_stats,
+        "game_lineup_summary": a.game_lineups,
+        "top_lineups_net_rating": reports.top_lineups_net_rating(a.lineup_stats),
+        "top_lineups_plus_minus": reports.top_lineups_plus_minus(a.lineup_stats),
+        "player_ranking_per48": reports.player_ranking_per48(a.player_stats),
+    }
+
+
+def refresh_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The views and ranking lists written as report tables, with row counts."""
+    store = _fresh_store(spark, root, ingest_all=False)
+    return tables.write_report_tables(store, _report_tables(_a(spark, root)))
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the stored tables and views after loading all seasons."""
+    return tables.stored_row_counts(_fresh_store(spark, root))
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key violations in the stored tables after loading all seasons."""
+    return tables.constraint_violations(_fresh_store(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Finding counts of every data-quality audit."""
+    a = _a(spark, root)
+    store = _fresh_store(spark, root)
+    counts = {
+        "rejected_games": a.rejects.count(),
+        "missing_players": quality.missing_players(a.stints, a.players).count(),
+        "orphan_lineups": quality.orphan_lineup_count(a.lineup_stats, a.players).first()[0],
+        "shared_lineups": quality.shared_lineups(a.stints).count(),
+        "opponent_overlap": quality.opponent_lineup_overlap(a.stints).count(),
+        "constraint_violations": tables.constraint_violations(store).count(),
+        "unrated_stints": quality.rating_coverage(a.stint_stats).first()["null_ratings"],
+    }
+    rows = [(k, int(v), int(v) == 0) for k, v in counts.items()]
+    return spark.createDataFrame(rows, "check_name string, findings bigint, passed boolean")

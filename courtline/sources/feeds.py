@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.sources.schemas import FEED_SCHEMAS
 
@@ -41,6 +42,10 @@ class LandedFeeds:
             return reader.option("header", "true").option("encoding", "UTF-8").csv(self.path(name))
         raise ValueError(f"unknown feed format {self.fmt!r}")
 
+    def for_games(self, games: DataFrame | None = None, game_id: str | None = None) -> "GameFeeds":
+        """These feeds restricted to some games (a DataFrame of int ``game_id``) or to one game id text."""
+        return GameFeeds(self, games, game_id)
+
     def teams(self) -> DataFrame:
         return self.read("teams")
 
@@ -67,3 +72,40 @@ class LandedFeeds:
 
     def active_players(self) -> DataFrame:
         return self.read("active_players")
+
+
+# Column holding the 10-digit game id text in each game-keyed feed.
+GAME_ID_COLUMNS = {
+    "schedule": "GAME_ID",
+    "playbyplay": "gameId",
+    "rotations": "GAME_ID",
+    "team_box": "gameId",
+    "player_box": "gameId",
+}
+
+
+class GameFeeds(LandedFeeds):
+    """Landed feeds of selected games only.
+
+    One game id becomes a literal filter, which reaches the Parquet scan (row
+    groups of other games are skipped); a set of games becomes a left-semi
+    join on the game id text, which Spark broadcasts when the set is small.
+    Feeds not keyed by game are read whole.
+    """
+
+    def __init__(self, base: LandedFeeds, games: DataFrame | None, game_id: str | None):
+        super().__init__(base.spark, base.root, base.fmt)
+        object.__setattr__(self, "games", games)
+        object.__setattr__(self, "game_id", game_id)
+
+    def read(self, name: str) -> DataFrame:
+        df = LandedFeeds.read(self, name)
+        col = GAME_ID_COLUMNS.get(name)
+        if col is None:
+            return df
+        if self.game_id is not None:
+            df = df.where(F.col(col) == F.lit(self.game_id))
+        if self.games is not None:
+            ids = self.games.select(F.lpad(F.col("game_id").cast("string"), 10, "0").alias("_gid")).distinct()
+            df = df.join(ids, F.col(col) == F.col("_gid"), "left_semi")
+        return df

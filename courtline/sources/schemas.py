@@ -178,6 +178,15 @@ INGESTED_GAMES_TABLE = _struct(("game_id", IntegerType()), ("ingested_at", Times
 
 REJECTS_TABLE = _struct(("game_id", IntegerType()), ("reason", StringType()), ("rejected_at", TimestampType()))
 
+EVENTS_TABLE = _struct(
+    ("game_id", IntegerType()),
+    ("action_id", IntegerType()),
+    ("shot_value", IntegerType()),
+    ("shot_result", StringType()),
+    ("description", StringType()),
+    ("landed_at", TimestampType()),
+)
+
 STORED_SCHEMAS = {
     "teams": TEAMS_TABLE,
     "players": PLAYERS_TABLE,
@@ -187,6 +196,7 @@ STORED_SCHEMAS = {
     "lineup_stints": LINEUP_STINTS_TABLE,
     "ingested_games": INGESTED_GAMES_TABLE,
     "rejects": REJECTS_TABLE,
+    "events": EVENTS_TABLE,
 }
 
 # Natural key of each stored table; appends skip keys already stored.
@@ -198,6 +208,8 @@ NATURAL_KEYS = {
     "rotations": ["game_id", "team_id", "player_id", "in_ds"],
     "lineup_stints": ["game_id", "team_id", "start_ds"],
     "ingested_games": ["game_id"],
+    "rejects": ["game_id", "reason"],
+    "events": ["game_id", "action_id"],
 }
 
 PLAYER_IDS = ArrayType(LongType())

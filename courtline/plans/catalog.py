@@ -18,6 +18,7 @@ from courtline.plans import quality, reports
 from courtline.jobs import exports, ingest, tables
 from courtline.plans.analysis import LineupAnalysis
 from courtline.session import scratch_folder
+from courtline.streaming import live
 from courtline.sources.feeds import LandedFeeds
 from courtline.sources.store import TableStore
 
@@ -473,3 +474,41 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     }
     rows = [(k, int(v), int(v) == 0) for k, v in counts.items()]
     return spark.createDataFrame(rows, "check_name string, findings bigint, passed boolean")
+
+
+# ---- streams ----------------------------------------------------------------
+#
+# The landing folder is the feed folder itself: each stream picks its feed's
+# files by name and processes everything landed, then stops.
+
+
+def _stream_store(spark: SparkSession) -> tuple[TableStore, str]:
+    return TableStore(spark, scratch_folder(spark, "store")), scratch_folder(spark, "stream")
+
+
+def stream_event_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The stored events after streaming all landed play-by-play into them."""
+    store, ckpt = _stream_store(spark)
+    live.land_events(spark, live.Landing(root, "playbyplay.parquet"), store, ckpt)
+    return store.read("events")
+
+
+def live_game_score(spark: SparkSession, root: str) -> DataFrame:
+    """Running scores after streaming all landed play-by-play."""
+    store, ckpt = _stream_store(spark)
+    live.live_scores(spark, live.Landing(root, "playbyplay.parquet"), store, ckpt)
+    return store.read("live_scores")
+
+
+def live_stint_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-stint statistics kept current while play-by-play and rotations stream in."""
+    store, ckpt = _stream_store(spark)
+    live.live_stint_stats(
+        spark,
+        LandedFeeds(spark, root),
+        live.Landing(root, "playbyplay.parquet"),
+        live.Landing(root, "rotations.parquet"),
+        store,
+        ckpt,
+    )
+    return store.read("live_stint_stats")

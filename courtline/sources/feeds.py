@@ -95,11 +95,12 @@ class GameFeeds(LandedFeeds):
 
     def __init__(self, base: LandedFeeds, games: DataFrame | None, game_id: str | None):
         super().__init__(base.spark, base.root, base.fmt)
+        object.__setattr__(self, "base", base)
         object.__setattr__(self, "games", games)
         object.__setattr__(self, "game_id", game_id)
 
     def read(self, name: str) -> DataFrame:
-        df = LandedFeeds.read(self, name)
+        df = self.base.read(name)
         col = GAME_ID_COLUMNS.get(name)
         if col is None:
             return df
@@ -109,3 +110,17 @@ class GameFeeds(LandedFeeds):
             ids = self.games.select(F.lpad(F.col("game_id").cast("string"), 10, "0").alias("_gid")).distinct()
             df = df.join(ids, F.col(col) == F.col("_gid"), "left_semi")
         return df
+
+
+class OverlayFeeds(LandedFeeds):
+    """Landed feeds where some feeds come from given DataFrames (rows landed by a stream, say)."""
+
+    def __init__(self, base: LandedFeeds, overrides: dict[str, DataFrame]):
+        super().__init__(base.spark, base.root, base.fmt)
+        object.__setattr__(self, "base", base)
+        object.__setattr__(self, "overrides", dict(overrides))
+
+    def read(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
+        return self.base.read(name)

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from courtline.session import checkpoint_root
 from courtline.sources.schemas import NATURAL_KEYS, STORED_SCHEMAS
 
 _FOLDER = re.compile(r"^(\d{8})-(base|add|keys)-[0-9a-f]+$")
@@ -54,6 +55,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(STORED_SCHEMAS if schemas is None else schemas)
+        self.keys = dict(NATURAL_KEYS)
+        checkpoint_root(spark)
 
     # ---- folders ---------------------------------------------------------
     def _fs_path(self, path: str):
@@ -100,9 +103,15 @@ class TableStore:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
         return rows.select(*cols, F.lit(marker).alias(_MARKER))
 
-    def register(self, table: str, schema: StructType) -> None:
-        """Declare a table that is not one of the standard stored tables."""
+    def register(self, table: str, schema: StructType, key: Sequence[str] | None = None) -> None:
+        """Declare a table that is not one of the standard stored tables.
+
+        ``key`` is the unit that appends dedupe on and that
+        :meth:`replace_keys` replaces (a game, say, for tables rebuilt per game).
+        """
         self.schemas[table] = schema
+        if key is not None:
+            self.keys[table] = list(key)
 
     # ---- reads -----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
@@ -114,7 +123,7 @@ class TableStore:
         names = [f.name for f in self.schema(table).fields]
         if not any(k == "keys" for _, k, _ in live):
             return df.select(*names)
-        key = NATURAL_KEYS[table]
+        key = self.keys[table]
         seq = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})-(?:base|add|keys)-[0-9a-f]+/", 1)
         rows = df.withColumn("_seq", seq.cast("int"))
         replaced = rows.where(F.col(_MARKER)).groupBy(*key).agg(F.max("_seq").alias("_replaced_at"))
@@ -133,7 +142,7 @@ class TableStore:
         are compared null-safely.  Safe to rerun after a stop: a rerun adds
         exactly the keys that did not get committed.
         """
-        key = list(key or NATURAL_KEYS[table])
+        key = list(key or self.keys[table])
         batch = self._conform(table, batch)
         n_batch = batch.count()
         stored = self.read(table).select(*[F.col(k).alias(f"_s_{k}") for k in key])
@@ -152,7 +161,7 @@ class TableStore:
 
     def replace_keys(self, table: str, rows: DataFrame, covered: DataFrame) -> None:
         """Replace all stored rows of the keys in ``covered`` by ``rows`` (which may lack some keys)."""
-        key = NATURAL_KEYS[table]
+        key = self.keys[table]
         others = [f for f in self.schema(table).fields if f.name not in key]
         markers = covered.select(*key).distinct().select(
             *[F.col(k) for k in key], *[F.lit(None).cast(f.dataType).alias(f.name) for f in others]
@@ -167,7 +176,7 @@ class TableStore:
         replace the stored row, older or equal rows change nothing; merging
         the same batch twice is a no-op.  Returns the rows that were written.
         """
-        key = NATURAL_KEYS[table]
+        key = self.keys[table]
         names = [f.name for f in self.schema(table).fields]
         rest = [c for c in names if c not in key]
         latest = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 TOP_LINEUPS_CSV = StructType(
@@ -20,8 +21,26 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.option("header", "true").option("encoding", "UTF-8").csv(folder)
 
 
+# Stand-in the reader gives a quoted empty field, so that empty text and NULL
+# (an unquoted empty field) stay apart; mapped back to '' after reading.
+_EMPTY = "\u0001"
+
+
 def read_csv(spark, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8").csv(folder)
+    df = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("emptyValue", _EMPTY)
+        .csv(folder)
+    )
+    cols = [
+        F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
 
 
 def csv_roundtrip(rows: DataFrame, folder: str, schema: StructType = TOP_LINEUPS_CSV) -> DataFrame:

@@ -170,3 +170,20 @@ def merge_event_batches(store: TableStore, playbyplay: DataFrame, n_batches: int
             cond = cond & (F.col("_t") <= hi)
         store.upsert_latest("events", rows.where(cond).drop("_t"), "landed_at")
     return store.read("events")
+
+
+def loaded_keys(store: TableStore) -> dict[str, DataFrame]:
+    """Distinct loaded game, player and team ids, each sorted ascending."""
+    return {
+        "games": store.read("ingested_games").select("game_id").distinct().orderBy("game_id"),
+        "players": store.read("players").select("player_id").distinct().orderBy("player_id"),
+        "teams": store.read("teams").select("team_id").distinct().orderBy("team_id"),
+    }
+
+
+def games_loaded(store: TableStore, game_ids: DataFrame) -> DataFrame:
+    """``game_ids`` (int ``game_id``) with ``loaded``: whether stored events exist for the game."""
+    have = store.read("play_by_play").select("game_id").distinct().withColumn("_have", F.lit(True))
+    return game_ids.select("game_id").join(have, "game_id", "left").select(
+        "game_id", F.coalesce(F.col("_have"), F.lit(False)).alias("loaded")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import is_real_player
 from courtline.operators import lineups, normalize, stats, substitutions, validation
-from courtline.plans import quality, reports
+from courtline.plans import models, quality, reports
 from courtline.jobs import exports, ingest, tables
 from courtline.plans.analysis import LineupAnalysis
 from courtline.session import scratch_folder
@@ -512,3 +512,15 @@ def live_stint_stats(spark: SparkSession, root: str) -> DataFrame:
         ckpt,
     )
     return store.read("live_stint_stats")
+
+
+# ---- models -----------------------------------------------------------------
+
+
+def lineup_win_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out team-games with their actual and predicted result from the lineups used."""
+    a = _a(spark, root)
+    examples = models.team_game_examples(a.game_lineups).checkpoint()
+    train, held_out = models.split_by_game(examples)
+    model = models.fit_lineup_win_model(train)
+    return models.predict_results(model, held_out)

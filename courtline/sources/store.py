@@ -100,7 +100,12 @@ class TableStore:
         return StructType(list(self.schema(table).fields) + [StructField(_MARKER, BooleanType(), True)])
 
     def _conform(self, table: str, rows: DataFrame, marker: bool = False) -> DataFrame:
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
+        """``rows`` in the table's column order and types; columns it lacks are stored as NULL."""
+        have = set(rows.columns)
+        cols = [
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in self.schema(table).fields
+        ]
         return rows.select(*cols, F.lit(marker).alias(_MARKER))
 
     def register(self, table: str, schema: StructType, key: Sequence[str] | None = None) -> None:

@@ -15,16 +15,18 @@ from courtline.functions.columns import game_id_int
 REASONS = ("bad_clock", "incomplete", "missing_box", "missing_team", "not_five")
 
 
-def game_checks(actions: DataFrame, rotations: DataFrame, timeline: DataFrame, team_box: DataFrame) -> DataFrame:
+def game_checks(actions: DataFrame, spells: DataFrame, timeline: DataFrame, team_box: DataFrame) -> DataFrame:
     """One row per played game with a boolean column per check (true = failed).
 
     ``actions`` is :func:`latest_actions` output (with ``bad_clock_seen``),
-    ``timeline`` is :func:`lineup_timeline` output.
+    ``spells`` is :func:`rotation_spells` output and ``timeline`` is
+    :func:`lineup_timeline` output; when all three are partitioned by
+    ``game_id`` the per-game checks need no further shuffle.
     """
     played = actions.groupBy("game_id").agg(F.max("bad_clock_seen").alias("bad_clock"))
-    rot = rotations.groupBy(game_id_int(F.col("GAME_ID")).alias("game_id")).agg(
-        F.count_distinct("TEAM_ID").alias("_teams"),
-        F.max(F.col("OUT_TIME_REAL").isNull()).alias("_open"),
+    rot = spells.groupBy("game_id").agg(
+        F.count_distinct("team_id").alias("_teams"),
+        F.max(F.col("out_ds").isNull()).alias("_open"),
     )
     five = timeline.groupBy("game_id").agg(F.max(F.col("n_players") != 5).alias("_bad_count"))
     box = team_box.groupBy(game_id_int(F.col("gameId")).alias("game_id")).agg(

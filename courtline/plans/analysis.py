@@ -20,15 +20,52 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import lineups, normalize, stats, validation
+from courtline.session import checkpoint_root, static_planning
 from courtline.sources.feeds import LandedFeeds
 
 
+def by_game(df: DataFrame) -> DataFrame:
+    """``df`` hash-partitioned by ``game_id`` and checkpointed to the shared checkpoint folder.
+
+    Applied once to each input after its copies are collapsed (the collapse
+    is a partial aggregation keyed finer than the game, so even a game
+    delivered many times is spread over tasks first).  The checkpoint keeps
+    the partitioning, so every later per-game join, window and aggregate runs
+    inside its partition without another shuffle, the several consumers of an
+    input read it once instead of recomputing it, and a lost executor costs
+    a re-read rather than a recomputation.
+    """
+    # An explicit count keeps adaptive execution from coalescing the inputs
+    # differently, which would break their co-partitioning.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return settle(df.repartition(n, "game_id"))
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, keeping its partitioning.
+
+    For intermediates with several consumers: without a shuffle in between
+    there is no exchange for Spark to reuse, so each consumer would otherwise
+    recompute them.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    with static_planning(spark):
+        return df.checkpoint(eager=True)
+
+
 class LineupAnalysis:
-    """Lazy DataFrames of the lineup analysis over one set of landed feeds."""
+    """Lazy DataFrames of the lineup analysis over one set of landed feeds.
+
+    The analysis sets ``spark.sql.requireAllClusterKeysForCoPartition`` to
+    false on its session, so that joins keyed by the game and more (game and
+    team, say) accept inputs that are already partitioned by the game alone.
+    """
 
     def __init__(self, feeds: LandedFeeds, bounds: str = "closed"):
         self.feeds = feeds
         self.bounds = bounds
+        feeds.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
     @classmethod
     def of_folder(cls, spark: SparkSession, root: str, fmt: str = "parquet", bounds: str = "closed"):
@@ -66,8 +103,15 @@ class LineupAnalysis:
     # ---- normalised ----------------------------------------------------
     @cached_property
     def scoring_actions(self) -> DataFrame:
-        """Latest version of every action with the columns scoring and timing need."""
-        return normalize.with_game_clock(normalize.latest_actions(self.playbyplay, normalize.SCORING_COLUMNS))
+        """Latest version of every action with the columns scoring and timing need, partitioned by game."""
+        latest = normalize.latest_actions(self.playbyplay, normalize.SCORING_COLUMNS)
+        return by_game(normalize.with_game_clock(latest))
+
+    @cached_property
+    def spells(self) -> DataFrame:
+        """Distinct rotation spells in tenths of a second, partitioned by game (cheap, so not checkpointed)."""
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return lineups.rotation_spells(self.rotations).repartition(n, "game_id")
 
     @cached_property
     def players(self) -> DataFrame:
@@ -80,11 +124,11 @@ class LineupAnalysis:
     # ---- lineups -------------------------------------------------------
     @cached_property
     def timeline(self) -> DataFrame:
-        return lineups.lineup_timeline(self.rotations)
+        return settle(lineups.timeline_from_spells(self.spells))
 
     @cached_property
     def checks(self) -> DataFrame:
-        return validation.game_checks(self.scoring_actions, self.rotations, self.timeline, self.team_box)
+        return validation.game_checks(self.scoring_actions, self.spells, self.timeline, self.team_box)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -96,12 +140,12 @@ class LineupAnalysis:
 
     @cached_property
     def snaps(self) -> DataFrame:
-        return lineups.snap_boundaries(self.timeline, self.scoring_actions)
+        return settle(lineups.snap_boundaries(self.timeline, self.scoring_actions))
 
     @cached_property
     def stints_full(self) -> DataFrame:
         """Stints with the internal ``opens_team`` flag."""
-        return lineups.build_stints(self.timeline, self.snaps, self.loadable_games)
+        return settle(lineups.build_stints(self.timeline, self.snaps, self.loadable_games))
 
     @cached_property
     def stints(self) -> DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Settings every courtline session wants: adaptive execution (runtime
 # coalescing, skew-join splitting, runtime broadcast from measured sizes),
-# UTC timestamps and ANSI arithmetic.
+# UTC timestamps, ANSI arithmetic, and joins that accept inputs partitioned
+# by the game alone when they join on the game and more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -59,3 +62,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def static_planning(spark: SparkSession):
+    """Plan and run the enclosed actions without adaptive execution, then restore the setting.
+
+    Used around checkpoints whose partitioning later plans rely on: an
+    adaptive plan reports no output partitioning, so its checkpoint would
+    forget that the rows are hash-partitioned.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -20,11 +20,19 @@ from courtline.operators.normalize import latest_actions
 
 SUB_PATTERN = r"(?s)^SUB: (.*?) FOR (.*)$"
 
+# Play-by-play columns the substitution path reads; every function here takes
+# the latest version of each action with these columns (see :func:`substitution_actions`).
+SUBSTITUTION_COLUMNS = ("period", "teamId", "personId", "playerName", "description", "actionType")
 
-def parse_substitutions(playbyplay: DataFrame) -> DataFrame:
+
+def substitution_actions(playbyplay: DataFrame) -> DataFrame:
+    """Latest version of every action with :data:`SUBSTITUTION_COLUMNS`."""
+    return latest_actions(playbyplay, SUBSTITUTION_COLUMNS)
+
+
+def parse_substitutions(actions: DataFrame) -> DataFrame:
     """Incoming and outgoing names of each substitution, with the outgoing id."""
-    a = latest_actions(playbyplay, ["period", "teamId", "personId", "description", "actionType"])
-    subs = a.where(F.col("actionType") == "Substitution")
+    subs = actions.where(F.col("actionType") == "Substitution")
     d = F.col("description")
     ok = d.rlike(SUB_PATTERN)
     return subs.select(
@@ -38,15 +46,16 @@ def parse_substitutions(playbyplay: DataFrame) -> DataFrame:
     )
 
 
-def resolve_incoming_ids(subs: DataFrame, playbyplay: DataFrame, rosters: DataFrame, seasons: DataFrame) -> DataFrame:
+def resolve_incoming_ids(subs: DataFrame, actions: DataFrame, rosters: DataFrame, seasons: DataFrame) -> DataFrame:
     """Player id of each substitution's incoming name, within the game and team.
 
     First the game's actions of that team (trimmed ``playerName``); only when
     no action matches, the team's roster of the game's season (roster name
     containing the incoming name).  Exactly one candidate resolves the name.
-    ``seasons`` maps ``game_id`` to ``season``.
+    ``actions`` is :func:`substitution_actions` output; ``seasons`` maps
+    ``game_id`` to ``season``.
     """
-    acts = latest_actions(playbyplay, ["teamId", "personId", "playerName"]).where(is_real_player(F.col("personId")))
+    acts = actions.where(is_real_player(F.col("personId")))
     by_name = acts.groupBy(
         "game_id", F.col("teamId").alias("team_id"), trim_space(F.col("playerName")).alias("next_name")
     ).agg(F.count_distinct("personId").alias("_n_ev"), F.min("personId").alias("_ev_id"))
@@ -79,14 +88,14 @@ def substitution_name_sets(subs: DataFrame) -> DataFrame:
     return g.select("game_id", "team_id", "name", kind.alias("name_set"))
 
 
-def period_starters(playbyplay: DataFrame, resolved: DataFrame) -> DataFrame:
+def period_starters(actions: DataFrame, resolved: DataFrame) -> DataFrame:
     """Players who opened each period for each team: first seen acting, not entering.
 
     A player *appears* at an action where it is the acting player and
     *enters* at a substitution resolving to it; appearing counts first at
     the same action.  ``complete`` is true for exactly five starters.
     """
-    acts = latest_actions(playbyplay, ["period", "teamId", "personId"])
+    acts = actions
     team_acts = acts.where(F.col("teamId").isNotNull() & (F.col("teamId") != 0)).select(
         "game_id", F.col("teamId").alias("team_id"), "period", "action_id", F.col("personId").alias("player_id")
     )
@@ -106,7 +115,7 @@ def period_starters(playbyplay: DataFrame, resolved: DataFrame) -> DataFrame:
     return g.select("game_id", "team_id", "period", "starters", F.size("starters").alias("n_starters"), (F.size("starters") == 5).alias("complete"))
 
 
-def lineups_from_subs(playbyplay: DataFrame, subs: DataFrame, resolved: DataFrame, starters: DataFrame) -> DataFrame:
+def lineups_from_subs(actions: DataFrame, subs: DataFrame, resolved: DataFrame, starters: DataFrame) -> DataFrame:
     """Successive lineups of each team and period, replayed from the period's starters.
 
     Step 0 is the starters; each substitution (in action order) removes the
@@ -115,8 +124,7 @@ def lineups_from_subs(playbyplay: DataFrame, subs: DataFrame, resolved: DataFram
     step are those whose interval covers it, the same interval segmentation
     the rotation timeline uses.
     """
-    acts = latest_actions(playbyplay, ["period"])
-    period_first = acts.groupBy("game_id", "period").agg(F.min("action_id").alias("_first_action"))
+    period_first = actions.groupBy("game_id", "period").agg(F.min("action_id").alias("_first_action"))
     step = Window.partitionBy("game_id", "team_id", "period").orderBy("action_id")
     s = subs.select("game_id", "action_id", "period", "team_id", "prev_id").join(
         resolved.select("game_id", "action_id", "next_id"), ["game_id", "action_id"], "left"
@@ -176,9 +184,9 @@ def roster_search(active_players: DataFrame, queries: DataFrame) -> DataFrame:
     return j.select("surname", "initial", "id", "full_name").distinct()
 
 
-def steals_blocks(playbyplay: DataFrame, steal_word: str = "steal", block_word: str = "block") -> DataFrame:
+def steals_blocks(actions: DataFrame, steal_word: str = "steal", block_word: str = "block") -> DataFrame:
     """Actions with a blank type classified as 'steal', 'block' or 'other' from the description."""
-    a = latest_actions(playbyplay, ["teamId", "personId", "description", "actionType"]).where(F.col("actionType") == "")
+    a = actions.where(F.col("actionType") == "")
     d = F.col("description")
     steal = d.rlike(rf"(?i)\b{re.escape(steal_word)}\b")
     block = d.rlike(rf"(?i)\b{re.escape(block_word)}\b")

@@ -19,7 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import lineups, normalize, stats, validation
+from courtline.operators import lineups, normalize, stats, substitutions, validation
 from courtline.session import checkpoint_root, static_planning
 from courtline.sources.feeds import LandedFeeds
 
@@ -107,6 +107,11 @@ class LineupAnalysis:
         latest = normalize.latest_actions(self.playbyplay, normalize.SCORING_COLUMNS)
         return by_game(normalize.with_game_clock(latest))
 
+    @cached_property
+    def substitution_actions(self) -> DataFrame:
+        """Latest version of every action with the columns the substitution path reads, partitioned by game."""
+        return by_game(substitutions.substitution_actions(self.playbyplay))
+
     @cached_property
     def spells(self) -> DataFrame:
         """Distinct rotation spells in tenths of a second, partitioned by game (cheap, so not checkpointed)."""

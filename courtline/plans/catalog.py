@@ -282,12 +282,12 @@ def player_true_shooting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_substitutions(spark: SparkSession, root: str) -> DataFrame:
-    return substitutions.parse_substitutions(_a(spark, root).playbyplay)
+    return substitutions.parse_substitutions(_a(spark, root).substitution_actions)
 
 
 def _resolved(a: LineupAnalysis) -> tuple[DataFrame, DataFrame]:
-    subs = substitutions.parse_substitutions(a.playbyplay)
-    res = substitutions.resolve_incoming_ids(subs, a.playbyplay, a.feeds.rosters(), reports.game_seasons(a.schedule))
+    subs = substitutions.parse_substitutions(a.substitution_actions)
+    res = substitutions.resolve_incoming_ids(subs, a.substitution_actions, a.feeds.rosters(), reports.game_seasons(a.schedule))
     return subs, res
 
 
@@ -296,19 +296,19 @@ def resolve_incoming_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def substitution_name_sets(spark: SparkSession, root: str) -> DataFrame:
-    return substitutions.substitution_name_sets(substitutions.parse_substitutions(_a(spark, root).playbyplay))
+    return substitutions.substitution_name_sets(substitutions.parse_substitutions(_a(spark, root).substitution_actions))
 
 
 def period_starters(spark: SparkSession, root: str) -> DataFrame:
     a = _a(spark, root)
-    return substitutions.period_starters(a.playbyplay, _resolved(a)[1])
+    return substitutions.period_starters(a.substitution_actions, _resolved(a)[1])
 
 
 def lineups_from_subs(spark: SparkSession, root: str) -> DataFrame:
     a = _a(spark, root)
     subs, res = _resolved(a)
-    starters = substitutions.period_starters(a.playbyplay, res)
-    return substitutions.lineups_from_subs(a.playbyplay, subs, res, starters)
+    starters = substitutions.period_starters(a.substitution_actions, res)
+    return substitutions.lineups_from_subs(a.substitution_actions, subs, res, starters)
 
 
 def roster_search(spark: SparkSession, root: str) -> DataFrame:
@@ -322,7 +322,7 @@ def roster_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def steals_blocks(spark: SparkSession, root: str) -> DataFrame:
-    return substitutions.steals_blocks(_a(spark, root).playbyplay)
+    return substitutions.steals_blocks(_a(spark, root).substitution_actions)
 
 
 # ---- quality --------------------------------------------------------------

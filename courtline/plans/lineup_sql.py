@@ -29,7 +29,7 @@ latest as (
 clock_parts as (
     select
         cast(gameId as int) as game_id, actionId as action_id, period, clock, teamId, personId,
-        actionType, shotValue, shotResult,
+        playerNameI, description, actionType, subType, shotValue, shotResult,
         case when regexp_full_match(clock, 'PT[0-9]+M[0-9]+(\\.[0-9]+)?S')
               and cast(regexp_extract(clock, 'M([0-9.]+)S', 1) as double) < 60
              then cast(regexp_extract(clock, 'PT([0-9]+)M', 1) as double) * 60
@@ -217,9 +217,8 @@ STINT_SCORING_SQL = (
 
 LINEUP_STINT_STATS_SQL = LINEUP_CHAIN + "select * from stint_stats"
 
-LINEUP_AGGREGATED_STATS_SQL = (
-    LINEUP_CHAIN
-    + f"""select lineup_hash, team_id,
+# Bodies of the three roll-up views, over the chain's ``stint_stats``.
+LINEUP_AGG_BODY = f"""select lineup_hash, team_id,
     any_value(player1_id) as player1_id, any_value(player2_id) as player2_id, any_value(player3_id) as player3_id,
     any_value(player4_id) as player4_id, any_value(player5_id) as player5_id,
     count(distinct game_id) as games_played,
@@ -238,15 +237,13 @@ LINEUP_AGGREGATED_STATS_SQL = (
     {_r2("60 * sum(points_scored)", "sum(duration_secs)")} as overall_points_per_minute,
     {_r2("60 * sum(points_allowed)", "sum(duration_secs)")} as overall_points_allowed_per_minute
 from stint_stats group by lineup_hash, team_id"""
-)
 
-PLAYER_IMPACT_STATS_SQL = (
-    LINEUP_CHAIN
-    + f""", on_court as (
+ON_COURT_CTE = f"""on_court as (
     select u.player_id, s.* exclude (player1_id, player2_id, player3_id, player4_id, player5_id)
     from stint_stats s, unnest([player1_id, player2_id, player3_id, player4_id, player5_id]) as u(player_id)
-)
-select o.player_id, p.player_name, p.position, o.team_id,
+)"""
+
+PLAYER_IMPACT_BODY = f"""select o.player_id, p.player_name, p.position, o.team_id,
     count(distinct o.game_id) as games_played,
     count(*) as stints_played,
     cast(sum(o.duration_secs) as bigint) as total_seconds,
@@ -261,11 +258,8 @@ select o.player_id, p.player_name, p.position, o.team_id,
     {_r2("2880 * sum(o.plus_minus)", "sum(o.duration_secs)")} as plus_minus_per_48min
 from on_court o join players p using (player_id)
 group by o.player_id, p.player_name, p.position, o.team_id"""
-)
 
-GAME_LINEUP_SUMMARY_SQL = (
-    LINEUP_CHAIN
-    + f"""select g.game_id, g.home_team_id, g.away_team_id, g.home_score, g.away_score, s.team_id, s.lineup_hash,
+GAME_LINEUPS_BODY = f"""select g.game_id, g.home_team_id, g.away_team_id, g.home_score, g.away_score, s.team_id, s.lineup_hash,
     case when s.team_id = g.home_team_id then (case when g.home_score > g.away_score then 'W' else 'L' end)
          when s.team_id = g.away_team_id then (case when g.away_score > g.home_score then 'W' else 'L' end)
     end as game_result,
@@ -276,4 +270,177 @@ GAME_LINEUP_SUMMARY_SQL = (
     {_r2("sum(cast(round(s.net_rating * 100) as bigint))", "100 * count(s.net_rating)")} as avg_net_rating_in_game
 from stint_stats s join games g using (game_id)
 group by g.game_id, g.home_team_id, g.away_team_id, g.home_score, g.away_score, s.team_id, s.lineup_hash"""
+
+LINEUP_AGGREGATED_STATS_SQL = LINEUP_CHAIN + LINEUP_AGG_BODY
+
+PLAYER_IMPACT_STATS_SQL = LINEUP_CHAIN + ", " + ON_COURT_CTE + "\n" + PLAYER_IMPACT_BODY
+
+GAME_LINEUP_SUMMARY_SQL = LINEUP_CHAIN + GAME_LINEUPS_BODY
+
+# The chain plus the three views as ``lineup_agg``, ``player_impact`` and ``game_lineups``.
+VIEWS_CHAIN = (
+    LINEUP_CHAIN
+    + ", "
+    + ON_COURT_CTE
+    + ",\nlineup_agg as (\n"
+    + LINEUP_AGG_BODY
+    + "\n),\nplayer_impact as (\n"
+    + PLAYER_IMPACT_BODY
+    + "\n),\ngame_lineups as (\n"
+    + GAME_LINEUPS_BODY
+    + "\n)\n"
+)
+
+LINEUP_TOTALS_SQL = VIEWS_CHAIN + """select team_id, sum(total_minutes) as total_minutes,
+    cast(sum(total_plus_minus) as bigint) as total_plus_minus, cast(sum(games_played) as bigint) as games_played
+from lineup_agg group by team_id"""
+
+LINEUP_RATING_MEANS_SQL = VIEWS_CHAIN + """select team_id, avg(avg_net_rating) as avg_net_rating,
+    avg(avg_offensive_rating) as offensive_rating, avg(avg_defensive_rating) as defensive_rating
+from lineup_agg group by team_id"""
+
+NET_RATING_SIGN_SQL = VIEWS_CHAIN + """select team_id,
+    case when avg(avg_net_rating) > 0 then 'Positive' else 'Negative' end as sign
+from lineup_agg group by team_id"""
+
+WIN_PERCENTAGE_SQL = VIEWS_CHAIN + """select team_id,
+    100.0 * count(*) filter (where game_result = 'W') / count(*) as win_percentage
+from game_lineups group by team_id"""
+
+QUALIFIED_LINEUPS_SQL = VIEWS_CHAIN + """select lineup_hash, team_id,
+    cast(case when total_minutes >= 10 then 1 else 0 end as int) as qualified
+from lineup_agg"""
+
+PLAYER_MEASURES_SQL = VIEWS_CHAIN + """select position, avg(plus_minus_per_48min) as impact_per_48,
+    avg(avg_net_rating) as net_rating, sum(total_minutes) as total_minutes, count(*) as n_players
+from player_impact group by position"""
+
+SUMMARY_CARDS_SQL = VIEWS_CHAIN + """select
+    (select count(*) from lineup_agg) as lineups_used,
+    (select avg(avg_net_rating) from lineup_agg) as avg_net_rating,
+    (select count(distinct game_id) from stint_stats) as games_analysed"""
+
+WIN_LOSS_RECORD_SQL = VIEWS_CHAIN + """select team_id, game_result, count(distinct game_id) as games
+from game_lineups group by team_id, game_result"""
+
+LINEUP_WIN_LOSS_SPLIT_SQL = VIEWS_CHAIN + """select lineup_hash, team_id,
+    avg(plus_minus_in_game) filter (where game_result = 'W') as avg_plus_minus_wins,
+    avg(plus_minus_in_game) filter (where game_result = 'L') as avg_plus_minus_losses
+from game_lineups group by lineup_hash, team_id"""
+
+TOP_LINEUPS_NET_RATING_SQL = VIEWS_CHAIN + """select
+    cast(row_number() over (order by avg_net_rating desc nulls last, lineup_hash, team_id) as int) as rank,
+    lineup_hash, team_id, total_minutes, games_played, avg_net_rating, total_plus_minus
+from lineup_agg where total_minutes >= 20
+order by avg_net_rating desc nulls last, lineup_hash, team_id limit 10"""
+
+TOP_LINEUPS_PLUS_MINUS_SQL = VIEWS_CHAIN + """select
+    cast(row_number() over (order by total_plus_minus desc, lineup_hash, team_id) as int) as rank,
+    lineup_hash, team_id, total_plus_minus, total_minutes
+from lineup_agg order by total_plus_minus desc, lineup_hash, team_id limit 15"""
+
+PLAYER_RANKING_PER48_SQL = VIEWS_CHAIN + """select
+    cast(row_number() over (order by plus_minus_per_48min desc nulls last, player_id, team_id) as int) as rank,
+    player_id, player_name, team_id, total_minutes, plus_minus_per_48min
+from player_impact where total_minutes >= 30"""
+
+TOP_PLAYERS_NET_RATING_SQL = VIEWS_CHAIN + """select
+    cast(row_number() over (order by avg_net_rating desc nulls last, player_id, team_id) as int) as rank,
+    player_id, player_name, team_id, avg_net_rating, total_minutes
+from player_impact order by avg_net_rating desc nulls last, player_id, team_id limit 10"""
+
+NORMALIZE_EVENTS_SQL = LINEUP_CHAIN + """select cast(game_id as bigint) * 100000 + action_id as event_id,
+    game_id, action_id, period, clock, seconds_left_in_game, seconds_into_game,
+    case when personId <> 0 then personId end as player_id, playerNameI as player_name,
+    case when teamId <> 0 then teamId end as team_id, description,
+    actionType as action_type, subType as action_subtype, shotValue as shot_value, shotResult as shot_result
+from actions"""
+
+GAME_TEAMS_SQL = """select cast(gameId as int) as game_id,
+    coalesce(list_sort(list(distinct teamId) filter (where teamId is not null and teamId <> 0)), []::bigint[]) as teams,
+    cast(len(coalesce(list(distinct teamId) filter (where teamId is not null and teamId <> 0), [])) as int) as n_teams,
+    len(coalesce(list(distinct teamId) filter (where teamId is not null and teamId <> 0), [])) < 2 as incomplete
+from playbyplay group by gameId"""
+
+REAL_PLAYER_IDS_SQL = """select distinct personId as player_id from playbyplay
+where personId is not null and personId <> 0 and personId not between 1610612000 and 1610613000"""
+
+FEED_PROFILE_SQL = """select 'events' as feed, actionType as value, count(*) as n_rows from playbyplay group by actionType
+union all
+select 'rotations', cast(TEAM_ID as varchar), count(*) from rotations group by TEAM_ID"""
+
+MISSING_PLAYERS_SQL = LINEUP_CHAIN + """select distinct u.player_id
+from stints, unnest([player1_id, player2_id, player3_id, player4_id, player5_id]) as u(player_id)
+where u.player_id is not null and not exists (select 1 from players p where p.player_id = u.player_id)
+order by 1"""
+
+ORPHAN_LINEUP_COUNT_SQL = VIEWS_CHAIN + """select count(*) as orphan_lineups from (
+    select distinct l.lineup_hash, l.team_id
+    from lineup_agg l, unnest([l.player1_id, l.player2_id, l.player3_id, l.player4_id, l.player5_id]) as u(pid)
+    where not exists (select 1 from players p where p.player_id = u.pid)
+)"""
+
+SHARED_LINEUPS_SQL = LINEUP_CHAIN + """select game_id, lineup_hash, count(distinct team_id) as n_teams,
+    list_sort(list(distinct team_id)) as teams
+from stints group by game_id, lineup_hash having count(distinct team_id) >= 2"""
+
+LINEUP_OWNERSHIP_SQL = LINEUP_CHAIN + """select lineup_hash, count(*) as n_stints, count(distinct team_id) as n_teams,
+    count(distinct team_id) > 1 as shared
+from stints group by lineup_hash"""
+
+OPPONENT_LINEUP_OVERLAP_SQL = LINEUP_CHAIN + """select game_id, lineup_hash from stints
+group by game_id, lineup_hash having count(distinct team_id) >= 2"""
+
+RATING_COVERAGE_SQL = LINEUP_CHAIN + """select count(*) as stints_with_possessions, count(net_rating) as rated_stints,
+    count(*) - count(net_rating) as null_ratings
+from stint_stats where possessions > 0"""
+
+CLOSE_GAME_LINEUPS_SQL = VIEWS_CHAIN + """select game_id, team_id, lineup_hash,
+    cast(abs(home_score - away_score) as int) as final_margin, game_result, plus_minus_in_game
+from game_lineups where abs(home_score - away_score) <= 5"""
+
+LINEUP_BY_OPPONENT_SQL = LINEUP_CHAIN + f"""select s.lineup_hash, s.team_id,
+    case when s.team_id = g.home_team_id then g.away_team_id else g.home_team_id end as opponent_team_id,
+    count(distinct s.game_id) as games_played,
+    cast(sum(s.duration_secs) as bigint) as total_seconds,
+    cast(sum(s.plus_minus) as bigint) as total_plus_minus,
+    {_r2("100 * sum(s.plus_minus)", "sum(s.possessions)")} as net_rating
+from stint_stats s join games g using (game_id)
+where s.team_id = g.home_team_id or s.team_id = g.away_team_id
+group by 1, 2, 3"""
+
+SEASON_TYPE_SPLIT_SQL = LINEUP_CHAIN + f"""select lineup_hash, team_id,
+    case substr(lpad(cast(game_id as varchar), 10, '0'), 2, 1)
+        when '1' then 'preseason' when '2' then 'regular' when '4' then 'playoffs' else 'other' end as season_type,
+    count(distinct game_id) as games_played,
+    cast(sum(duration_secs) as bigint) as total_seconds,
+    cast(sum(plus_minus) as bigint) as total_plus_minus,
+    {_r2("100 * sum(plus_minus)", "sum(possessions)")} as net_rating
+from stint_stats group by 1, 2, 3"""
+
+TEAM_LABELS_SQL = VIEWS_CHAIN + """select l.lineup_hash, l.team_id, t.full_name as team_name, t.abbreviation,
+    l.total_minutes, l.avg_net_rating
+from lineup_agg l left join teams t on t.id = l.team_id"""
+
+_NAMES = ", ".join(
+    f"coalesce(p{i}.player_name, '') as player{i}_name" for i in range(1, 6)
+)
+_NAME_JOINS = "\n".join(
+    f"left join players p{i} on p{i}.player_id = l.player{i}_id" for i in range(1, 6)
+)
+_LABEL = " || ', ' || ".join(f"coalesce(p{i}.player_name, '')" for i in range(1, 6))
+
+LINEUP_NAMES_SQL = (
+    VIEWS_CHAIN
+    + f"select l.lineup_hash, l.team_id, {_NAMES}, {_LABEL} as lineup_names\nfrom lineup_agg l\n{_NAME_JOINS}"
+)
+
+TOP_LINEUPS_MINUTES_SQL = (
+    VIEWS_CHAIN
+    + f""", named as (select l.lineup_hash, l.team_id, l.total_minutes, {_LABEL} as lineup_names
+    from lineup_agg l
+    {_NAME_JOINS})
+select cast(row_number() over (order by total_minutes desc, lineup_hash, team_id) as int) as rank,
+    lineup_hash, team_id, total_minutes, lineup_names
+from named order by total_minutes desc, lineup_hash, team_id limit 15"""
 )

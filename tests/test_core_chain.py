@@ -1,4 +1,4 @@
-"""The core lineup chain against its reference SQL, run by DuckDB over the same files."""
+"""The core lineup chain and its reports against their reference SQL, run by DuckDB over the same files."""
 
 import duckdb
 import pytest
@@ -7,7 +7,7 @@ from courtline.plans import catalog, lineup_sql
 
 from conftest import sorted_rows
 
-FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles"]
+FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles", "teams"]
 
 CASES = {
     "game_clock": (catalog.game_clock, lineup_sql.GAME_CLOCK_SQL),
@@ -23,6 +23,35 @@ CASES = {
     "lineup_aggregated_stats": (catalog.lineup_aggregated_stats, lineup_sql.LINEUP_AGGREGATED_STATS_SQL),
     "player_impact_stats": (catalog.player_impact_stats, lineup_sql.PLAYER_IMPACT_STATS_SQL),
     "game_lineup_summary": (catalog.game_lineup_summary, lineup_sql.GAME_LINEUP_SUMMARY_SQL),
+    "lineup_totals": (catalog.lineup_totals, lineup_sql.LINEUP_TOTALS_SQL),
+    "lineup_rating_means": (catalog.lineup_rating_means, lineup_sql.LINEUP_RATING_MEANS_SQL),
+    "net_rating_sign": (catalog.net_rating_sign, lineup_sql.NET_RATING_SIGN_SQL),
+    "win_percentage": (catalog.win_percentage, lineup_sql.WIN_PERCENTAGE_SQL),
+    "qualified_lineups": (catalog.qualified_lineups, lineup_sql.QUALIFIED_LINEUPS_SQL),
+    "player_measures": (catalog.player_measures, lineup_sql.PLAYER_MEASURES_SQL),
+    "summary_cards": (catalog.summary_cards, lineup_sql.SUMMARY_CARDS_SQL),
+    "win_loss_record": (catalog.win_loss_record, lineup_sql.WIN_LOSS_RECORD_SQL),
+    "lineup_win_loss_split": (catalog.lineup_win_loss_split, lineup_sql.LINEUP_WIN_LOSS_SPLIT_SQL),
+    "top_lineups_net_rating": (catalog.top_lineups_net_rating, lineup_sql.TOP_LINEUPS_NET_RATING_SQL),
+    "top_lineups_plus_minus": (catalog.top_lineups_plus_minus, lineup_sql.TOP_LINEUPS_PLUS_MINUS_SQL),
+    "player_ranking_per48": (catalog.player_ranking_per48, lineup_sql.PLAYER_RANKING_PER48_SQL),
+    "top_players_net_rating": (catalog.top_players_net_rating, lineup_sql.TOP_PLAYERS_NET_RATING_SQL),
+    "normalize_events": (catalog.normalize_events, lineup_sql.NORMALIZE_EVENTS_SQL),
+    "game_teams": (catalog.game_teams, lineup_sql.GAME_TEAMS_SQL),
+    "real_player_ids": (catalog.real_player_ids, lineup_sql.REAL_PLAYER_IDS_SQL),
+    "feed_profile": (catalog.feed_profile, lineup_sql.FEED_PROFILE_SQL),
+    "missing_players": (catalog.missing_players, lineup_sql.MISSING_PLAYERS_SQL),
+    "orphan_lineup_count": (catalog.orphan_lineup_count, lineup_sql.ORPHAN_LINEUP_COUNT_SQL),
+    "shared_lineups": (catalog.shared_lineups, lineup_sql.SHARED_LINEUPS_SQL),
+    "lineup_ownership": (catalog.lineup_ownership, lineup_sql.LINEUP_OWNERSHIP_SQL),
+    "opponent_lineup_overlap": (catalog.opponent_lineup_overlap, lineup_sql.OPPONENT_LINEUP_OVERLAP_SQL),
+    "rating_coverage": (catalog.rating_coverage, lineup_sql.RATING_COVERAGE_SQL),
+    "close_game_lineups": (catalog.close_game_lineups, lineup_sql.CLOSE_GAME_LINEUPS_SQL),
+    "lineup_by_opponent": (catalog.lineup_by_opponent, lineup_sql.LINEUP_BY_OPPONENT_SQL),
+    "season_type_split": (catalog.season_type_split, lineup_sql.SEASON_TYPE_SPLIT_SQL),
+    "team_labels": (catalog.team_labels, lineup_sql.TEAM_LABELS_SQL),
+    "lineup_names": (catalog.lineup_names, lineup_sql.LINEUP_NAMES_SQL),
+    "top_lineups_minutes": (catalog.top_lineups_minutes, lineup_sql.TOP_LINEUPS_MINUTES_SQL),
 }
 
 

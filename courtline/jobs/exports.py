@@ -17,8 +17,18 @@ TOP_LINEUPS_CSV = StructType(
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Headered UTF-8 CSV; fields with commas or quotes are quoted, empty text stays distinct from NULL."""
-    rows.write.option("header", "true").option("encoding", "UTF-8").csv(folder)
+    """Headered UTF-8 CSV; fields with commas or quotes are quoted, empty text stays distinct from NULL.
+
+    Spark's writer trims leading and trailing white space by default; that
+    is switched off so that text reads back exactly as written.
+    """
+    (
+        rows.write.option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(folder)
+    )
 
 
 # Stand-in the reader gives a quoted empty field, so that empty text and NULL
@@ -32,6 +42,8 @@ def read_csv(spark, folder: str, schema: StructType) -> DataFrame:
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("emptyValue", _EMPTY)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(folder)
     )
     cols = [

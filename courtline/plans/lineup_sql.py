@@ -444,3 +444,47 @@ select cast(row_number() over (order by total_minutes desc, lineup_hash, team_id
     lineup_hash, team_id, total_minutes, lineup_names
 from named order by total_minutes desc, lineup_hash, team_id limit 15"""
 )
+
+# ---- jobs and streams whose result the chain states directly ----------------
+
+UPSERT_EVENT_CORRECTIONS_SQL = LINEUP_CHAIN + """select cast(gameId as int) as game_id, actionId as action_id,
+    shotValue as shot_value, shotResult as shot_result, description, landedAt at time zone 'UTC' as landed_at
+from latest"""
+
+STREAM_EVENT_LANDING_SQL = UPSERT_EVENT_CORRECTIONS_SQL
+
+LIVE_GAME_SCORE_SQL = LINEUP_CHAIN + """select a.game_id, a.teamId as team_id,
+    cast(coalesce(sum(a.shotValue) filter (where a.shotResult = 'Made'), 0) as bigint) as points,
+    max(m.last_action_id) as last_action_id
+from actions a join (select game_id, max(action_id) as last_action_id from actions group by game_id) m using (game_id)
+where a.teamId is not null and a.teamId <> 0
+group by a.game_id, a.teamId"""
+
+LIVE_STINT_STATS_SQL = LINEUP_CHAIN + """select stint_id, game_id, team_id, lineup_hash, duration_secs,
+    points_scored, points_allowed, plus_minus, possessions, net_rating
+from stint_stats"""
+
+REBUILD_STINTS_SQL = LINEUP_STINTS_SQL
+
+CSV_ROUNDTRIP_SQL = TOP_LINEUPS_MINUTES_SQL.replace(
+    "select cast(row_number() over (order by total_minutes desc, lineup_hash, team_id) as int) as rank,\n    lineup_hash",
+    "select lineup_hash",
+)
+
+PENDING_GAMES_SQL = LINEUP_CHAIN + """select cast(GAME_ID as int) as game_id, min(season) as season,
+    cast(GAME_ID as int) in (select game_id from played) as has_events
+from schedule
+where cast(GAME_ID as int) not in (select game_id from loadable)
+group by 1"""
+
+INGEST_SEASON_SQL = LINEUP_CHAIN + """select distinct cast(s.GAME_ID as int) as game_id,
+    case when p.game_id is null then 'pending' when r.reason is not null then 'rejected' else 'loaded' end as status,
+    r.reason
+from schedule s
+left join played p on p.game_id = cast(s.GAME_ID as int)
+left join (select game_id, min(reason) as reason from rejects group by game_id) r on r.game_id = cast(s.GAME_ID as int)"""
+
+REGISTER_VIEWS_SQL = VIEWS_CHAIN + """select 'lineup_stint_stats' as view_name, (select count(*) from stint_stats) as row_count
+union all select 'lineup_aggregated_stats', (select count(*) from lineup_agg)
+union all select 'player_impact_stats', (select count(*) from player_impact)
+union all select 'game_lineup_summary', (select count(*) from game_lineups)"""

@@ -7,7 +7,7 @@ from courtline.plans import catalog, lineup_sql
 
 from conftest import sorted_rows
 
-FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles", "teams"]
+FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles", "teams", "schedule"]
 
 CASES = {
     "game_clock": (catalog.game_clock, lineup_sql.GAME_CLOCK_SQL),
@@ -55,6 +55,20 @@ CASES = {
 }
 
 
+# Jobs and streams that write to a store: checked on the smallest tables only.
+JOB_CASES = {
+    "upsert_event_corrections": (catalog.upsert_event_corrections, lineup_sql.UPSERT_EVENT_CORRECTIONS_SQL),
+    "stream_event_landing": (catalog.stream_event_landing, lineup_sql.STREAM_EVENT_LANDING_SQL),
+    "live_game_score": (catalog.live_game_score, lineup_sql.LIVE_GAME_SCORE_SQL),
+    "live_stint_stats": (catalog.live_stint_stats, lineup_sql.LIVE_STINT_STATS_SQL),
+    "rebuild_stints": (catalog.rebuild_stints, lineup_sql.REBUILD_STINTS_SQL),
+    "csv_roundtrip": (catalog.csv_roundtrip, lineup_sql.CSV_ROUNDTRIP_SQL),
+    "pending_games": (catalog.pending_games, lineup_sql.PENDING_GAMES_SQL),
+    "ingest_season": (catalog.ingest_season, lineup_sql.INGEST_SEASON_SQL),
+    "register_views": (catalog.register_views, lineup_sql.REGISTER_VIEWS_SQL),
+}
+
+
 def duck_rows(folder, sql, columns):
     con = duckdb.connect()
     for t in FEEDS:
@@ -87,3 +101,11 @@ def test_stints_tile_each_team_game(spark, data_dir):
     )
     assert per_team.where("covered != span").count() == 0
     assert a.stints.where("start_num is null or end_num is null").count() == 0
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_reference_sql(spark, data_dir, name):
+    query, sql = JOB_CASES[name]
+    root = f"{data_dir}/sf0.001"
+    df = query(spark, root)
+    assert sorted_rows(df.collect(), df.columns) == duck_rows(root, sql, df.columns)

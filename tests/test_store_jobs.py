@@ -93,12 +93,13 @@ def test_rebuild_stints_reproduces_and_is_idempotent(spark, data_dir, tmp_path):
 
 
 def test_csv_roundtrip_keeps_odd_text(spark, tmp_path):
-    # Made-up names: non-ASCII letters, a comma inside a name, an empty name, a quote, a NULL.
+    # Made-up names: non-ASCII letters, a comma inside a name, an empty name, a quote, edge spaces, a NULL.
     rows = spark.createDataFrame(
         [
             ("1-2-3-4-5", 7, 12.5, "Ødegård, Çelik, , Núñez, O'Neal"),
             ("2-3-4-5-6", 7, 0.0, 'say "hi", ok'),
             ("3-4-5-6-7", 8, 1.25, ""),
+            ("5-6-7-8-9", 9, 2.5, " Lead, trail, "),
             ("4-5-6-7-8", 8, None, None),
         ],
         exports.TOP_LINEUPS_CSV,

@@ -488,3 +488,182 @@ REGISTER_VIEWS_SQL = VIEWS_CHAIN + """select 'lineup_stint_stats' as view_name,
 union all select 'lineup_aggregated_stats', (select count(*) from lineup_agg)
 union all select 'player_impact_stats', (select count(*) from player_impact)
 union all select 'game_lineup_summary', (select count(*) from game_lineups)"""
+
+# ---- splits, trends and comparisons -------------------------------------------
+
+_SLOTS = "[s.player1_id, s.player2_id, s.player3_id, s.player4_id, s.player5_id]"
+
+SCHEDULE_FACTS = """, game_dates as (
+    select cast(GAME_ID as int) as game_id, max(game_date) as game_date, max(season) as season
+    from schedule group by 1
+)
+"""
+
+RATING_QUADRANTS_SQL = VIEWS_CHAIN + """select l.lineup_hash, l.team_id, t.full_name as team_name, l.total_minutes,
+    l.games_played, l.avg_offensive_rating, l.avg_defensive_rating,
+    case when l.avg_offensive_rating > 110 then 'strong' when l.avg_offensive_rating is not null then 'weak' end
+        as offense,
+    case when l.avg_defensive_rating < 110 then 'strong' when l.avg_defensive_rating is not null then 'weak' end
+        as defense
+from lineup_agg l left join teams t on t.id = l.team_id"""
+
+PLAYER_GAME_TREND_SQL = (
+    LINEUP_CHAIN
+    + SCHEDULE_FACTS
+    + f"""select p.player_id, p.team_id, p.game_id, d.game_date,
+    cast(sum(p.plus_minus) as bigint) as plus_minus, cast(sum(p.duration_secs) as bigint) as seconds
+from (select u.player_id, s.team_id, s.game_id, s.plus_minus, s.duration_secs
+      from stint_stats s, unnest({_SLOTS}) as u(player_id)) p
+left join game_dates d using (game_id)
+group by 1, 2, 3, 4"""
+)
+
+LINEUP_RECOMMENDATION_BY_OPPONENT_SQL = (
+    LINEUP_CHAIN
+    + ", by_opponent as ("
+    + LINEUP_BY_OPPONENT_SQL[len(LINEUP_CHAIN):]
+    + """)
+select team_id, opponent_team_id, lineup_hash, net_rating, total_seconds
+from by_opponent where total_seconds >= 600 and net_rating is not null
+qualify row_number() over (partition by team_id, opponent_team_id order by net_rating desc, lineup_hash) = 1"""
+)
+
+STARTERS_VS_BENCH_SQL = (
+    LINEUP_CHAIN
+    + f""", openers as (
+    select s.game_id, s.team_id, list_sort(list(distinct s.player_id)) as five
+    from spells s
+    join (select game_id, team_id, min(in_ds) as first_in from spells group by 1, 2) f
+      on f.game_id = s.game_id and f.team_id = s.team_id and s.in_ds = f.first_in
+    group by 1, 2
+)
+select s.team_id,
+    case when len(o.five) = 5 and o.five = {_SLOTS} then 'starters' else 'bench' end as unit,
+    count(*) as stints, cast(sum(s.duration_secs) as bigint) as total_seconds,
+    cast(sum(s.plus_minus) as bigint) as total_plus_minus,
+    {_r2("100 * sum(s.plus_minus)", "sum(s.possessions)")} as net_rating
+from stint_stats s left join openers o on o.game_id = s.game_id and o.team_id = s.team_id
+group by 1, 2"""
+)
+
+PLAYER_ON_OFF_SQL = (
+    LINEUP_CHAIN
+    + f""", played_in as (
+    select distinct u.player_id, s.team_id, s.game_id from stint_stats s, unnest({_SLOTS}) as u(player_id)
+),
+sides as (
+    select o.player_id, o.team_id, s.duration_secs, s.plus_minus, s.possessions,
+        list_contains({_SLOTS}, o.player_id) as is_on
+    from played_in o join stint_stats s on s.team_id = o.team_id and s.game_id = o.game_id
+),
+totals as (
+    select player_id, team_id,
+        cast(coalesce(sum(duration_secs) filter (where is_on), 0) as bigint) as on_seconds,
+        cast(coalesce(sum(duration_secs) filter (where not is_on), 0) as bigint) as off_seconds,
+        {_r2("100 * coalesce(sum(plus_minus) filter (where is_on), 0)", "coalesce(sum(possessions) filter (where is_on), 0)")}
+            as on_net_rating,
+        {_r2("100 * coalesce(sum(plus_minus) filter (where not is_on), 0)", "coalesce(sum(possessions) filter (where not is_on), 0)")}
+            as off_net_rating
+    from sides group by 1, 2
+)
+select *, on_net_rating - off_net_rating as on_off_diff from totals"""
+)
+
+SEASON_LINEUP_COMPARISON_SQL = (
+    LINEUP_CHAIN
+    + SCHEDULE_FACTS
+    + f"""select s.lineup_hash, s.team_id, d.season,
+    count(distinct s.game_id) as games_played,
+    cast(sum(s.duration_secs) as bigint) as total_seconds,
+    cast(sum(s.plus_minus) as bigint) as total_plus_minus,
+    {_r2("100 * sum(s.plus_minus)", "sum(s.possessions)")} as net_rating
+from stint_stats s join game_dates d using (game_id)
+group by 1, 2, 3"""
+)
+
+REST_DAY_SPLITS_SQL = (
+    LINEUP_CHAIN
+    + SCHEDULE_FACTS
+    + f""", team_games as (
+    select distinct cast(s.GAME_ID as int) as game_id, s.TEAM_ID as team_id, d.game_date
+    from schedule s join game_dates d on d.game_id = cast(s.GAME_ID as int)
+    where d.game_date is not null
+),
+rests as (
+    select team_id, game_id,
+        case when prev is not null and prev <> game_date then date_diff('day', prev, game_date) - 1 end as rest_days
+    from (select *, lag(game_date) over (partition by team_id order by game_date, game_id) as prev from team_games)
+)
+select s.team_id,
+    case when r.rest_days is null then 'none' when r.rest_days >= 3 then '3+' else cast(r.rest_days as varchar) end
+        as rest_bucket,
+    count(distinct s.game_id) as games,
+    cast(sum(s.plus_minus) as bigint) as total_plus_minus,
+    {_r2("100 * sum(s.plus_minus)", "sum(s.possessions)")} as net_rating
+from stint_stats s left join rests r on r.team_id = s.team_id and r.game_id = s.game_id
+group by 1, 2"""
+)
+
+LINEUP_FILTER_SQL = VIEWS_CHAIN + """select lineup_hash, team_id, games_played, total_minutes, total_plus_minus, avg_net_rating
+from lineup_agg where total_minutes >= 5 and games_played >= 2"""
+
+GAME_STARTERS_SQL = """with spells as (
+    select distinct cast(GAME_ID as int) as game_id, TEAM_ID as team_id, PERSON_ID as player_id,
+        cast(round(IN_TIME_REAL) as int) as in_ds
+    from rotations
+),
+from_rot as (
+    select s.game_id, s.team_id, list_sort(list(distinct s.player_id)) as ids
+    from spells s join (select game_id, team_id, min(in_ds) as first_in from spells group by 1, 2) f
+      on f.game_id = s.game_id and f.team_id = s.team_id and s.in_ds = f.first_in
+    group by 1, 2
+),
+from_box as (
+    select cast(gameId as int) as game_id, teamId as team_id,
+        coalesce(list_sort(list(distinct personId) filter (where trim(position) <> '')), []::bigint[]) as ids
+    from player_box group by 1, 2
+)
+select coalesce(r.game_id, b.game_id) as game_id, coalesce(r.team_id, b.team_id) as team_id,
+    coalesce(r.ids, []::bigint[]) as from_rotations, coalesce(b.ids, []::bigint[]) as from_box,
+    coalesce(r.ids, []::bigint[]) = coalesce(b.ids, []::bigint[]) and len(coalesce(r.ids, [])) = 5 as agree
+from from_rot r full outer join from_box b on r.game_id = b.game_id and r.team_id = b.team_id"""
+
+PAIR_SUBSTITUTIONS_SQL = """with spells as (
+    select distinct cast(GAME_ID as int) as game_id, TEAM_ID as team_id, PERSON_ID as player_id,
+        cast(round(IN_TIME_REAL) as int) as in_ds, cast(round(OUT_TIME_REAL) as int) as out_ds
+    from rotations
+),
+kept as (select * from spells where out_ds is null or out_ds <> in_ds),
+first_in as (select game_id, team_id, min(in_ds) as t0 from kept group by 1, 2),
+entering as (
+    select distinct k.game_id, k.team_id, k.in_ds as time_ds, k.player_id from kept k join first_in f using (game_id, team_id)
+    where k.in_ds > f.t0
+),
+leaving as (
+    select distinct k.game_id, k.team_id, k.out_ds as time_ds, k.player_id from kept k join first_in f using (game_id, team_id)
+    where k.out_ds is not null and k.out_ds > f.t0
+),
+e as (select *, row_number() over (partition by game_id, team_id, time_ds order by player_id) as pos from entering),
+l as (select *, row_number() over (partition by game_id, team_id, time_ds order by player_id) as pos from leaving)
+select coalesce(e.game_id, l.game_id) as game_id, coalesce(e.team_id, l.team_id) as team_id,
+    coalesce(e.time_ds, l.time_ds) as time_ds, e.player_id as in_player_id, l.player_id as out_player_id
+from e full outer join l on e.game_id = l.game_id and e.team_id = l.team_id and e.time_ds = l.time_ds and e.pos = l.pos"""
+
+PLAYER_TRUE_SHOOTING_SQL = (
+    LINEUP_CHAIN
+    + SCHEDULE_FACTS
+    + """select a.personId as player_id, a.teamId as team_id, d.season,
+    cast(coalesce(sum(a.shotValue) filter (where a.shotResult = 'Made'), 0) as bigint) as pts,
+    count(*) filter (where a.actionType in ('Made Shot', 'Missed Shot')) as fga,
+    count(*) filter (where a.actionType = 'Free Throw') as fta,
+    case when 2 * (count(*) filter (where a.actionType in ('Made Shot', 'Missed Shot'))
+                   + 0.44 * count(*) filter (where a.actionType = 'Free Throw')) <> 0
+         then coalesce(sum(a.shotValue) filter (where a.shotResult = 'Made'), 0)
+              / (2 * (count(*) filter (where a.actionType in ('Made Shot', 'Missed Shot'))
+                      + 0.44 * count(*) filter (where a.actionType = 'Free Throw')))
+    end as ts_pct
+from actions a join game_dates d using (game_id)
+where a.personId is not null and a.personId <> 0 and a.personId not between 1610612000 and 1610613000
+  and a.actionType in ('Made Shot', 'Missed Shot', 'Free Throw')
+group by 1, 2, 3"""
+)

@@ -7,7 +7,7 @@ from courtline.plans import catalog, lineup_sql
 
 from conftest import sorted_rows
 
-FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles", "teams", "schedule"]
+FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles", "teams", "schedule", "player_box"]
 
 CASES = {
     "game_clock": (catalog.game_clock, lineup_sql.GAME_CLOCK_SQL),
@@ -52,6 +52,17 @@ CASES = {
     "team_labels": (catalog.team_labels, lineup_sql.TEAM_LABELS_SQL),
     "lineup_names": (catalog.lineup_names, lineup_sql.LINEUP_NAMES_SQL),
     "top_lineups_minutes": (catalog.top_lineups_minutes, lineup_sql.TOP_LINEUPS_MINUTES_SQL),
+    "rating_quadrants": (catalog.rating_quadrants, lineup_sql.RATING_QUADRANTS_SQL),
+    "player_game_trend": (catalog.player_game_trend, lineup_sql.PLAYER_GAME_TREND_SQL),
+    "lineup_recommendation_by_opponent": (catalog.lineup_recommendation_by_opponent, lineup_sql.LINEUP_RECOMMENDATION_BY_OPPONENT_SQL),
+    "starters_vs_bench": (catalog.starters_vs_bench, lineup_sql.STARTERS_VS_BENCH_SQL),
+    "player_on_off": (catalog.player_on_off, lineup_sql.PLAYER_ON_OFF_SQL),
+    "season_lineup_comparison": (catalog.season_lineup_comparison, lineup_sql.SEASON_LINEUP_COMPARISON_SQL),
+    "rest_day_splits": (catalog.rest_day_splits, lineup_sql.REST_DAY_SPLITS_SQL),
+    "lineup_filter": (catalog.lineup_filter, lineup_sql.LINEUP_FILTER_SQL),
+    "game_starters": (catalog.game_starters, lineup_sql.GAME_STARTERS_SQL),
+    "pair_substitutions": (catalog.pair_substitutions, lineup_sql.PAIR_SUBSTITUTIONS_SQL),
+    "player_true_shooting": (catalog.player_true_shooting, lineup_sql.PLAYER_TRUE_SHOOTING_SQL),
 }
 
 

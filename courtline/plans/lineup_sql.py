@@ -29,7 +29,7 @@ latest as (
 clock_parts as (
     select
         cast(gameId as int) as game_id, actionId as action_id, period, clock, teamId, personId,
-        playerNameI, description, actionType, subType, shotValue, shotResult,
+        playerName, playerNameI, description, actionType, subType, shotValue, shotResult,
         case when regexp_full_match(clock, 'PT[0-9]+M[0-9]+(\\.[0-9]+)?S')
               and cast(regexp_extract(clock, 'M([0-9.]+)S', 1) as double) < 60
              then cast(regexp_extract(clock, 'PT([0-9]+)M', 1) as double) * 60
@@ -667,3 +667,103 @@ where a.personId is not null and a.personId <> 0 and a.personId not between 1610
   and a.actionType in ('Made Shot', 'Missed Shot', 'Free Throw')
 group by 1, 2, 3"""
 )
+
+# ---- the substitution path ---------------------------------------------------
+
+_SUB = "'(?s)^SUB: (.*?) FOR (.*)$'"
+_TRIM = "'^\\s+|\\s+$'"
+
+SUBSTITUTIONS_CTE = f""", subs as (
+    select game_id, action_id, period, teamId as team_id, personId as prev_id,
+        case when regexp_matches(description, {_SUB})
+             then regexp_replace(regexp_extract(description, {_SUB}, 2), {_TRIM}, '', 'g') end as prev_name,
+        case when regexp_matches(description, {_SUB})
+             then regexp_replace(regexp_extract(description, {_SUB}, 1), {_TRIM}, '', 'g') end as next_name
+    from actions where actionType = 'Substitution'
+),
+named_actors as (
+    select game_id, teamId as team_id, regexp_replace(playerName, {_TRIM}, '', 'g') as name,
+        count(distinct personId) as n, min(personId) as pid
+    from actions
+    where personId is not null and personId <> 0 and personId not between 1610612000 and 1610613000
+    group by 1, 2, 3
+),
+seasons as (select cast(GAME_ID as int) as game_id, max(season) as season from schedule group by 1),
+roster_hits as (
+    select s.game_id, s.action_id, count(distinct r.PLAYER_ID) as n, min(r.PLAYER_ID) as pid
+    from subs s
+    join seasons se on se.game_id = s.game_id
+    join rosters r on r.team_id = s.team_id and r.season = se.season and contains(r.PLAYER, s.next_name)
+    where s.next_name is not null and not exists (
+        select 1 from named_actors e where e.game_id = s.game_id and e.team_id = s.team_id and e.name = s.next_name
+    )
+    group by 1, 2
+),
+resolved as (
+    select s.game_id, s.action_id, s.team_id, s.next_name,
+        case when e.n = 1 then e.pid when e.n is null and h.n = 1 then h.pid end as next_id
+    from subs s
+    left join named_actors e on e.game_id = s.game_id and e.team_id = s.team_id and e.name = s.next_name
+    left join roster_hits h on h.game_id = s.game_id and h.action_id = s.action_id
+)
+"""
+
+PARSE_SUBSTITUTIONS_SQL = LINEUP_CHAIN + SUBSTITUTIONS_CTE + "select * from subs"
+
+RESOLVE_INCOMING_IDS_SQL = (
+    LINEUP_CHAIN + SUBSTITUTIONS_CTE + "select *, next_id is not null as resolved from resolved"
+)
+
+SUBSTITUTION_NAME_SETS_SQL = (
+    LINEUP_CHAIN
+    + SUBSTITUTIONS_CTE
+    + """, ins as (select distinct game_id, team_id, next_name as name from subs where next_name is not null),
+outs as (select distinct game_id, team_id, prev_name as name from subs where prev_name is not null)
+select coalesce(i.game_id, o.game_id) as game_id, coalesce(i.team_id, o.team_id) as team_id,
+    coalesce(i.name, o.name) as name,
+    case when i.name is not null and o.name is not null then 'both' when o.name is not null then 'out_only'
+         else 'in_only' end as name_set
+from ins i full outer join outs o
+  on i.game_id = o.game_id and i.team_id is not distinct from o.team_id and i.name = o.name"""
+)
+
+PERIOD_STARTERS_SQL = (
+    LINEUP_CHAIN
+    + SUBSTITUTIONS_CTE
+    + """, team_actions as (
+    select game_id, teamId as team_id, period, action_id, personId from actions
+    where teamId is not null and teamId <> 0
+),
+occurrences as (
+    select game_id, team_id, period, personId as player_id, action_id, 0 as kind from team_actions
+    where personId is not null and personId <> 0 and personId not between 1610612000 and 1610613000
+    union all
+    select r.game_id, r.team_id, a.period, r.next_id, r.action_id, 1
+    from resolved r join actions a on a.game_id = r.game_id and a.action_id = r.action_id
+    where r.next_id is not null
+),
+firsts as (
+    select * from occurrences
+    qualify row_number() over (partition by game_id, team_id, period, player_id order by action_id, kind) = 1
+),
+opened as (
+    select game_id, team_id, period, list_sort(list(player_id)) as starters from firsts where kind = 0 group by 1, 2, 3
+)
+select g.game_id, g.team_id, g.period, coalesce(o.starters, []::bigint[]) as starters,
+    cast(len(coalesce(o.starters, [])) as int) as n_starters, len(coalesce(o.starters, [])) = 5 as complete
+from (select distinct game_id, team_id, period from team_actions) g
+left join opened o on o.game_id = g.game_id and o.team_id = g.team_id and o.period = g.period"""
+)
+
+STEALS_BLOCKS_SQL = LINEUP_CHAIN + """select game_id, action_id, teamId as team_id, personId as player_id,
+    case when regexp_matches(description, '(?i)\\bsteal\\b') then 'steal'
+         when regexp_matches(description, '(?i)\\bblock\\b') then 'block' else 'other' end as kind
+from actions where actionType = ''"""
+
+ROSTER_SEARCH_SQL = """with pairs as (
+    select distinct trim(playerName) as surname, substr(trim(playerNameI), 1, 1) as initial from playbyplay
+    where personId is not null and personId <> 0 and personId not between 1610612000 and 1610613000
+      and trim(playerName) <> ''
+)
+select p.surname, p.initial, a.id, a.full_name
+from pairs p join active_players a on contains(a.last_name, p.surname) and starts_with(a.first_name, p.initial)"""

@@ -7,7 +7,7 @@ from courtline.plans import catalog, lineup_sql
 
 from conftest import sorted_rows
 
-FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles", "teams", "schedule", "player_box"]
+FEEDS = ["playbyplay", "rotations", "team_box", "player_profiles", "teams", "schedule", "player_box", "rosters", "active_players"]
 
 CASES = {
     "game_clock": (catalog.game_clock, lineup_sql.GAME_CLOCK_SQL),
@@ -63,6 +63,12 @@ CASES = {
     "game_starters": (catalog.game_starters, lineup_sql.GAME_STARTERS_SQL),
     "pair_substitutions": (catalog.pair_substitutions, lineup_sql.PAIR_SUBSTITUTIONS_SQL),
     "player_true_shooting": (catalog.player_true_shooting, lineup_sql.PLAYER_TRUE_SHOOTING_SQL),
+    "parse_substitutions": (catalog.parse_substitutions, lineup_sql.PARSE_SUBSTITUTIONS_SQL),
+    "resolve_incoming_ids": (catalog.resolve_incoming_ids, lineup_sql.RESOLVE_INCOMING_IDS_SQL),
+    "substitution_name_sets": (catalog.substitution_name_sets, lineup_sql.SUBSTITUTION_NAME_SETS_SQL),
+    "period_starters": (catalog.period_starters, lineup_sql.PERIOD_STARTERS_SQL),
+    "steals_blocks": (catalog.steals_blocks, lineup_sql.STEALS_BLOCKS_SQL),
+    "roster_search": (catalog.roster_search, lineup_sql.ROSTER_SEARCH_SQL),
 }
 
 

@@ -767,3 +767,116 @@ ROSTER_SEARCH_SQL = """with pairs as (
 )
 select p.surname, p.initial, a.id, a.full_name
 from pairs p join active_players a on contains(a.last_name, p.surname) and starts_with(a.first_name, p.initial)"""
+
+# ---- the stored tables after loading every season ----------------------------
+
+STORED_CTE = """, stored_events as (
+    select cast(game_id as bigint) * 100000 + action_id as event_id, game_id, action_id,
+        case when personId <> 0 then personId end as player_id,
+        case when teamId <> 0 then teamId end as team_id
+    from actions where game_id in (select game_id from loadable)
+),
+actor_ids as (
+    select distinct player_id from stored_events
+    where player_id not between 1610612000 and 1610613000
+),
+stored_players as (select * from players where player_id in (select player_id from actor_ids)),
+stored_games as (select * from games where game_id in (select game_id from loadable)),
+stored_teams as (select distinct id as team_id from teams),
+violations as (
+    select 'play_by_play' as table_name, 'fk_events_game' as constraint_name, cast(game_id as varchar) as key_value
+    from (select distinct game_id from stored_events) where game_id not in (select game_id from stored_games)
+    union all
+    select 'lineup_stints', 'fk_stints_game', cast(game_id as varchar)
+    from (select distinct game_id from stints) where game_id not in (select game_id from stored_games)
+    union all
+    select 'play_by_play', 'fk_events_player', cast(player_id as varchar)
+    from actor_ids where player_id not in (select player_id from stored_players)
+    union all
+    select 'play_by_play', 'fk_events_team', cast(team_id as varchar)
+    from (select distinct team_id from stored_events where team_id is not null)
+    where team_id not in (select team_id from stored_teams)
+    union all
+    select 'games', 'fk_games_home', cast(home_team_id as varchar)
+    from (select distinct home_team_id from stored_games) where home_team_id not in (select team_id from stored_teams)
+    union all
+    select 'games', 'fk_games_away', cast(away_team_id as varchar)
+    from (select distinct away_team_id from stored_games) where away_team_id not in (select team_id from stored_teams)
+    union all
+    select 'players', 'pk_players', cast(player_id as varchar) from stored_players group by player_id having count(*) > 1
+    union all
+    select 'play_by_play', 'pk_play_by_play', cast(event_id as varchar) from stored_events group by event_id having count(*) > 1
+    union all
+    select 'lineup_stints', 'pk_lineup_stints', cast(stint_id as varchar) from stints group by stint_id having count(*) > 1
+)
+"""
+
+ROW_COUNTS_SQL = (
+    VIEWS_CHAIN
+    + STORED_CTE
+    + """select 'teams' as object_name, (select count(*) from stored_teams) as n_rows
+union all select 'players', (select count(*) from stored_players)
+union all select 'games', (select count(*) from stored_games)
+union all select 'play_by_play', (select count(*) from stored_events)
+union all select 'lineup_stints', (select count(*) from stints)
+union all select 'lineup_stint_stats', (select count(*) from stint_stats)
+union all select 'lineup_aggregated_stats', (select count(*) from lineup_agg)
+union all select 'player_impact_stats', (select count(*) from player_impact)
+union all select 'game_lineup_summary', (select count(*) from game_lineups)"""
+)
+
+CONSTRAINT_VIOLATIONS_SQL = LINEUP_CHAIN + STORED_CTE + "select * from violations"
+
+BACKFILL_PLAYERS_SQL = (
+    LINEUP_CHAIN
+    + STORED_CTE
+    + """select * from players where player_id in (
+    select u.player_id from stints, unnest([player1_id, player2_id, player3_id, player4_id, player5_id]) as u(player_id)
+) and player_id not in (select player_id from stored_players)"""
+)
+
+REFRESH_REPORT_TABLES_SQL = VIEWS_CHAIN + """select 'lineup_stint_stats' as table_name, (select count(*) from stint_stats) as row_count
+union all select 'lineup_aggregated_stats', (select count(*) from lineup_agg)
+union all select 'player_impact_stats', (select count(*) from player_impact)
+union all select 'game_lineup_summary', (select count(*) from game_lineups)
+union all select 'top_lineups_net_rating', least(10, (select count(*) from lineup_agg where total_minutes >= 20))
+union all select 'top_lineups_plus_minus', least(15, (select count(*) from lineup_agg))
+union all select 'player_ranking_per48', (select count(*) from player_impact where total_minutes >= 30)"""
+
+APPEND_TABLES_SQL = LINEUP_CHAIN + """select 'play_by_play' as table_name, (select count(*) from actions) as rows_added,
+    0::bigint as rows_skipped
+union all select 'rotations',
+    (select count(*) from (select distinct game_id, team_id, player_id, in_ds from spells)),
+    (select count(*) from spells) - (select count(*) from (select distinct game_id, team_id, player_id, in_ds from spells))
+union all select 'games', (select count(*) from games), 0
+union all select 'lineup_stints', (select count(*) from stints), 0"""
+
+QUALITY_REPORT_SQL = (
+    VIEWS_CHAIN
+    + STORED_CTE
+    + """, missing as (
+    select distinct u.player_id from stints, unnest([player1_id, player2_id, player3_id, player4_id, player5_id]) as u(player_id)
+    where u.player_id not in (select player_id from players)
+),
+orphans as (
+    select distinct l.lineup_hash, l.team_id
+    from lineup_agg l, unnest([l.player1_id, l.player2_id, l.player3_id, l.player4_id, l.player5_id]) as u(pid)
+    where u.pid not in (select player_id from players)
+),
+shared as (select game_id, lineup_hash from stints group by 1, 2 having count(distinct team_id) >= 2),
+counts as (
+    select 'rejected_games' as check_name, (select count(*) from rejects) as findings
+    union all select 'missing_players', (select count(*) from missing)
+    union all select 'orphan_lineups', (select count(*) from orphans)
+    union all select 'shared_lineups', (select count(*) from shared)
+    union all select 'opponent_overlap', (select count(*) from shared)
+    union all select 'constraint_violations', (select count(*) from violations)
+    union all select 'unrated_stints', (select count(*) from stint_stats where possessions > 0 and net_rating is null)
+)
+select check_name, findings, findings = 0 as passed from counts"""
+)
+
+INGEST_GAME_SQL = LINEUP_CHAIN + """select p.game_id,
+    case when r.reason is not null then 'rejected' else 'loaded' end as status, r.reason
+from (select min(game_id) as game_id from played) p
+left join (select game_id, min(reason) as reason from rejects group by game_id) r using (game_id)"""

@@ -83,6 +83,13 @@ JOB_CASES = {
     "pending_games": (catalog.pending_games, lineup_sql.PENDING_GAMES_SQL),
     "ingest_season": (catalog.ingest_season, lineup_sql.INGEST_SEASON_SQL),
     "register_views": (catalog.register_views, lineup_sql.REGISTER_VIEWS_SQL),
+    "row_counts": (catalog.row_counts, lineup_sql.ROW_COUNTS_SQL),
+    "constraint_violations": (catalog.constraint_violations, lineup_sql.CONSTRAINT_VIOLATIONS_SQL),
+    "backfill_players": (catalog.backfill_players, lineup_sql.BACKFILL_PLAYERS_SQL),
+    "refresh_report_tables": (catalog.refresh_report_tables, lineup_sql.REFRESH_REPORT_TABLES_SQL),
+    "append_tables": (catalog.append_tables, lineup_sql.APPEND_TABLES_SQL),
+    "quality_report": (catalog.quality_report, lineup_sql.QUALITY_REPORT_SQL),
+    "ingest_game": (catalog.ingest_game, lineup_sql.INGEST_GAME_SQL),
 }
 
 

@@ -821,7 +821,8 @@ union all select 'play_by_play', (select count(*) from stored_events)
 union all select 'lineup_stints', (select count(*) from stints)
 union all select 'lineup_stint_stats', (select count(*) from stint_stats)
 union all select 'lineup_aggregated_stats', (select count(*) from lineup_agg)
-union all select 'player_impact_stats', (select count(*) from player_impact)
+union all select 'player_impact_stats',
+    (select count(*) from player_impact where player_id in (select player_id from stored_players))
 union all select 'game_lineup_summary', (select count(*) from game_lineups)"""
 )
 

@@ -20,5 +20,5 @@ def test_approx_lineups_used_is_close_to_exact(spark, data_dir):
     assert rows
     for r in rows:
         assert r[count_col] is not None and r.exact is not None
-        # Relative standard deviation 1%: allow five of them.
-        assert abs(r[count_col] - r.exact) <= max(1, 0.05 * r.exact), r
+        # Relative standard deviation 1%; the estimate must stay within 5% of the exact count.
+        assert abs(r[count_col] - r.exact) <= 0.05 * r.exact, r

@@ -272,11 +272,26 @@ def rest_day_splits(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def approx_lineups_used(stints: DataFrame, schedule: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct lineups per team and season (HyperLogLog++, relative error ``rsd``)."""
-    s = stints.join(game_seasons(schedule), "game_id")
-    return s.groupBy("team_id", "season").agg(
-        F.approx_count_distinct("lineup_hash", rsd).cast("double").alias("lineups_estimate")
+def approx_lineups_used(
+    stints: DataFrame, schedule: DataFrame, rsd: float = 0.01, exact_below: int = 2000
+) -> DataFrame:
+    """Distinct lineups per team and season: a HyperLogLog++ estimate, exact for small groups.
+
+    The sketch (relative standard deviation ``rsd``) can be off by one at
+    small counts, which is a large relative error there, so groups estimated
+    below ``exact_below`` are counted exactly: their distinct (team, season,
+    lineup) rows are few by that bound and collapse map-side before the
+    shuffle.  Larger groups keep the estimate, whose error is a few ``rsd``.
+    """
+    keys = ["team_id", "season"]
+    s = stints.join(game_seasons(schedule), "game_id").select(*keys, "lineup_hash")
+    est = s.groupBy(*keys).agg(F.approx_count_distinct("lineup_hash", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (
+        s.join(small, keys, "left_semi").distinct().groupBy(*keys).agg(F.count("*").alias("_exact"))
+    )
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("lineups_estimate")
     )
 
 

@@ -62,3 +62,33 @@ def test_period_starters_and_replay(spark):
     assert all(not v for (team, _), (_, v) in steps.items() if team == 10)
     kinds = {r.action_id: r.kind for r in S.steals_blocks(acts).collect()}
     assert kinds == {44: "steal"}
+
+
+def test_replay_agrees_with_rotation_timeline(spark, data_dir):
+    """Valid replayed lineups equal the rotation timeline once all changes at a game time are applied."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from courtline.plans import catalog
+    from courtline.plans.analysis import LineupAnalysis
+
+    root = f"{data_dir}/sf0.001"
+    a = LineupAnalysis.of_folder(spark, root)
+    steps = catalog.lineups_from_subs(spark, root)
+    timed = a.scoring_actions.select("game_id", F.col("action_id").alias("from_action_id"), "elapsed_ds")
+    at_time = Window.partitionBy("game_id", "team_id", "period", "elapsed_ds")
+    last = (
+        steps.join(timed, ["game_id", "from_action_id"])
+        .withColumn("_last", F.max("seq").over(at_time))
+        .where((F.col("seq") == F.col("_last")) & F.col("valid") & (F.col("seq") > 0))
+    )
+    tl = a.timeline.select("game_id", "team_id", "start_ds", "end_ds", F.col("players").alias("rot_players"))
+    cover = (
+        (last.game_id == tl.game_id)
+        & (last.team_id == tl.team_id)
+        & (tl.start_ds <= last.elapsed_ds)
+        & (last.elapsed_ds < tl.end_ds)
+    )
+    rows = last.join(tl, cover).select((F.col("players") == F.col("rot_players")).alias("agree")).collect()
+    assert len(rows) > 50
+    assert all(r.agree for r in rows)

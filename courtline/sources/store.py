@@ -151,6 +151,13 @@ class TableStore:
         batch = self._conform(table, batch)
         n_batch = batch.count()
         stored = self.read(table).select(*[F.col(k).alias(f"_s_{k}") for k in key])
+        if "game_id" in key:
+            # Only stored keys of the batch's games can match: narrowing them
+            # first (the game list is small and joined map-side when Spark
+            # finds it so) keeps the anti-join's shuffle proportional to the
+            # batch rather than to the whole stored table.
+            games = batch.select(F.col("game_id").alias("_g")).distinct()
+            stored = stored.join(games, F.col("_s_game_id").eqNullSafe(F.col("_g")), "left_semi")
         fresh = batch.dropDuplicates(key)
         cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in key]
         new = fresh.join(stored, cond, "left_anti")

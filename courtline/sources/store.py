@@ -198,6 +198,9 @@ class TableStore:
             .select(*key, "_v.*")
         )
         stored = self.read(table).select(*key, F.col(order).alias("_stored"))
+        if "game_id" in key:
+            games = latest.select(F.col("game_id").alias("_g")).distinct()
+            stored = stored.join(games, F.col("game_id").eqNullSafe(F.col("_g")), "left_semi")
         newer = latest.join(stored, key, "left").where(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
         newer = newer.select(*names).checkpoint()
         self.replace_keys(table, newer, newer)

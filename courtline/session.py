@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every courtline session wants: adaptive execution (runtime
 # coalescing, skew-join splitting, runtime broadcast from measured sizes),
@@ -38,30 +40,50 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, set as the context's checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only a local session without one gets a fresh folder of its own; a cluster
-    session must name a shared folder, because a machine-local folder is not
-    visible to other executors.
+    Read from ``spark.checkpoint.dir`` or the context.  Only a local session
+    without one gets a fresh folder of its own; a cluster session must name a
+    shared folder, because a machine-local folder is not visible to other
+    executors.
     """
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="courtline-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(root)
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unique folder under the shared checkpoint folder, removed when this process ends."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    atexit.register(_remove, jvm, conf, folder)
+    return folder
+
+
+def _remove(jvm, conf, folder: str) -> None:
+    with suppress(Py4JError, OSError):  # Spark's process may have ended first
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
+
+
+def settle_table(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read again.
+
+    Cuts the lineage, survives lost executors, computes an input of several
+    consumers once, and tells Spark the true size, by which it picks joins.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "table")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

@@ -75,42 +75,88 @@ def segments(hashes: SpanHashes, bounds: np.ndarray, window: int, gram: int) ->
 SPANS = "array<struct<start:bigint,end:bigint,first:bigint>>"
 
 
+SLOT_BITS = 28  # anchors are counted by so many bits of their hash: 32 MB at any corpus size
+BLOCK_BITS = 16
+
+
+def _slots(anchors: np.ndarray) -> np.ndarray:
+    return anchors & (2**SLOT_BITS - 1)  # the high bits of smallest hashes are mostly 0
+
+
 class SharedSegments:
-    """Segments that occur more than once in a table of texts, and the way back from them to the texts.
+    """Segments that may occur more than once in a table of texts, and the way back from them to the texts.
 
     ``documents`` has ``doc_id`` and ``text``; null texts are empty.  ``find``
     turns the bytes and bounds of a batch of texts into :func:`segments`, with
     positions from the start of each text.
+
+    A first pass only marks which parts of the anchors' hash range are hit
+    more than once.  Most segments of a corpus are unique and go no further;
+    the marks have a fixed size, so on a very large corpus they let more
+    unique segments pass, which costs time but changes no result.
     """
 
     def __init__(self, documents: DataFrame, find: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]):
         text = F.coalesce("text", F.lit("")).cast("binary")
         # Rows with the same id and text have the same key and the same result.
-        self.documents = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), text.alias("text"))
+        self.documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), text.alias("text"))
+        marks = documents.sparkSession.sparkContext.broadcast(self._repeated_slots(find))
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, last in slices(batch.column(2)):
                     part = batch.slice(first, last - first)
                     found = find(*bytes_of(part.column(2)))
+                    slot = _slots(found["anchor"])
+                    again = (marks.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+                    found = {k: v[again] for k, v in found.items()}
                     text = pa.array(found.pop("text"))
                     yield pa.record_batch({"doc_id": part.column(0).take(text), "row": part.column(1).take(text)} | {k: pa.array(v) for k, v in found.items()})
 
         schema = "doc_id long, row long, start long, end long, anchor long, content long"
-        located = self.documents.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(locate, schema)
-        self.places = settle_table(located)
-        # Copies of a segment count once from here on, with one place to read it from.
+        self.places = settle_table(self.documents.mapInArrow(locate, schema))
+        # Copies of a segment count once from here on, with one place to read it from: in the document with the smallest id.
         self.contents = self.places.groupBy("anchor", "content").agg(
-            F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min(F.struct("row", "start", "end")).alias("place")
+            F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "start", "end")).alias("place")
         )
 
+    def _repeated_slots(self, find: Callable) -> np.ndarray:
+        """One bit per slot: whether at least two segments' anchors fall into it."""
+
+        def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first, last in slices(batch.column(0)):
+                    slot, count = np.unique(_slots(find(*bytes_of(batch.column(0).slice(first, last - first)))["anchor"]), return_counts=True)
+                    slot = np.repeat(slot, np.minimum(count, 2))
+                    block, limits = np.unique(slot >> BLOCK_BITS, return_index=True)
+                    low = (slot & (2**BLOCK_BITS - 1)).astype(np.uint16).tobytes()
+                    ends = np.append(limits[1:], len(slot))
+                    yield pa.record_batch({"block": pa.array(block), "hits": pa.array([low[2 * a : 2 * b] for a, b in zip(limits, ends, strict=True)], pa.binary())})
+
+        def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, hit in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                    counts = seen.setdefault(block, np.zeros(2**BLOCK_BITS, np.uint8))
+                    slot, count = np.unique(np.frombuffer(hit, np.uint16), return_counts=True)
+                    counts[slot] = np.minimum(counts[slot] + count, 2)
+            bits = [np.packbits(c > 1, bitorder="little").tobytes() for c in seen.values()]
+            yield pa.record_batch({"block": pa.array(list(seen), pa.int64()), "bits": pa.array(bits, pa.binary())})
+
+        dealt = self.documents.select("text").mapInArrow(hits, "block long, hits binary").repartition("block")
+        marks = np.zeros((2 ** (SLOT_BITS - BLOCK_BITS), 2**BLOCK_BITS // 8), np.uint8)
+        for row in dealt.mapInArrow(twice, "block long, bits binary").toLocalIterator():
+            marks[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+        return marks.ravel()
+
     def texts(self, contents: DataFrame, columns: list[str]) -> DataFrame:
-        """Cut the representative of each row of ``contents`` out of its document, as ``segments`` of ``row`` and ``text``."""
+        """The documents with a representative of a row of ``contents``: all places to cut out are in ``cuts``."""
         cuts = contents.select("place.row", F.struct("place.start", "place.end", *columns).alias("cut")).groupBy("row").agg(F.collect_list("cut").alias("cuts"))
-        return self.documents.dropDuplicates(["row"]).join(cuts, "row")
+        # The same columns as in covered(), so that Spark deals the texts out once for both.
+        return self.documents.join(cuts, "row").select("doc_id", "row", "text", "cuts")
 
     def covered(self, verdicts: DataFrame) -> DataFrame:
-        """``doc_id``, ``text`` and ``covered`` (ranges of symbols, in any order) of every document.
+        """``doc_id``, ``row``, ``text`` and ``covered`` (ranges of symbols, in any order) of every document.
 
         ``verdicts`` has ``anchor``, ``content`` and ``spans`` (see :data:`SPANS`).
         """
@@ -118,7 +164,7 @@ class SharedSegments:
         ranges = F.transform(spans, lambda s: F.struct((F.col("start") + s["start"]).alias("start"), (F.col("start") + s["end"]).alias("end")))
         found = self.places.join(verdicts, ["anchor", "content"]).select("row", ranges.alias("ranges")).where(F.size("ranges") > 0)
         by_row = found.groupBy("row").agg(F.flatten(F.collect_list("ranges")).alias("covered"))
-        return self.documents.join(by_row, "row", "left").select("doc_id", "text", "covered")
+        return self.documents.join(by_row, "row", "left").select("doc_id", "row", "text", "covered")
 
 
 def mask_of(ranges: list[dict] | None, length: int) -> np.ndarray:
@@ -131,7 +177,7 @@ def mask_of(ranges: list[dict] | None, length: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def whole_anchors(batches: Iterator[pa.RecordBatch], most_rows: int = 20_000) -> Iterator[pa.Table]:
+def whole_anchors(batches: Iterator[pa.RecordBatch], most_rows: int = 8_000) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``anchor`` so that no anchor is split, about ``most_rows`` rows at a time."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:

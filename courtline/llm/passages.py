@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors
@@ -66,12 +66,19 @@ class FmIndex:
         self.text, self.marks = text, n
 
     def search(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Suffix intervals of the ``length`` words at each of the index's own ``places``, by backward search."""
-        low, high = np.zeros(len(places), np.int64), np.full(len(places), len(self.text))
+        """Suffix intervals of the ``length`` words at each of the index's own ``places``, by backward search.
+
+        A search ends early, with both limits 0, once only the place itself is left.
+        """
+        low, high = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        open_, a, b = np.arange(len(places)), low, np.full(len(places), len(self.text))
         for step in range(length - 1, -1, -1):
-            symbols = self.text[places + step]
-            begin = self.counts[symbols]
-            low, high = begin + self.tree.rank(symbols - self.marks + 1, low), begin + self.tree.rank(symbols - self.marks + 1, high)
+            symbols = self.text[places[open_] + step]
+            begin, symbols = self.counts[symbols], symbols - self.marks + 1
+            a, b = begin + self.tree.rank(symbols, a), begin + self.tree.rank(symbols, b)
+            several = b - a > 1
+            open_, a, b = open_[several], a[several], b[several]
+        low[open_], high[open_] = a, b
         return low, high
 
 
@@ -99,14 +106,15 @@ def earliest_owners(words: np.ndarray, bounds: np.ndarray, owners: np.ndarray, l
     windows = np.maximum(np.diff(bounds) - length + 1, 0)
     places = np.repeat(starts - np.append(0, np.cumsum(windows)[:-1]), windows) + np.arange(windows.sum())
     low, high = index.search(places, length)
-    sequence = np.searchsorted(starts, index.order, side="right") - 1
-    # Equal words have equal intervals and others disjoint ones.
-    found, which = np.unique(low, return_inverse=True)
-    ends = np.zeros(len(found), np.int64)
-    ends[which] = high
-    limits = np.stack([found, ends], axis=1).ravel()
-    padded = np.append(owners[sequence], np.iinfo(np.int64).max)
-    return places, np.minimum.reduceat(padded, limits)[::2][which] if len(limits) else np.empty(0, np.int64)
+    first = np.repeat(owners, windows)
+    shared = np.flatnonzero(high)
+    if len(shared):
+        # Equal words have equal intervals, and different ones intervals that don't overlap.
+        found, at, which = np.unique(low[shared], return_index=True, return_inverse=True)
+        limits = np.stack([found, high[shared][at]], axis=1).ravel()
+        sequence = np.searchsorted(starts, index.order, side="right") - 1
+        first[shared] = np.minimum.reduceat(np.append(owners[sequence], np.iinfo(np.int64).max), limits)[::2][which]
+    return places, first
 
 
 def _seen_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -143,26 +151,28 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
         return found | {"start": found["start"] - begin, "end": found["end"] - begin}
 
     shared = SharedSegments(documents, find)
-    anchors = shared.contents.groupBy("anchor").agg(F.min("first").alias("a"), F.max("last").alias("b")).where("a < b")
-    repeated = shared.contents.where("first is not null").join(anchors, "anchor", "left_semi")
+    contents = shared.contents.withColumn("contents", F.count("*").over(Window.partitionBy("anchor")))
+    # All occurrences of an anchor may have one content: then the first of them owns every word.
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("place.end") - F.col("place.start")).alias("end"), F.col("place.doc_id").alias("first")))
+    copied = contents.where("contents = 1 and copies > 1 and place.doc_id is not null").select("anchor", "content", whole.cast(SPANS).alias("spans"))
 
     def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, cuts in zip(batch.column(0), batch.column(1), strict=True):
+            for text, cuts in zip(batch.column("text"), batch.column("cuts"), strict=True):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 starts, ends, _ = words_of(data, np.array([0, len(data)]))
                 codes = byte_hashes(data).of(starts, ends)
-                rows = [(c["anchor"], c["content"], c["first"], codes[c["start"] : c["end"]].tobytes()) for c in cuts.as_py()]
+                rows = [(c["anchor"], c["content"], c["doc_id"], codes[c["start"] : c["end"]].tobytes()) for c in cuts.as_py()]
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["anchor", "content", "first", "words"])
 
-    cuts = shared.texts(repeated, ["anchor", "content", "first"]).select("text", "cuts")
+    cuts = shared.texts(contents.where("contents > 1 and place.doc_id is not null"), ["anchor", "content", "place.doc_id"])
     words = cuts.mapInArrow(cut_words, "anchor long, content long, first long, words binary").repartition("anchor").sortWithinPartitions("anchor")
-    verdicts = words.mapInArrow(lambda batches: _seen_parts(batches, length), f"anchor long, content long, spans {SPANS}")
+    verdicts = words.mapInArrow(lambda batches: _seen_parts(batches, length), f"anchor long, content long, spans {SPANS}").union(copied)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, ranges in zip(batch.column(1), batch.column(2), strict=True):
+            for text, ranges in zip(batch.column("text"), batch.column("covered"), strict=True):
                 words = text.as_py().split()
                 gone = mask_of(ranges.as_py(), len(words))
                 rows.append((len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])))
@@ -170,5 +180,4 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)]
                 yield pa.record_batch([batch.column(0), *columns], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    covered = shared.covered(verdicts).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return covered.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept binary")
+    return shared.covered(verdicts).mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept binary")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors
@@ -104,17 +104,27 @@ def remove_repeats(documents: DataFrame, least: int = 400, gram: int = 100) -> D
         return found | {"start": found["start"] - begin, "end": found["end"] - begin}
 
     shared = SharedSegments(documents, find)
-    anchors = shared.contents.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-    repeated = shared.contents.join(anchors, "anchor", "left_semi")
-    cut = shared.texts(repeated, ["anchor", "content", "copies"]).select("text", F.explode("cuts").alias("cut"))
-    part = F.substring("text", (F.col("cut.start") + 1).cast("int"), (F.col("cut.end") - F.col("cut.start")).cast("int"))
-    texts = cut.select("cut.anchor", "cut.content", "cut.copies", part.alias("text")).repartition("anchor").sortWithinPartitions("anchor")
-    verdicts = texts.mapInArrow(lambda batches: _repeated_parts(batches, least), f"anchor long, content long, spans {SPANS}")
+    n = F.count("*").over(Window.partitionBy("anchor"))
+    contents = shared.contents.withColumn("contents", n)
+    # All occurrences of an anchor may have one content: then nothing is left to compare.
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("place.end") - F.col("place.start")).alias("end"), F.lit(None).alias("first")))
+    copied = contents.where("contents = 1 and copies > 1").select("anchor", "content", whole.cast(SPANS).alias("spans"))
+
+    def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, cuts in zip(batch.column("text"), batch.column("cuts"), strict=True):
+                data = text.as_py()
+                rows = [(c["anchor"], c["content"], c["copies"], data[c["start"] : c["end"]]) for c in cuts.as_py()]
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["anchor", "content", "copies", "text"])
+
+    cuts = shared.texts(contents.where("contents > 1"), ["anchor", "content", "copies"])
+    texts = cuts.mapInArrow(cut_texts, "anchor long, content long, copies long, text binary").repartition("anchor").sortWithinPartitions("anchor")
+    verdicts = texts.mapInArrow(lambda batches: _repeated_parts(batches, least), f"anchor long, content long, spans {SPANS}").union(copied)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, ranges in zip(batch.column(1), batch.column(2), strict=True):
+            for text, ranges in zip(batch.column("text"), batch.column("covered"), strict=True):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 gone = mask_of(ranges.as_py(), len(data))
                 runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -123,5 +133,4 @@ def remove_repeats(documents: DataFrame, least: int = 400, gram: int = 100) -> D
             if columns:
                 yield pa.record_batch([batch.column(0), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    covered = shared.covered(verdicts).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return covered.mapInArrow(cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return shared.covered(verdicts).mapInArrow(cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

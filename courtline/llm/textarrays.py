@@ -22,7 +22,7 @@ _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def slices(column: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Cut a text column into row ranges of about ``max_bytes``; a longer text stays whole."""
     ends = offsets_of(column) if len(column) else np.zeros(1, np.int64)
     first = 0
@@ -73,7 +73,7 @@ def _power(base: int, n: int) -> np.ndarray:
         known = np.ones(max(n + 1, 1 << 16), np.uint64)
         known[1:] = np.uint64(base)
         np.multiply.accumulate(known, out=known)
-        if n <= 8_000_000:
+        if n <= 2_500_000:
             _powers[base] = known
     return known
 

@@ -9,7 +9,7 @@ from courtline.session import settle_table
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each linked node and the smallest node that it reaches: ``node``, ``component``.
+    """The smallest node that each linked node reaches: ``node``, ``component``, without a row for the smallest itself.
 
     ``links`` has two integer columns ``a`` and ``b``.  Every round points
     each node's larger neighbours to its smallest one, then each node's

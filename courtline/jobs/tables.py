@@ -172,18 +172,17 @@ def merge_event_batches(store: TableStore, playbyplay: DataFrame, n_batches: int
     return store.read("events")
 
 
-def loaded_keys(store: TableStore) -> dict[str, DataFrame]:
-    """Distinct loaded game, player and team ids, each sorted ascending."""
-    return {
-        "games": store.read("ingested_games").select("game_id").distinct().orderBy("game_id"),
-        "players": store.read("players").select("player_id").distinct().orderBy("player_id"),
-        "teams": store.read("teams").select("team_id").distinct().orderBy("team_id"),
-    }
+def loaded_keys(store: TableStore) -> DataFrame:
+    """Distinct stored ids as ``kind`` (game, player or team) and ``id``; game ids are padded to 10 digits as in the feeds."""
+    game = F.lpad(F.col("game_id").cast("string"), 10, "0")
+    kinds = (("game", "play_by_play", game), ("player", "players", F.col("player_id")), ("team", "teams", F.col("team_id")))
+    found = [store.read(table).select(F.lit(kind).alias("kind"), key.cast("string").alias("id")) for kind, table, key in kinds]
+    return found[0].unionByName(found[1]).unionByName(found[2]).where(F.col("id").isNotNull()).distinct()
 
 
 def games_loaded(store: TableStore, game_ids: DataFrame) -> DataFrame:
-    """``game_ids`` (int ``game_id``) with ``loaded``: whether stored events exist for the game."""
-    have = store.read("play_by_play").select("game_id").distinct().withColumn("_have", F.lit(True))
-    return game_ids.select("game_id").join(have, "game_id", "left").select(
-        "game_id", F.coalesce(F.col("_have"), F.lit(False)).alias("loaded")
-    )
+    """For each distinct game id in the text column ``game_id`` whether its events are stored, and how many."""
+    asked = game_ids.select(F.col("game_id").try_cast("int").alias("game_id")).dropna().distinct()
+    stored = store.read("play_by_play").groupBy("game_id").agg(F.count("*").alias("n_events"))
+    n = F.coalesce("n_events", F.lit(0).cast("long"))
+    return asked.join(stored, "game_id", "left").select("game_id", (n > 0).alias("loaded"), n.alias("n_events"))

@@ -17,7 +17,7 @@ from courtline.operators import lineups, normalize, stats, substitutions, valida
 from courtline.plans import models, quality, reports
 from courtline.jobs import exports, ingest, tables
 from courtline.plans.analysis import LineupAnalysis
-from courtline.session import scratch_folder
+from courtline.session import scratch_folder, settle_table
 from courtline.streaming import live
 from courtline.sources.feeds import LandedFeeds
 from courtline.sources.store import TableStore
@@ -201,6 +201,11 @@ def player_on_off(spark: SparkSession, root: str) -> DataFrame:
     return reports.player_on_off(_a(spark, root).stint_stats)
 
 
+def player_on_off_by_season(spark: SparkSession, root: str) -> DataFrame:
+    a = _a(spark, root)
+    return reports.player_on_off_by_season(a.stint_stats, a.schedule)
+
+
 def season_type_split(spark: SparkSession, root: str) -> DataFrame:
     return reports.season_type_split(_a(spark, root).stint_stats)
 
@@ -221,9 +226,9 @@ def approx_lineups_used(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineup_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Lineups with at least 5 minutes over at least 2 games, all teams and seasons."""
+    """Lineup results of all teams and seasons, without a minimum."""
     a = _a(spark, root)
-    return reports.lineup_filter(a.stint_stats, a.schedule, min_minutes=5, min_games=2)
+    return reports.lineup_filter(a.stint_stats, a.schedule)
 
 
 def close_game_lineups(spark: SparkSession, root: str) -> DataFrame:
@@ -377,6 +382,17 @@ def ingest_season(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_season(spark, root, _fresh_store(spark, root, ingest_all=False).root)
 
 
+def loaded_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the games, players and teams stored after loading all seasons."""
+    return tables.loaded_keys(_fresh_store(spark, root))
+
+
+def games_loaded(spark: SparkSession, root: str) -> DataFrame:
+    """Which scheduled games have stored events after loading all seasons."""
+    asked = LandedFeeds(spark, root).schedule().select(F.col("GAME_ID").alias("game_id"))
+    return tables.games_loaded(_fresh_store(spark, root), asked)
+
+
 def ingest_game(spark: SparkSession, root: str) -> DataFrame:
     """Status of loading one game (the lowest id with play-by-play) into empty storage."""
     a = _a(spark, root)
@@ -489,14 +505,14 @@ def _stream_store(spark: SparkSession) -> tuple[TableStore, str]:
 def stream_event_landing(spark: SparkSession, root: str) -> DataFrame:
     """The stored events after streaming all landed play-by-play into them."""
     store, ckpt = _stream_store(spark)
-    live.land_events(spark, live.Landing(root, "playbyplay.parquet"), store, ckpt)
+    live.land_events(spark, live.Landing.of_feed(spark, root, "playbyplay.parquet"), store, ckpt)
     return store.read("events")
 
 
 def live_game_score(spark: SparkSession, root: str) -> DataFrame:
     """Running scores after streaming all landed play-by-play."""
     store, ckpt = _stream_store(spark)
-    live.live_scores(spark, live.Landing(root, "playbyplay.parquet"), store, ckpt)
+    live.live_scores(spark, live.Landing.of_feed(spark, root, "playbyplay.parquet"), store, ckpt)
     return store.read("live_scores")
 
 
@@ -506,8 +522,8 @@ def live_stint_stats(spark: SparkSession, root: str) -> DataFrame:
     live.live_stint_stats(
         spark,
         LandedFeeds(spark, root),
-        live.Landing(root, "playbyplay.parquet"),
-        live.Landing(root, "rotations.parquet"),
+        live.Landing.of_feed(spark, root, "playbyplay.parquet"),
+        live.Landing.of_feed(spark, root, "rotations.parquet"),
         store,
         ckpt,
     )
@@ -519,8 +535,6 @@ def live_stint_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def lineup_win_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out team-games with their actual and predicted result from the lineups used."""
-    a = _a(spark, root)
-    examples = models.team_game_examples(a.game_lineups).checkpoint()
-    train, held_out = models.split_by_game(examples)
-    model = models.fit_lineup_win_model(train)
-    return models.predict_results(model, held_out)
+    examples = settle_table(models.team_game_examples(_a(spark, root).game_lineups))
+    model = models.fit_lineup_win_model(examples.where("training"))
+    return models.predict_results(model, examples.where("not training"))

@@ -605,7 +605,7 @@ group by 1, 2"""
 )
 
 LINEUP_FILTER_SQL = VIEWS_CHAIN + """select lineup_hash, team_id, games_played, total_minutes, total_plus_minus, avg_net_rating
-from lineup_agg where total_minutes >= 5 and games_played >= 2"""
+from lineup_agg"""
 
 GAME_STARTERS_SQL = """with spells as (
     select distinct cast(GAME_ID as int) as game_id, TEAM_ID as team_id, PERSON_ID as player_id,

@@ -1,78 +1,57 @@
-"""Which lineups win: a logistic model of a team's game result from the lineups it used.
-
-Each (game, team) becomes one example.  Its features are the lineups it put
-on court, each weighted by its share of the team's seconds in that game and
-hashed into a fixed number of slots, so the feature space does not grow with
-the number of lineups and no dictionary of lineups is ever gathered on the
-driver.  The label is the game's result from the box score.  Training is
-Spark ML's distributed logistic regression; examples are split into
-training and held-out games by a hash of the game id, so every team-game of
-one game lands on the same side.
+"""A model of game results: does a team win with the lineups that it uses?
+
+Each team-game is described by how its lineups, and the team as a whole, did
+in other games.  Only training games count towards these ratings, and never
+the game that is described, so a prediction knows nothing of its own result.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLOTS = 1 << 18
-
+FEATURES = ["lineup_strength", "team_strength"]
 
-def lineup_slot(lineup_hash, team_id, slots: int = DEFAULT_SLOTS):
-    """Feature slot of a lineup of a team."""
-    return F.pmod(F.xxhash64(lineup_hash, team_id), F.lit(slots)).cast("int")
 
+def _rating_elsewhere(keys: list[str], prior_minutes: float) -> Column:
+    """Plus/minus per minute over the training games of ``keys`` but this row's game, drawn towards 0 when minutes are few."""
+    group, game = Window.partitionBy(*keys), Window.partitionBy(*keys, "game_id")
 
-def _vector(slots: int):
-    def build(entries) -> SparseVector:
-        acc: dict[int, float] = {}
-        for e in entries:
-            acc[e["slot"]] = acc.get(e["slot"], 0.0) + float(e["share"])
-        keys = sorted(acc)
-        return SparseVector(slots, keys, [acc[k] for k in keys])
+    def elsewhere(column: str) -> Column:
+        learnt = F.when(F.col("training"), F.col(column)).otherwise(0)
+        return F.sum(learnt).over(group) - F.sum(learnt).over(game)
 
-    return F.udf(build, VectorUDT())
+    return elsewhere("plus_minus_in_game") / (elsewhere("minutes_played_in_game") + F.lit(prior_minutes))
 
 
-def team_game_examples(game_lineups: DataFrame, slots: int = DEFAULT_SLOTS) -> DataFrame:
-    """One row per (game, team) with a known result: ``label`` (1 = win) and sparse ``features``.
+def team_game_examples(game_lineups: DataFrame, holdout_percent: int = 20, prior_minutes: float = 20.0) -> DataFrame:
+    """One row per (game, team) with a known result: ``label`` (1 = win), ``training`` and the features.
 
-    ``game_lineups`` is the game lineup summary (seconds per lineup in the
-    game and the team's result).  A team-game holds a few dozen lineups at
-    most, so gathering them per example is bounded.
+    ``game_lineups`` is the game lineup summary.  Games are held out by a hash
+    of their id.
     """
-    g = game_lineups.where(F.col("game_result").isNotNull())
-    total = F.sum("minutes_played_in_game").over(Window.partitionBy("game_id", "team_id"))
-    shares = g.select(
-        "game_id",
-        "team_id",
-        "game_result",
-        lineup_slot(F.col("lineup_hash"), F.col("team_id"), slots).alias("slot"),
-        F.when(total > 0, F.col("minutes_played_in_game") / total).otherwise(F.lit(0.0)).alias("share"),
-    )
-    ex = shares.groupBy("game_id", "team_id", "game_result").agg(F.collect_list(F.struct("slot", "share")).alias("_e"))
-    return ex.select(
-        "game_id",
-        "team_id",
-        (F.col("game_result") == "W").cast("double").alias("label"),
-        _vector(slots)(F.col("_e")).alias("features"),
+    known = game_lineups.where(F.col("game_result").isNotNull())
+    g = known.withColumn("training", F.pmod(F.xxhash64("game_id"), F.lit(100)) >= holdout_percent)
+    rated = g.withColumn("_lineup", _rating_elsewhere(["team_id", "lineup_hash"], prior_minutes))
+    rated = rated.withColumn("_team", _rating_elsewhere(["team_id"], prior_minutes))
+    minutes = F.col("minutes_played_in_game")
+    return rated.groupBy("game_id", "team_id", "game_result", "training").agg(
+        (F.first("game_result") == "W").cast("double").alias("label"),
+        F.coalesce(F.try_divide(F.sum(F.col("_lineup") * minutes), F.sum(minutes)), F.lit(0.0)).cast("double").alias("lineup_strength"),
+        F.first("_team").cast("double").alias("team_strength"),
     )
 
 
-def split_by_game(examples: DataFrame, holdout_percent: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out examples, split by a hash of the game id."""
-    bucket = F.pmod(F.xxhash64("game_id"), F.lit(100))
-    return examples.where(bucket >= holdout_percent), examples.where(bucket < holdout_percent)
+def fit_lineup_win_model(train: DataFrame, reg: float = 0.01, iterations: int = 50) -> PipelineModel:
+    regression = LogisticRegression(maxIter=iterations, regParam=reg, elasticNetParam=0.0)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]).fit(train)
 
 
-def fit_lineup_win_model(train: DataFrame, reg: float = 0.01, iterations: int = 50) -> LogisticRegressionModel:
-    return LogisticRegression(maxIter=iterations, regParam=reg, elasticNetParam=0.0).fit(train)
-
-
-def predict_results(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def predict_results(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Per (game, team): actual and predicted result and the predicted win probability."""
     p = model.transform(examples)
     win = F.get(vector_to_array("probability"), 1)
@@ -88,16 +67,3 @@ def predict_results(model: LogisticRegressionModel, examples: DataFrame) -> Data
 def held_out_accuracy(predictions: DataFrame) -> float:
     row = predictions.agg(F.avg((F.col("game_result") == F.col("predicted_result")).cast("double")).alias("a")).first()
     return row.a
-
-
-def lineup_win_weights(model: LogisticRegressionModel, lineups: DataFrame, slots: int = DEFAULT_SLOTS) -> DataFrame:
-    """The model's weight for each lineup (``lineup_hash``, ``team_id``): higher means more winning.
-
-    The weights are the model's non-zero coefficients (at most ``slots``,
-    fixed by the model, not by the data) joined to the lineups by slot.
-    """
-    coef = model.coefficients.toArray()
-    spark = lineups.sparkSession
-    w = spark.createDataFrame([(int(i), float(coef[i])) for i in coef.nonzero()[0]], "slot int, weight double")
-    keyed = lineups.select("lineup_hash", "team_id", lineup_slot(F.col("lineup_hash"), F.col("team_id"), slots).alias("slot"))
-    return keyed.join(w, "slot", "left").select("lineup_hash", "team_id", F.coalesce("weight", F.lit(0.0)).alias("weight"))

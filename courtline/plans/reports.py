@@ -188,11 +188,13 @@ def starters_vs_bench(stint_stats: DataFrame, starters: DataFrame) -> DataFrame:
     )
 
 
-def player_on_off(stint_stats: DataFrame) -> DataFrame:
+def player_on_off(stint_stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Team net rating with each player on court and off court, over the games the player played.
 
-    Off-court totals are team-game totals minus the player's on-court totals,
-    so each (player, game) row meets one team-game row: no stint pairs.
+    ``by`` names further columns of the stints to group by, such as a season
+    that each game has one of.  Off-court totals are team-game totals minus
+    the player's on-court totals, so each (player, game) row meets one
+    team-game row: no stint pairs.
     """
     sums = [
         F.sum("points_scored").cast("long").alias("_s"),
@@ -200,11 +202,12 @@ def player_on_off(stint_stats: DataFrame) -> DataFrame:
         F.sum("possessions").cast("long").alias("_f"),
         F.sum("duration_secs").cast("long").alias("_d"),
     ]
-    team_game = stint_stats.groupBy("game_id", "team_id").agg(*sums)
+    team_game = stint_stats.groupBy("game_id", "team_id", *by).agg(*sums)
     on = unpivot_players(stint_stats).groupBy("player_id", "team_id", "game_id").agg(*sums)
-    tg = team_game.select("game_id", "team_id", *[F.col(c).alias(f"_t{c}") for c in ("_s", "_a", "_f", "_d")])
+    tg = team_game.select("game_id", "team_id", *by, *[F.col(c).alias(f"_t{c}") for c in ("_s", "_a", "_f", "_d")])
     j = on.join(tg, ["game_id", "team_id"])
-    agg = j.groupBy("player_id", "team_id").agg(
+    agg = j.groupBy("player_id", "team_id", *by).agg(
+        F.count("*").alias("games"),
         F.sum("_s").alias("on_s"),
         F.sum("_a").alias("on_a"),
         F.sum("_f").alias("on_f"),
@@ -219,6 +222,8 @@ def player_on_off(stint_stats: DataFrame) -> DataFrame:
     return agg.select(
         "player_id",
         "team_id",
+        *by,
+        *(["games"] if by else []),
         F.col("on_seconds").cast("long").alias("on_seconds"),
         F.col("off_seconds").cast("long").alias("off_seconds"),
         on_net.alias("on_net_rating"),
@@ -227,6 +232,11 @@ def player_on_off(stint_stats: DataFrame) -> DataFrame:
     )
 
 
+def player_on_off_by_season(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
+    """On/off net rating per player, team and season, to compare a player's impact over the years."""
+    return player_on_off(stint_stats.join(game_seasons(schedule), "game_id"), by=("season",))
+
+
 SEASON_TYPES = {"1": "preseason", "2": "regular", "4": "playoffs"}
 
 
@@ -272,27 +282,11 @@ def rest_day_splits(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def approx_lineups_used(
-    stints: DataFrame, schedule: DataFrame, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Distinct lineups per team and season: a HyperLogLog++ estimate, exact for small groups.
-
-    The sketch (relative standard deviation ``rsd``) can be off by one at
-    small counts, which is a large relative error there, so groups estimated
-    below ``exact_below`` are counted exactly: their distinct (team, season,
-    lineup) rows are few by that bound and collapse map-side before the
-    shuffle.  Larger groups keep the estimate, whose error is a few ``rsd``.
-    """
-    keys = ["team_id", "season"]
-    s = stints.join(game_seasons(schedule), "game_id").select(*keys, "lineup_hash")
-    est = s.groupBy(*keys).agg(F.approx_count_distinct("lineup_hash", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        s.join(small, keys, "left_semi").distinct().groupBy(*keys).agg(F.count("*").alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("lineups_estimate")
-    )
+def approx_lineups_used(stints: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Distinct lineups per team and season, estimated by one HyperLogLog sketch per group (about 1% error at any size)."""
+    s = stints.join(game_seasons(schedule), "game_id")
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("lineup_hash", 14))
+    return s.groupBy("team_id", "season").agg(sketch.cast("double").alias("lineups_estimate"))
 
 
 def lineup_filter(

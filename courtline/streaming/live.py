@@ -68,6 +68,15 @@ class Landing:
     glob: str = "*.parquet"
     max_files_per_trigger: int | None = None
 
+    @classmethod
+    def of_feed(cls, spark: SparkSession, root: str, name: str) -> Landing:
+        """The feed ``root/name``, which is one file or a folder of part files; a missing one is an error."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(path):
+            raise FileNotFoundError(f"no feed at {root}/{name}")
+        return cls(f"{root}/{name}") if files.getFileStatus(path).isDirectory() else cls(root, name)
+
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.schema(schema).option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:

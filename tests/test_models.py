@@ -1,7 +1,5 @@
 """The lineup win model on built game rows where some lineups always win."""
 
-from pyspark.sql import functions as F
-
 from courtline.plans import models
 
 
@@ -11,33 +9,26 @@ def built_game_lineups(spark, n_games=200):
     rows = []
     for g in range(n_games):
         k = g % 3
-        rows.append((g, 1, f"w-{k}", "W", 2000))
-        rows.append((g, 1, "shared", "W", 880))
-        rows.append((g, 2, f"l-{k}", "L", 2000))
-        rows.append((g, 2, "shared", "L", 880))
-    rows.append((n_games, 3, "x", None, 100))
+        rows.append((g, 1, f"w-{k}", "W", 33.0, 9))
+        rows.append((g, 1, "shared", "W", 15.0, 0))
+        rows.append((g, 2, f"l-{k}", "L", 33.0, -9))
+        rows.append((g, 2, "shared", "L", 15.0, 0))
+    rows.append((n_games, 3, "x", None, 1.0, 0))
     return spark.createDataFrame(
-        rows, "game_id int, team_id bigint, lineup_hash string, game_result string, minutes_played_in_game bigint"
+        rows,
+        "game_id int, team_id bigint, lineup_hash string, game_result string, minutes_played_in_game double, plus_minus_in_game bigint",
     )
 
 
-def test_held_out_accuracy_and_weights(spark):
-    gl = built_game_lineups(spark)
-    examples = models.team_game_examples(gl, slots=1 << 12)
+def test_held_out_accuracy(spark):
+    examples = models.team_game_examples(built_game_lineups(spark)).cache()
     assert examples.count() == 400
-    train, held = models.split_by_game(examples)
-    assert train.join(held, "game_id").count() == 0
-    model = models.fit_lineup_win_model(train)
-    preds = models.predict_results(model, held)
-    assert preds.count() > 0
-    assert models.held_out_accuracy(preds) == 1.0
-    lineups = gl.select("lineup_hash", "team_id").distinct()
-    w = {(r.lineup_hash, r.team_id): r.weight for r in models.lineup_win_weights(model, lineups, 1 << 12).collect()}
-    assert min(w[(f"w-{k}", 1)] for k in range(3)) > max(w[(f"l-{k}", 2)] for k in range(3))
+    held = examples.where("not training")
+    predictions = models.predict_results(models.fit_lineup_win_model(examples.where("training")), held)
+    assert predictions.count() == held.count() > 0
+    assert models.held_out_accuracy(predictions) == 1.0
 
 
-def test_examples_weight_by_seconds_share(spark):
-    gl = built_game_lineups(spark, n_games=3)
-    ex = models.team_game_examples(gl, slots=1 << 12).where(F.col("game_id") == 0).collect()
-    for r in ex:
-        assert abs(sum(r.features.values) - 1.0) < 1e-9
+def test_a_game_does_not_describe_itself(spark):
+    only = built_game_lineups(spark, n_games=1)
+    assert {(r.lineup_strength, r.team_strength) for r in models.team_game_examples(only).collect()} == {(0.0, 0.0)}

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.textarrays import SpanHashes, bytes_of, slices
@@ -116,9 +116,12 @@ class SharedSegments:
         schema = "doc_id long, row long, start long, end long, anchor long, content long"
         self.places = settle_table(self.documents.mapInArrow(locate, schema))
         # Copies of a segment count once from here on, with one place to read it from: in the document with the smallest id.
-        self.contents = self.places.groupBy("anchor", "content").agg(
+        contents = self.places.groupBy("anchor", "content").agg(
             F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "start", "end")).alias("place")
         )
+        # ``contents`` counts the different segments of an anchor; one that occurs once repeats nothing.
+        contents = contents.withColumn("contents", F.count("*").over(Window.partitionBy("anchor")))
+        self.contents = settle_table(contents.where("contents > 1 or copies > 1"))
 
     def _repeated_slots(self, find: Callable) -> np.ndarray:
         """One bit per slot: whether at least two segments' anchors fall into it."""
@@ -149,7 +152,7 @@ class SharedSegments:
             marks[row["block"]] = np.frombuffer(row["bits"], np.uint8)
         return marks.ravel()
 
-    def texts(self, contents: DataFrame, columns: list[str]) -> DataFrame:
+    def texts(self, contents: DataFrame, columns: list[str | Column]) -> DataFrame:
         """The documents with a representative of a row of ``contents``: all places to cut out are in ``cuts``."""
         cuts = contents.select("place.row", F.struct("place.start", "place.end", *columns).alias("cut")).groupBy("row").agg(F.collect_list("cut").alias("cuts"))
         # The same columns as in covered(), so that Spark deals the texts out once for both.

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors
@@ -118,20 +118,27 @@ def earliest_owners(words: np.ndarray, bounds: np.ndarray, owners: np.ndarray, l
 
 
 def _seen_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """For every segment the ranges of words that some document has, with the smallest id of such a document."""
+    """For every segment the ranges of words that an earlier document has, with the smallest id of such a document.
+
+    Ranges that only the segment's own document has are left out, unless the segment has copies.
+    """
     for table in whole_anchors(batches):
         data, offsets = bytes_of(table["words"].combine_chunks())
-        bounds = offsets // 8
-        _, first = earliest_owners(data.view(np.uint64) if len(data) else np.empty(0, np.uint64), bounds, table["first"].to_numpy(), length)
+        starts, ends, bounds = words_of(data, offsets)
+        owner = table["first"].to_numpy()
+        _, first = earliest_owners(byte_hashes(data).of(starts, ends), bounds, owner, length)
         windows = np.maximum(np.diff(bounds) - length + 1, 0)
         segment = np.repeat(np.arange(len(windows)), windows)
         start = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
         new = np.flatnonzero(np.append(True, (segment[1:] != segment[:-1]) | (first[1:] != first[:-1]))) if len(segment) else start
         end = start[np.append(new[1:], len(segment)) - 1] + length if len(segment) else start
+        covers = (first[new] < owner[segment[new]]) | table["copied"].to_numpy()[segment[new]]
+        new, end = new[covers], end[covers]
         spans = pa.StructArray.from_arrays([pa.array(start[new]), pa.array(end), pa.array(first[new])], names=["start", "end", "first"])
         limits = pa.array(np.searchsorted(segment[new], np.arange(len(windows) + 1)), pa.int32())
         columns = [table["anchor"].combine_chunks(), table["content"].combine_chunks(), pa.ListArray.from_arrays(limits, spans)]
-        yield pa.record_batch(columns, names=["anchor", "content", "spans"])
+        found = pa.record_batch(columns, names=["anchor", "content", "spans"])
+        yield found.filter(pa.array(np.diff(limits.to_numpy()) > 0))
 
 
 def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5) -> DataFrame:
@@ -151,7 +158,7 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
         return found | {"start": found["start"] - begin, "end": found["end"] - begin}
 
     shared = SharedSegments(documents, find)
-    contents = shared.contents.withColumn("contents", F.count("*").over(Window.partitionBy("anchor")))
+    contents = shared.contents
     # All occurrences of an anchor may have one content: then the first of them owns every word.
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("place.end") - F.col("place.start")).alias("end"), F.col("place.doc_id").alias("first")))
     copied = contents.where("contents = 1 and copies > 1 and place.doc_id is not null").select("anchor", "content", whole.cast(SPANS).alias("spans"))
@@ -159,14 +166,13 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
     def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, cuts in zip(batch.column("text"), batch.column("cuts"), strict=True):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                starts, ends, _ = words_of(data, np.array([0, len(data)]))
-                codes = byte_hashes(data).of(starts, ends)
-                rows = [(c["anchor"], c["content"], c["doc_id"], codes[c["start"] : c["end"]].tobytes()) for c in cuts.as_py()]
-                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["anchor", "content", "first", "words"])
-
-    cuts = shared.texts(contents.where("contents > 1 and place.doc_id is not null"), ["anchor", "content", "place.doc_id"])
-    words = cuts.mapInArrow(cut_words, "anchor long, content long, first long, words binary").repartition("anchor").sortWithinPartitions("anchor")
+                data = text.as_py()
+                starts, ends, _ = words_of(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+                rows = [(c["anchor"], c["content"], c["doc_id"], c["copied"], data[starts[c["start"]] : ends[c["end"] - 1]]) for c in cuts.as_py()]
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["anchor", "content", "first", "copied", "words"])
+
+    cuts = shared.texts(contents.where("contents > 1 and place.doc_id is not null"), ["anchor", "content", "place.doc_id", (F.col("copies") > 1).alias("copied")])
+    words = cuts.mapInArrow(cut_words, "anchor long, content long, first long, copied boolean, words binary").repartition("anchor").sortWithinPartitions("anchor")
     verdicts = words.mapInArrow(lambda batches: _seen_parts(batches, length), f"anchor long, content long, spans {SPANS}").union(copied)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors
@@ -104,8 +104,7 @@ def remove_repeats(documents: DataFrame, least: int = 400, gram: int = 100) -> D
         return found | {"start": found["start"] - begin, "end": found["end"] - begin}
 
     shared = SharedSegments(documents, find)
-    n = F.count("*").over(Window.partitionBy("anchor"))
-    contents = shared.contents.withColumn("contents", n)
+    contents = shared.contents
     # All occurrences of an anchor may have one content: then nothing is left to compare.
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("place.end") - F.col("place.start")).alias("end"), F.lit(None).alias("first")))
     copied = contents.where("contents = 1 and copies > 1").select("anchor", "content", whole.cast(SPANS).alias("spans"))

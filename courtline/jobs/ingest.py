@@ -4,7 +4,8 @@ A run takes a set of target games, validates them and writes the loadable
 ones.  Every write is an append of keys not stored yet, and
 ``ingested_games`` is written last, so a run stopped at any point is
 resumed by running it again: games not yet recorded are processed again and
-their rows already committed are skipped by key.  Rejected and pending games
+replace what the stopped run left of them, so corrections that landed in
+between count.  Rejected and pending games
 are not recorded, so the next run retries them.
 
 The per-game statuses are decided once and checkpointed to the shared
@@ -24,6 +25,7 @@ from courtline.operators import lineups, normalize
 from courtline.plans.analysis import LineupAnalysis
 from courtline.session import checkpoint_root
 from courtline.sources.feeds import LandedFeeds
+from courtline.sources.schemas import NATURAL_KEYS
 from courtline.sources.store import TableStore
 
 STATUSES = ("skipped", "pending", "rejected", "loaded")
@@ -53,6 +55,17 @@ def game_statuses(targets: DataFrame, done: DataFrame, analysis: LineupAnalysis)
     )
 
 
+def _write_games(store: TableStore, table: str, rows: DataFrame, games: DataFrame) -> None:
+    """Write ``rows`` in place of everything that a stopped run left of ``games`` in the table."""
+    key = NATURAL_KEYS[table]
+    left = store.read(table).join(games, "game_id", "left_semi").select(*key)
+    if left.isEmpty():
+        store.append_new(table, rows)
+    else:
+        rows = rows.dropDuplicates(key)
+        store.replace_keys(table, rows, left.unionByName(rows.select(*key)))
+
+
 def ingest_games(feeds: LandedFeeds, store: TableStore, targets: DataFrame, one_game: str | None = None) -> DataFrame:
     """Load the target games not loaded yet; returns each target's status.
 
@@ -74,12 +87,12 @@ def ingest_games(feeds: LandedFeeds, store: TableStore, targets: DataFrame, one_
         "rejects", a.rejects.join(rejected, "game_id", "left_semi").withColumn("rejected_at", now)
     )
     store.append_new("teams", normalize.normalize_teams(feeds.teams()))
-    store.append_new("games", a.games.join(loaded, "game_id", "left_semi"))
+    _write_games(store, "games", a.games.join(loaded, "game_id", "left_semi"), todo)
     events = normalize.stored_events(subset.playbyplay()).join(loaded, "game_id", "left_semi")
-    store.append_new("play_by_play", events)
+    _write_games(store, "play_by_play", events, todo)
     spells = lineups.keyed_spells(lineups.rotation_spells(a.rotations))
-    store.append_new("rotations", spells.join(loaded, "game_id", "left_semi"))
-    store.append_new("lineup_stints", a.stints.join(loaded, "game_id", "left_semi"))
+    _write_games(store, "rotations", spells.join(loaded, "game_id", "left_semi"), todo)
+    _write_games(store, "lineup_stints", a.stints.join(loaded, "game_id", "left_semi"), todo)
     actors = (
         store.read("play_by_play")
         .join(loaded, "game_id", "left_semi")

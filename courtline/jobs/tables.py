@@ -81,10 +81,13 @@ def backfill_players(store: TableStore, feeds: LandedFeeds) -> DataFrame:
 
 
 def append_tables(store: TableStore, batches: dict[str, DataFrame]) -> DataFrame:
-    """Append each batch to its table, new keys only; rows added and skipped per table."""
+    """Append each batch to its table, new keys only; rows added and skipped per table.
+
+    Of rotation spells with one key the longest is kept: the others have no length.
+    """
     rows = []
     for table, batch in batches.items():
-        out = store.append_new(table, batch)
+        out = store.append_new(table, batch, prefer="out_ds" if table == "rotations" else None)
         rows.append((table, out.added, out.skipped))
     return store.spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_skipped bigint")
 

@@ -169,16 +169,21 @@ def pair_substitutions(rotations: DataFrame) -> DataFrame:
     return pairs.select("game_id", "team_id", "time_ds", "in_player_id", "out_player_id")
 
 
-def game_starters(rotations: DataFrame, player_box: DataFrame) -> DataFrame:
-    """Opening five per game and team from rotations and from box positions, and whether they agree."""
-    spells = rotation_spells(rotations)
+def rotation_starters(rotations: DataFrame) -> DataFrame:
+    """Players on court from a team's first in-time on: game_id, team_id, from_rotations (ascending ids)."""
     first = Window.partitionBy("game_id", "team_id")
-    from_rot = (
-        spells.withColumn("_first", F.min("in_ds").over(first))
+    return (
+        rotation_spells(rotations)
+        .withColumn("_first", F.min("in_ds").over(first))
         .where(F.col("in_ds") == F.col("_first"))
         .groupBy("game_id", "team_id")
         .agg(F.sort_array(F.collect_set("player_id")).alias("from_rotations"))
     )
+
+
+def game_starters(rotations: DataFrame, player_box: DataFrame) -> DataFrame:
+    """Opening five per game and team from rotations and from box positions, and whether they agree."""
+    from_rot = rotation_starters(rotations)
     from_box = player_box.groupBy(
         game_id_int(F.col("gameId")).alias("game_id"), F.col("teamId").alias("team_id")
     ).agg(F.sort_array(F.collect_set(F.when(F.trim(F.col("position")) != "", F.col("personId")))).alias("from_box"))

@@ -194,7 +194,7 @@ def lineup_recommendation_by_opponent(spark: SparkSession, root: str) -> DataFra
 
 def starters_vs_bench(spark: SparkSession, root: str) -> DataFrame:
     a = _a(spark, root)
-    return reports.starters_vs_bench(a.stint_stats, lineups.game_starters(a.rotations, a.feeds.player_box()))
+    return reports.starters_vs_bench(a.stint_stats, lineups.rotation_starters(a.rotations))
 
 
 def player_on_off(spark: SparkSession, root: str) -> DataFrame:
@@ -317,13 +317,10 @@ def lineups_from_subs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roster_search(spark: SparkSession, root: str) -> DataFrame:
-    """Active players matching every (surname, first initial) pair seen in the play-by-play."""
-    a = _a(spark, root)
-    pbp = a.playbyplay.where(is_real_player(F.col("personId")))
-    pairs = pbp.select(
-        F.trim(F.col("playerName")).alias("surname"), F.substring(F.trim(F.col("playerNameI")), 1, 1).alias("initial")
-    ).where(F.col("surname") != "").distinct()
-    return substitutions.roster_search(a.feeds.active_players(), pairs)
+    """Active players matching the surname and first initial of every active player."""
+    players = LandedFeeds(spark, root).active_players()
+    pairs = players.select(F.col("last_name").alias("surname"), F.substring("first_name", 1, 1).alias("initial"))
+    return substitutions.roster_search(players, pairs.where(F.col("surname") != ""))
 
 
 def steals_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -432,6 +429,8 @@ def append_tables(spark: SparkSession, root: str) -> DataFrame:
         "rotations": lineups.rotation_spells(a.rotations),
         "games": a.games,
         "lineup_stints": a.stints,
+        "players": a.players,
+        "teams": normalize.normalize_teams(a.feeds.teams()),
     }
     return tables.append_tables(store, batches)
 

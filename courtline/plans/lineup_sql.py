@@ -761,11 +761,9 @@ STEALS_BLOCKS_SQL = LINEUP_CHAIN + """select game_id, action_id, teamId as team_
 from actions where actionType = ''"""
 
 ROSTER_SEARCH_SQL = """with pairs as (
-    select distinct trim(playerName) as surname, substr(trim(playerNameI), 1, 1) as initial from playbyplay
-    where personId is not null and personId <> 0 and personId not between 1610612000 and 1610613000
-      and trim(playerName) <> ''
+    select distinct last_name as surname, substr(first_name, 1, 1) as initial from active_players where last_name <> ''
 )
-select p.surname, p.initial, a.id, a.full_name
+select distinct p.surname, p.initial, a.id, a.full_name
 from pairs p join active_players a on contains(a.last_name, p.surname) and starts_with(a.first_name, p.initial)"""
 
 # ---- the stored tables after loading every season ----------------------------
@@ -850,7 +848,9 @@ union all select 'rotations',
     (select count(*) from (select distinct game_id, team_id, player_id, in_ds from spells)),
     (select count(*) from spells) - (select count(*) from (select distinct game_id, team_id, player_id, in_ds from spells))
 union all select 'games', (select count(*) from games), 0
-union all select 'lineup_stints', (select count(*) from stints), 0"""
+union all select 'lineup_stints', (select count(*) from stints), 0
+union all select 'players', (select count(distinct player_id) from players), 0
+union all select 'teams', (select count(distinct id) from teams), 0"""
 
 QUALITY_REPORT_SQL = (
     VIEWS_CHAIN

@@ -140,10 +140,11 @@ class TableStore:
         return bool(self._live(table))
 
     # ---- writes ----------------------------------------------------------
-    def append_new(self, table: str, batch: DataFrame, key: Sequence[str] | None = None) -> Appended:
+    def append_new(self, table: str, batch: DataFrame, key: Sequence[str] | None = None, prefer: str | None = None) -> Appended:
         """Append the rows of ``batch`` whose natural key is not stored yet.
 
-        Repeated keys inside the batch count once (any copy is kept).  Keys
+        Repeated keys inside the batch count once: the copy with the greatest
+        ``prefer`` is kept, without that column any copy.  Keys
         are compared null-safely.  Safe to rerun after a stop: a rerun adds
         exactly the keys that did not get committed.
         """
@@ -159,6 +160,9 @@ class TableStore:
             games = batch.select(F.col("game_id").alias("_g")).distinct()
             stored = stored.join(games, F.col("_s_game_id").eqNullSafe(F.col("_g")), "left_semi")
         fresh = batch.dropDuplicates(key)
+        if prefer:
+            rest = [c for c in batch.columns if c not in key and c != prefer]
+            fresh = batch.groupBy(*key).agg(F.max(F.struct(prefer, *rest)).alias("_kept")).select(*key, "_kept.*")
         cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in key]
         new = fresh.join(stored, cond, "left_anti")
         path = self._write(table, "add", new)

@@ -3,11 +3,12 @@
 import uuid
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtline.jobs import exports, ingest, tables
 from courtline.plans import catalog
-from courtline.sources.feeds import LandedFeeds
+from courtline.sources.feeds import LandedFeeds, OverlayFeeds
 from courtline.sources.store import TableStore
 
 from conftest import sorted_rows
@@ -77,6 +78,37 @@ def test_ingest_rerun_skips_and_single_game_matches(spark, data_dir, tmp_path):
         assert sorted_rows(one.read(t).collect(), full.columns) == sorted_rows(full.collect(), full.columns), t
 
 
+def test_resumed_load_takes_corrections(spark, data_dir, tmp_path, monkeypatch):
+    feeds = LandedFeeds(spark, f"{data_dir}/sf0.001")
+    games = ingest.season_games(feeds.schedule())
+    store = TableStore(spark, str(tmp_path / "stopped"))
+    append = store.append_new
+
+    def stop_at_rotations(table, *args, **kwargs):
+        if table == "rotations":
+            raise InterruptedError
+        return append(table, *args, **kwargs)
+
+    monkeypatch.setattr(store, "append_new", stop_at_rotations)
+    with pytest.raises(InterruptedError):
+        ingest.ingest_games(feeds, store, games)
+    monkeypatch.undo()
+    assert store.read("play_by_play").count() > 0 and store.read("ingested_games").count() == 0
+
+    # Made-up corrections of all made shots, landed after the stop.
+    events = feeds.playbyplay()
+    later = events.where(F.col("actionType") == "Made Shot").withColumn("description", F.lit("corrected"))
+    later = later.withColumn("landedAt", (F.col("landedAt") + F.expr("interval 10 years")).cast(events.schema["landedAt"].dataType))
+    feeds = OverlayFeeds(feeds, {"playbyplay": events.unionByName(later)})
+    ingest.ingest_games(feeds, store, games)
+    fresh = TableStore(spark, str(tmp_path / "fresh"))
+    ingest.ingest_games(feeds, fresh, games)
+    assert store.read("play_by_play").where("description = 'corrected'").count() > 0
+    for table in ("games", "play_by_play", "rotations", "lineup_stints", "players"):
+        want = fresh.read(table)
+        assert sorted_rows(store.read(table).collect(), want.columns) == sorted_rows(want.collect(), want.columns), table
+
+
 def test_rebuild_stints_reproduces_and_is_idempotent(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     store = TableStore(spark, str(tmp_path))

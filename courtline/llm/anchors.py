@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +76,17 @@ def segments(hashes: SpanHashes, bounds: np.ndarray, window: int, gram: int) ->
 SPANS = "array<struct<start:bigint,end:bigint,first:bigint>>"
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compress = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        yield batch.set_column(2, "text", pa.array([compress(t.as_buffer()) for t in batch.column(2)], pa.binary()))
+
+
+def whole_text(packed: pa.BinaryScalar) -> bytes:
+    """A text as it was before :class:`SharedSegments` compressed it."""
+    return zstandard.decompress(packed.as_buffer())
+
+
 SLOT_BITS = 28  # anchors are counted by so many bits of their hash: 32 MB at any corpus size
 BLOCK_BITS = 16
 
@@ -100,6 +112,8 @@ class SharedSegments:
         text = F.coalesce("text", F.lit("")).cast("binary")
         # Rows with the same id and text have the same key and the same result.
         self.documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), text.alias("text"))
+        # Whole texts are the largest part of what is shuffled, so they travel compressed.
+        self.packed = self.documents.mapInArrow(_compressed, self.documents.schema)
         marks = documents.sparkSession.sparkContext.broadcast(self._repeated_slots(find))
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,13 +167,13 @@ class SharedSegments:
         return marks.ravel()
 
     def texts(self, contents: DataFrame, columns: list[str | Column]) -> DataFrame:
-        """The documents with a representative of a row of ``contents``: all places to cut out are in ``cuts``."""
+        """The documents with a representative of a row of ``contents``: all places to cut out are in ``cuts``; see :func:`whole_text`."""
         cuts = contents.select("place.row", F.struct("place.start", "place.end", *columns).alias("cut")).groupBy("row").agg(F.collect_list("cut").alias("cuts"))
         # The same columns as in covered(), so that Spark deals the texts out once for both.
-        return self.documents.join(cuts, "row").select("doc_id", "row", "text", "cuts")
+        return self.packed.join(cuts, "row").select("doc_id", "row", "text", "cuts")
 
     def covered(self, verdicts: DataFrame) -> DataFrame:
-        """``doc_id``, ``row``, ``text`` and ``covered`` (ranges of symbols, in any order) of every document.
+        """``doc_id``, ``row``, ``text`` and ``covered`` (ranges of symbols, in any order) of every document; see :func:`whole_text`.
 
         ``verdicts`` has ``anchor``, ``content`` and ``spans`` (see :data:`SPANS`).
         """
@@ -167,7 +181,7 @@ class SharedSegments:
         ranges = F.transform(spans, lambda s: F.struct((F.col("start") + s["start"]).alias("start"), (F.col("start") + s["end"]).alias("end")))
         found = self.places.join(verdicts, ["anchor", "content"]).select("row", ranges.alias("ranges")).where(F.size("ranges") > 0)
         by_row = found.groupBy("row").agg(F.flatten(F.collect_list("ranges")).alias("covered"))
-        return self.documents.join(by_row, "row", "left").select("doc_id", "row", "text", "covered")
+        return self.packed.join(by_row, "row", "left").select("doc_id", "row", "text", "covered")
 
 
 def mask_of(ranges: list[dict] | None, length: int) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors
+from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors, whole_text
 from courtline.llm.textarrays import SpanHashes, byte_hashes, bytes_of, words_of
 
 
@@ -166,7 +166,7 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
     def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, cuts in zip(batch.column("text"), batch.column("cuts"), strict=True):
-                data = text.as_py()
+                data = whole_text(text)
                 starts, ends, _ = words_of(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
                 rows = [(c["anchor"], c["content"], c["doc_id"], c["copied"], data[starts[c["start"]] : ends[c["end"] - 1]]) for c in cuts.as_py()]
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["anchor", "content", "first", "copied", "words"])
@@ -179,7 +179,7 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
         for batch in batches:
             rows = []
             for text, ranges in zip(batch.column("text"), batch.column("covered"), strict=True):
-                words = text.as_py().split()
+                words = whole_text(text).split()
                 gone = mask_of(ranges.as_py(), len(words))
                 rows.append((len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])))
             if rows:

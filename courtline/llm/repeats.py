@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors
+from courtline.llm.anchors import SPANS, SharedSegments, mask_of, segments, whole_anchors, whole_text
 from courtline.llm.textarrays import byte_hashes, bytes_of
 
 
@@ -112,7 +112,7 @@ def remove_repeats(documents: DataFrame, least: int = 400, gram: int = 100) -> D
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, cuts in zip(batch.column("text"), batch.column("cuts"), strict=True):
-                data = text.as_py()
+                data = whole_text(text)
                 rows = [(c["anchor"], c["content"], c["copies"], data[c["start"] : c["end"]]) for c in cuts.as_py()]
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["anchor", "content", "copies", "text"])
 
@@ -124,7 +124,7 @@ def remove_repeats(documents: DataFrame, least: int = 400, gram: int = 100) -> D
         for batch in batches:
             rows = []
             for text, ranges in zip(batch.column("text"), batch.column("covered"), strict=True):
-                data = np.frombuffer(text.as_py(), np.uint8)
+                data = np.frombuffer(whole_text(text), np.uint8)
                 gone = mask_of(ranges.as_py(), len(data))
                 runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import is_real_player
 from courtline.operators import lineups, normalize, stats, substitutions, validation
-from courtline.plans import models, quality, reports
+from courtline.plans import models, quality, reports, teamwork
 from courtline.jobs import exports, ingest, tables
 from courtline.plans.analysis import LineupAnalysis
 from courtline.session import scratch_folder, settle_table
@@ -537,3 +537,30 @@ def lineup_win_model(spark: SparkSession, root: str) -> DataFrame:
     examples = settle_table(models.team_game_examples(_a(spark, root).game_lineups))
     model = models.fit_lineup_win_model(examples.where("training"))
     return models.predict_results(model, examples.where("not training"))
+
+
+# ---- teamwork -------------------------------------------------------------
+
+
+def player_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Results of every pair, trio and foursome of teammates while on court together."""
+    return teamwork.player_combinations(_a(spark, root).stint_stats)
+
+
+def player_usage_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the team's plays that each player finishes while on court, per season."""
+    a = _a(spark, root)
+    return teamwork.player_usage_rate(a.stints, a.scoring_actions, a.schedule)
+
+
+def clutch_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """Lineup results in the last five minutes while the score is within five points."""
+    a = _a(spark, root)
+    clutch = teamwork.clutch_actions(a.scoring_actions, a.stints.select("game_id", "team_id").distinct())
+    return teamwork.clutch_lineups(a.stint_events("half_open"), clutch)
+
+
+def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Official final scores compared with play-by-play and lineup points."""
+    a = _a(spark, root)
+    return teamwork.score_reconciliation(a.team_box, a.scoring_actions, a.stint_stats)

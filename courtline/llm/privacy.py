@@ -100,41 +100,73 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
-def revealing_terms(found: DataFrame, reach: int = 80, support: int = 3, general: float = 0.7, remove: float = 0.9) -> DataFrame:
-    """Terms that disclose an identifier: ``entity``, ``term``, ``share`` and ``kind`` (general or reveals).
+def _units(span: Column) -> Column:
+    """What evidence is pooled over: the identifier, then its mailbox name and domain, or its number without the last digits."""
+    value = F.lower(span["value"])
+    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    parts = F.when(span["kind"] == "email", F.array(F.concat(name, F.lit("@")), F.concat(F.lit("@"), domain))).otherwise(
+        F.array(F.concat(F.regexp_replace(value, "[0-9]{1,4}$", ""), F.lit("*")))
+    )
+    return F.transform(F.concat(F.array(value), parts), lambda unit: F.concat_ws(":", span["kind"], unit))
+
+
+def term_evidence(found: DataFrame, reach: int = 80) -> DataFrame:
+    """What is known of each identifier and each term beside it: ``entity``, ``term``, ``n_entity``, ``n_near`` and ``weight``.
 
-    ``found`` has ``text`` and its ``spans``.  A term counts as evidence when
-    it stands within ``reach`` characters of the identifier in at least
-    ``support`` different contexts, so copies of one document prove nothing.
-    ``share`` is the mutual information of term and identifier over all
-    documents, divided by the identifier's information content: 1 when the
-    term occurs nowhere else.
+    ``weight``, divided by the number of texts with the term, estimates how
+    likely such a text has the identifier.  Contexts are counted less a
+    discount, the usual one for rare events: it is near 1 where pairs seen
+    once are hardly ever seen again, so that chance neighbours weigh little.
+    An identifier seen once or twice also has its share of what is known of
+    others with the same mailbox name, domain or leading digits.  A mailbox
+    name that spells the term counts as one more context.
     """
     spans = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
     before = F.substring(F.col("text"), F.greatest(F.col("span.start") - reach + 1, F.lit(1)).cast("int"), F.least(F.col("span.start"), F.lit(reach)).cast("int"))
     after = F.substring(F.col("text"), (F.col("span.end") + 1).cast("int"), F.lit(reach))
     # The words cut at the outer edges don't count.
     near = F.concat_ws(" ", F.regexp_replace(before, r"^[\p{L}\p{N}]+", ""), F.regexp_replace(after, r"[\p{L}\p{N}]+$", ""))
-    contexts = spans.select(
-        F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"), near.alias("near"), F.xxhash64("text").alias("text_key")
-    )
-    contexts = settle(contexts.distinct())
-    entities = contexts.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
-    pairs = (
-        contexts.select("entity", F.xxhash64("near").alias("context"), "text_key", F.explode(_terms(F.col("near"))).alias("term"))
-        .groupBy("entity", "term")
+    contexts = settle(spans.select(_units(F.col("span")).alias("units"), near.alias("near"), F.xxhash64("text").alias("text_key")).distinct())
+    sizes = contexts.select(F.explode("units").alias("unit"), "text_key").groupBy("unit").agg(F.count_distinct("text_key").alias("n_unit"))
+    beside = contexts.select("units", F.xxhash64("near").alias("context"), "text_key", F.explode(_terms(F.col("near"))).alias("term"))
+    seen = (
+        beside.select(F.explode("units").alias("unit"), "term", "context", "text_key")
+        .groupBy("unit", "term")
         .agg(F.count_distinct("context").alias("n_contexts"), F.count_distinct("text_key").alias("n_both"))
-        .where(F.col("n_contexts") >= support)
     )
-    pairs = settle(pairs.join(entities, "entity"))
+    seen = settle(seen.join(sizes, "unit"))
+    pairs = beside.select(F.col("units")[0].alias("entity"), F.explode("units").alias("unit"), "term").distinct()
+    whole = seen.join(pairs.where("unit = entity").select("unit", "term"), ["unit", "term"], "left_semi")
+    once, twice = whole.agg(F.count_if(F.col("n_contexts") == 1), F.count_if(F.col("n_contexts") == 2)).first()
+    discount = once / max(once + 2 * twice, 1)
+    mailbox = F.regexp_extract("entity", "^email:(.*)@", 1)
+    spelt = (F.length("term") > 3) & F.contains(mailbox, F.col("term")) & ~F.startswith("unit", F.lit("email:@"))
+    n_contexts = F.col("n_contexts") + spelt.cast("int")
+    n_entity = sizes.select(F.col("unit").alias("entity"), F.col("n_unit").alias("n_entity"))
+    weight = F.col("n_both") * (1 - discount / n_contexts) * F.col("n_entity") / F.col("n_unit")
+    return pairs.join(seen, ["unit", "term"]).join(n_entity, "entity").groupBy("entity", "term", "n_entity").agg(F.max("n_both").alias("n_near"), F.max(weight).alias("weight"))
+
+
+def revealing_terms(found: DataFrame, reach: int = 80, general: float = 0.7, remove: float = 0.9) -> DataFrame:
+    """Terms that disclose an identifier: ``entity``, ``term``, ``share`` and ``kind`` (general or reveals).
+
+    ``found`` has ``text`` and its ``spans``.  Every term within ``reach``
+    characters of an identifier is judged by :func:`term_evidence`, however
+    rare the identifier; copies of one document are one context.  ``share``
+    is the mutual information of term and identifier over all documents,
+    divided by the identifier's information content: near 1 when the term
+    occurs nowhere else.
+    """
+    total = float(max(found.count(), 2))
+    content = F.log(F.lit(total) / F.col("n_entity"))
+    share = lambda n_term: F.when(content > 0, 1 + F.log(F.least(F.col("weight") / n_term, F.lit(1.0))) / content).otherwise(0.0)
+    # A term is in all texts where it stands by the identifier; pairs that fall short even if it is in no others need no count.
+    pairs = settle(term_evidence(found, reach).where(share(F.col("n_near")) >= general))
     words = found.select(F.explode(_terms(F.col("text"))).alias("term"))
     frequency = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = found.agg(F.count("*").alias("n")).first()["n"]
-    content = F.log(F.lit(float(max(total, 2))) / F.col("n_entity"))
-    share = F.when(content > 0, 1 - F.log(F.greatest(F.col("n_term") / F.col("n_both"), F.lit(1.0))) / content).otherwise(0.0)
     return (
         pairs.join(frequency, "term")
-        .select("entity", "term", share.alias("share"))
+        .select("entity", "term", share(F.greatest("n_term", "n_near")).alias("share"))
         .where(F.col("share") >= general)
         .withColumn("kind", F.when(F.col("share") >= remove, "reveals").otherwise("general"))
     )

@@ -158,6 +158,16 @@ def test_terms_that_only_stand_by_one_identifier_are_removed(spark):
     assert all("Quillonius" not in r.text and "common" in r.text for r in clean)
 
 
+def test_terms_beside_rare_identifiers_are_judged(spark):
+    # Made up: a name by an address seen twice, one that the mailbox spells, and one by two addresses of the same mailbox name.
+    rows = [(1, f"{prose(9)} Quillonius mail q@example.com {prose(9)}"), (2, f"{prose(9)} Quillonius or q@example.com {prose(9)}")]
+    rows += [(3, f"{prose(9)} Brimsey writes from brimsey.7@example.org {prose(9)}")]
+    rows += [(4, f"{prose(9)} Ostrander has zz@example.net {prose(9)}"), (5, f"{prose(9)} Ostrander had zz@example.edu {prose(9)}")]
+    rows += [(10 + i, f"mail {prose(30)}") for i in range(600)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
+    assert not any(name in clean[i] for i in range(1, 6) for name in ("Quillonius", "Brimsey", "Ostrander")) and " mail " in clean[1]
+
+
 def test_fingerprint_likeness(spark):
     rows = [(i, prose(200)) for i in range(30)]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("other", F.concat(F.expr("left(text, length(text) * 3 div 4)"), F.lit(" new end")))

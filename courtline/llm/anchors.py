@@ -87,6 +87,7 @@ def whole_text(packed: pa.BinaryScalar) -> bytes:
     return zstandard.decompress(packed.as_buffer())
 
 
+MOST_PLACES = 2_000  # of an anchor whose segments are compared in one task; beyond, their windows are dealt out
 SLOT_BITS = 28  # anchors are counted by so many bits of their hash: 32 MB at any corpus size
 BLOCK_BITS = 16
 
@@ -129,13 +130,18 @@ class SharedSegments:
 
         schema = "doc_id long, row long, start long, end long, anchor long, content long"
         self.places = settle_table(self.documents.mapInArrow(locate, schema))
+        crowded = settle_table(self.places.groupBy("anchor").count().where(F.col("count") > MOST_PLACES).select("anchor", F.lit(True).alias("crowded")))
         # Copies of a segment count once from here on, with one place to read it from: in the document with the smallest id.
         contents = self.places.groupBy("anchor", "content").agg(
             F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "start", "end")).alias("place")
         )
+        contents = contents.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
         # ``contents`` counts the different segments of an anchor; one that occurs once repeats nothing.
-        contents = contents.withColumn("contents", F.count("*").over(Window.partitionBy("anchor")))
-        self.contents = settle_table(contents.where("contents > 1 or copies > 1"))
+        # Those of a crowded anchor are not counted, as they would all have to meet for it.
+        apart = F.when(F.col("crowded"), F.col("content"))
+        contents = contents.withColumn("contents", F.count("*").over(Window.partitionBy("anchor", apart)))
+        contents = settle_table(contents.where("crowded or contents > 1 or copies > 1"))
+        self.contents, self.crowded = contents.where("not crowded"), contents.where("crowded")
 
     def _repeated_slots(self, find: Callable) -> np.ndarray:
         """One bit per slot: whether at least two segments' anchors fall into it."""
@@ -172,6 +178,44 @@ class SharedSegments:
         # The same columns as in covered(), so that Spark deals the texts out once for both.
         return self.packed.join(cuts, "row").select("doc_id", "row", "text", "cuts")
 
+    def crowded_verdicts(self, crowded: DataFrame, symbols: Callable[[np.ndarray], SpanHashes], length: int, first: Column) -> DataFrame:
+        """Verdicts on segments of anchors that are too frequent for one task, as :meth:`covered` takes them.
+
+        Every window of ``length`` symbols goes its own way: equal ones meet by
+        their hash and are counted before they travel.  ``symbols`` hashes the
+        bytes of a text; ``first``, over the column ``doc_id``, becomes the
+        ``first`` of a window that occurs more than once.
+        """
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for text, cuts in zip(batch.column("text"), batch.column("cuts"), strict=True):
+                    hashes = symbols(np.frombuffer(whole_text(text), np.uint8)).rolling(length).view(np.int64)
+                    for cut in cuts.as_py():
+                        own = hashes[cut["start"] : cut["end"] - length + 1]
+                        same = {k: pa.repeat(pa.scalar(cut[k], pa.int64()), len(own)) for k in ("anchor", "content", "doc_id", "copies")}
+                        yield pa.record_batch(same | {"at": pa.array(np.arange(len(own))), "window": pa.array(own)})
+
+        def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("first", pa.int64())]))
+            for batch in batches:
+                spans = []
+                for found in batch.column(2):
+                    runs: list[dict] = []
+                    for window in found.as_py():
+                        if runs and runs[-1]["first"] == window["first"] and runs[-1]["end"] == window["at"] + length - 1:
+                            runs[-1]["end"] += 1
+                        else:
+                            runs.append({"start": window["at"], "end": window["at"] + length, "first": window["first"]})
+                    spans.append(runs)
+                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(spans, kind)], names=["anchor", "content", "spans"])
+
+        cuts = self.texts(crowded, ["anchor", "content", "place.doc_id", "copies"])
+        windows = settle_table(cuts.mapInArrow(deal, "anchor long, content long, doc_id long, copies long, at long, window long"))
+        again = windows.groupBy("window").agg(F.sum("copies").alias("n"), F.min("doc_id").alias("doc_id")).where("n > 1").select("window", first.cast("long").alias("first"))
+        found = windows.join(again, "window").groupBy("anchor", "content").agg(F.array_sort(F.collect_list(F.struct("at", "first"))).alias("found"))
+        return found.mapInArrow(join_up, f"anchor long, content long, spans {SPANS}")
+
     def covered(self, verdicts: DataFrame) -> DataFrame:
         """``doc_id``, ``row``, ``text`` and ``covered`` (ranges of symbols, in any order) of every document; see :func:`whole_text`.
 

@@ -151,6 +151,10 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
     words, and rows without an id neither lose words nor take any.
     """
 
+    def word_hashes(data: np.ndarray) -> SpanHashes:
+        starts, ends, _ = words_of(data, np.array([0, len(data)]))
+        return SpanHashes(byte_hashes(data).of(starts, ends))
+
     def find(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         starts, ends, firsts = words_of(data, bounds)
         found = segments(SpanHashes(byte_hashes(data).of(starts, ends)), firsts, length, gram)
@@ -174,6 +178,7 @@ def remove_seen_passages(documents: DataFrame, length: int = 13, gram: int = 5)
     cuts = shared.texts(contents.where("contents > 1 and place.doc_id is not null"), ["anchor", "content", "place.doc_id", (F.col("copies") > 1).alias("copied")])
     words = cuts.mapInArrow(cut_words, "anchor long, content long, first long, copied boolean, words binary").repartition("anchor").sortWithinPartitions("anchor")
     verdicts = words.mapInArrow(lambda batches: _seen_parts(batches, length), f"anchor long, content long, spans {SPANS}").union(copied)
+    verdicts = verdicts.union(shared.crowded_verdicts(shared.crowded.where("place.doc_id is not null"), word_hashes, length, F.col("doc_id")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

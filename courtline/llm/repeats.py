@@ -119,6 +119,7 @@ def remove_repeats(documents: DataFrame, least: int = 400, gram: int = 100) -> D
     cuts = shared.texts(contents.where("contents > 1"), ["anchor", "content", "copies"])
     texts = cuts.mapInArrow(cut_texts, "anchor long, content long, copies long, text binary").repartition("anchor").sortWithinPartitions("anchor")
     verdicts = texts.mapInArrow(lambda batches: _repeated_parts(batches, least), f"anchor long, content long, spans {SPANS}").union(copied)
+    verdicts = verdicts.union(shared.crowded_verdicts(shared.crowded, byte_hashes, least, F.lit(None)))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

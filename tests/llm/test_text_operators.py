@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from courtline.llm import chat, contamination, imatch, packing, passages, privacy, quality, repeats, simhash, urls
+from courtline.llm import anchors, chat, contamination, imatch, packing, passages, privacy, quality, repeats, simhash, urls
 from courtline.llm.components import components
 
 RANDOM = np.random.default_rng(5)
@@ -46,7 +46,13 @@ def empty(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
-def test_repeated_bytes_match_brute_force(documents, texts, empty):
+@pytest.fixture(params=[anchors.MOST_PLACES, 2])
+def most_places(request, monkeypatch):
+    """Compare the segments of an anchor in one task, or deal out the windows of nearly all."""
+    monkeypatch.setattr(anchors, "MOST_PLACES", request.param)
+
+
+def test_repeated_bytes_match_brute_force(documents, texts, empty, most_places):
     least, raw = 60, [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(b[k : k + least] for _, b in raw for k in range(len(b) - least + 1))
     expected = []
@@ -69,7 +75,25 @@ def test_maximal_repeats_hold_all_occurrences():
     assert groups == {(5, ((0, 1), (1, 1))), (4, ((0, 1), (1, 1), (2, 0)))}
 
 
-def test_seen_passages_match_brute_force(documents, texts, empty):
+def test_no_task_gets_all_neighbours_of_a_frequent_passage(spark, monkeypatch):
+    # Made up: one passage in every text, each time after other words; the words behind it come twice.
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(i, f"{words(f'a{i}x', 9)} {words('shared', 30)} {words(f'b{i % 2500}x', 9)}") for i in range(5000)]
+    together, dealt = [0], [0]
+    texts_of = anchors.SharedSegments.texts
+
+    def texts(self, contents, columns):
+        sizes = dealt if str(columns[-1]) == "copies" else together
+        sizes.extend(r["count"] for r in contents.groupBy("anchor").count().collect())
+        return texts_of(self, contents, columns)
+
+    monkeypatch.setattr(anchors.SharedSegments, "texts", texts)
+    found = passages.remove_seen_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {i: 0 if i == 0 else 30 if i < 2500 else 39 for i in range(5000)}
+    assert max(together) <= 2000 < max(dealt)
+
+
+def test_seen_passages_match_brute_force(documents, texts, empty, most_places):
     split = [(i, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts]
     first: dict[tuple, int] = {}
     for i, w in split:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import contamination, packing, passages, privacy, quality, repeats, simhash, urls
+from courtline.llm import collocations, contamination, digests, packing, passages, privacy, quality, repeats, simhash, urls
+from courtline.session import scratch_folder
 
 URL_RULES = [
     urls.Rule("allow", "com/"),
@@ -71,3 +72,15 @@ def unseen_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 13-word passages of documents before it."""
     cleaned = passages.remove_seen_passages(_table(spark, folder, "documents").select("doc_id", "text"), length=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of all with its text, by an index that starts empty."""
+    index = digests.DigestIndex(spark, scratch_folder(spark, "digests"))
+    added = index.add(_table(spark, folder, "documents").select("doc_id", "text"))
+    return added.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.mine_collocations(_table(spark, folder, "documents").select("lang", "text"), longest=3, least=10, inside_percent=50, top=2000)

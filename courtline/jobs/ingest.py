@@ -55,15 +55,12 @@ def game_statuses(targets: DataFrame, done: DataFrame, analysis: LineupAnalysis)
     )
 
 
-def _write_games(store: TableStore, table: str, rows: DataFrame, games: DataFrame) -> None:
-    """Write ``rows`` in place of everything that a stopped run left of ``games`` in the table."""
-    key = NATURAL_KEYS[table]
-    left = store.read(table).join(games, "game_id", "left_semi").select(*key)
-    if left.isEmpty():
+def write_games(store: TableStore, table: str, rows: DataFrame, games: DataFrame) -> None:
+    """Write ``rows`` in place of everything that the table has of ``games``, after a stopped run for example."""
+    if store.read(table, games).isEmpty():
         store.append_new(table, rows)
     else:
-        rows = rows.dropDuplicates(key)
-        store.replace_keys(table, rows, left.unionByName(rows.select(*key)))
+        store.replace_games(table, rows.dropDuplicates(NATURAL_KEYS[table]), games)
 
 
 def ingest_games(feeds: LandedFeeds, store: TableStore, targets: DataFrame, one_game: str | None = None) -> DataFrame:
@@ -87,15 +84,14 @@ def ingest_games(feeds: LandedFeeds, store: TableStore, targets: DataFrame, one_
         "rejects", a.rejects.join(rejected, "game_id", "left_semi").withColumn("rejected_at", now)
     )
     store.append_new("teams", normalize.normalize_teams(feeds.teams()))
-    _write_games(store, "games", a.games.join(loaded, "game_id", "left_semi"), todo)
+    write_games(store, "games", a.games.join(loaded, "game_id", "left_semi"), todo)
     events = normalize.stored_events(subset.playbyplay()).join(loaded, "game_id", "left_semi")
-    _write_games(store, "play_by_play", events, todo)
+    write_games(store, "play_by_play", events, todo)
     spells = lineups.keyed_spells(lineups.rotation_spells(a.rotations))
-    _write_games(store, "rotations", spells.join(loaded, "game_id", "left_semi"), todo)
-    _write_games(store, "lineup_stints", a.stints.join(loaded, "game_id", "left_semi"), todo)
+    write_games(store, "rotations", spells.join(loaded, "game_id", "left_semi"), todo)
+    write_games(store, "lineup_stints", a.stints.join(loaded, "game_id", "left_semi"), todo)
     actors = (
-        store.read("play_by_play")
-        .join(loaded, "game_id", "left_semi")
+        store.read("play_by_play", loaded)
         .where(is_real_player(F.col("player_id")))
         .select("player_id")
         .distinct()

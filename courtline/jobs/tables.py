@@ -14,7 +14,6 @@ from courtline.functions.columns import is_team_id
 from courtline.operators import lineups, normalize, stats
 from courtline.plans import quality
 from courtline.sources.feeds import LandedFeeds
-from courtline.sources.schemas import NATURAL_KEYS
 from courtline.sources.store import TableStore
 
 VIEW_NAMES = ("lineup_stint_stats", "lineup_aggregated_stats", "player_impact_stats", "game_lineup_summary")
@@ -62,15 +61,13 @@ def rebuild_stints(store: TableStore, game_ids: DataFrame | None = None) -> Data
     if game_ids is not None:
         selected = selected.join(game_ids.select("game_id"), "game_id", "left_semi")
     selected = selected.checkpoint()
-    spells = store.read("rotations").join(selected, "game_id", "left_semi")
+    spells = store.read("rotations", selected)
     timeline = lineups.timeline_from_spells(spells)
-    acts = store.read("play_by_play").join(selected, "game_id", "left_semi").select("game_id", "action_id", "elapsed_ds")
+    acts = store.read("play_by_play", selected).select("game_id", "action_id", "elapsed_ds")
     snaps = lineups.snap_boundaries(timeline, acts)
     new = lineups.build_stints(timeline, snaps, selected).select(*lineups.STINT_COLUMNS).checkpoint()
-    key = NATURAL_KEYS["lineup_stints"]
-    old_keys = store.read("lineup_stints").join(selected, "game_id", "left_semi").select(*key)
-    store.replace_keys("lineup_stints", new, old_keys.unionByName(new.select(*key)).checkpoint())
-    return store.read("lineup_stints").join(selected, "game_id", "left_semi").select(*lineups.STINT_COLUMNS)
+    store.replace_games("lineup_stints", new, selected)
+    return store.read("lineup_stints", selected).select(*lineups.STINT_COLUMNS)
 
 
 def backfill_players(store: TableStore, feeds: LandedFeeds) -> DataFrame:

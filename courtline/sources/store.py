@@ -13,9 +13,16 @@ Nothing is ever deleted or rewritten in place:
 * :meth:`TableStore.replace_keys` writes new rows for some keys together
   with one marker row per key; reads drop the older rows of exactly those
   keys.  :meth:`TableStore.upsert_latest` uses it to keep the latest version
-  of each key.
+  of each key;
+* :meth:`TableStore.replace_games` does the same for whole games, with one
+  marker row per game.
 
-Folder names are ``{seq:08d}-{kind}-{id}``; ``seq`` orders the writes.  One
+Tables with a game id are partitioned by game: ids that follow each other
+share a partition, so the games of one day lie in one or two of them, and
+reads and appends that concern some games scan only their partitions.
+
+Folder names are ``_write={seq:08d}-{kind}-{id}``, which Spark reads as a
+partition column; ``seq`` orders the writes.  One
 writer per table at a time is assumed.  Old folders stay on disk until a
 retention job of the operator's choosing removes them; :meth:`compact`
 writes a new base so that reads touch one folder again.
@@ -28,15 +35,27 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from courtline.session import checkpoint_root
+from courtline.session import checkpoint_root, settle_table
 from courtline.sources.schemas import NATURAL_KEYS, STORED_SCHEMAS
 
-_FOLDER = re.compile(r"^(\d{8})-(base|add|keys)-[0-9a-f]+$")
+_FOLDER = re.compile(r"^_write=(\d{8})-(base|add|keys|games)-[0-9a-f]+$")
 _MARKER = "_marker"
+_PART = "_games"
+_WRITE = "_write"
+
+# So many ids that follow each other share a partition, and there are so many partitions.
+# Stored files rely on both: a store written with other numbers must be written anew.
+GAMES_TOGETHER = 100
+GAME_PARTITIONS = 64
+
+
+def game_partition(game_id: Column) -> Column:
+    """The partition of a game, given its id as a number or as text; -1 without one."""
+    return F.coalesce(F.pmod(F.floor(game_id.try_cast("long") / GAMES_TOGETHER), F.lit(GAME_PARTITIONS)).cast("int"), F.lit(-1))
 
 
 @dataclass
@@ -88,16 +107,28 @@ class TableStore:
     def _write(self, table: str, kind: str, rows: DataFrame) -> str:
         folders = self._folders(table)
         seq = (folders[-1][0] + 1) if folders else 1
-        path = f"{self.root}/{table}/{seq:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        path = f"{self.root}/{table}/{_WRITE}={seq:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        if _PART in rows.columns:
+            # Rebalancing gives each partition few, large files and splits a full one.
+            rows.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        else:
+            rows.write.parquet(path)
         return path
 
     # ---- schema ----------------------------------------------------------
     def schema(self, table: str) -> StructType:
         return self.schemas[table]
 
+    def game_column(self, table: str) -> str | None:
+        """The column with the game id, by which the table is partitioned."""
+        return next((f.name for f in self.schema(table).fields if f.name.lower().replace("_", "") == "gameid"), None)
+
     def _stored_schema(self, table: str) -> StructType:
-        return StructType(list(self.schema(table).fields) + [StructField(_MARKER, BooleanType(), True)])
+        part = [StructField(_PART, IntegerType(), True)] if self.game_column(table) else []
+        return StructType([*self.schema(table).fields, StructField(_MARKER, BooleanType(), True), StructField(_WRITE, StringType(), True), *part])
+
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema(table)).option("basePath", f"{self.root}/{table}").parquet(*paths)
 
     def _conform(self, table: str, rows: DataFrame, marker: bool = False) -> DataFrame:
         """``rows`` in the table's column order and types; columns it lacks are stored as NULL."""
@@ -106,7 +137,9 @@ class TableStore:
             (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self.schema(table).fields
         ]
-        return rows.select(*cols, F.lit(marker).alias(_MARKER))
+        game = self.game_column(table)
+        part = [game_partition(F.col(game)).alias(_PART)] if game else []
+        return rows.select(*cols, F.lit(marker).alias(_MARKER)).select("*", *part)
 
     def register(self, table: str, schema: StructType, key: Sequence[str] | None = None) -> None:
         """Declare a table that is not one of the standard stored tables.
@@ -119,22 +152,29 @@ class TableStore:
             self.keys[table] = list(key)
 
     # ---- reads -----------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows (an empty DataFrame when nothing is committed)."""
+    def read(self, table: str, games: DataFrame | None = None) -> DataFrame:
+        """The table's current rows (an empty DataFrame when nothing is committed).
+
+        With ``games``, whose game id column is named like the table's, only
+        the rows of these games, from a scan of their partitions.
+        """
+        names = [f.name for f in self.schema(table).fields]
         live = self._live(table)
         if not live:
             return self.spark.createDataFrame([], self.schema(table))
-        df = self.spark.read.schema(self._stored_schema(table)).parquet(*[p for _, _, p in live])
-        names = [f.name for f in self.schema(table).fields]
-        if not any(k == "keys" for _, k, _ in live):
-            return df.select(*names)
-        key = self.keys[table]
-        seq = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})-(?:base|add|keys)-[0-9a-f]+/", 1)
-        rows = df.withColumn("_seq", seq.cast("int"))
-        replaced = rows.where(F.col(_MARKER)).groupBy(*key).agg(F.max("_seq").alias("_replaced_at"))
-        current = rows.where(~F.col(_MARKER)).join(replaced, key, "left")
-        keep = F.col("_replaced_at").isNull() | (F.col("_seq") >= F.col("_replaced_at"))
-        return current.where(keep).select(*names)
+        rows = self._scan(table, [p for _, _, p in live])
+        game = self.game_column(table)
+        if games is not None:
+            ids = games.select(F.col(game).alias("_id")).distinct()
+            parts = [r[0] for r in ids.select(game_partition(F.col("_id"))).distinct().collect()]  # at most one number per partition
+            rows = rows.where(F.col(_PART).isin(parts)).join(ids, F.col(game).eqNullSafe(F.col("_id")), "left_semi")
+        kinds = {k for _, k, _ in live}
+        current = rows.where(~F.col(_MARKER))
+        for kind, key in (("keys", self.keys.get(table)), ("games", [game])):
+            if kind in kinds:
+                replaced = rows.where(F.col(_MARKER) & F.col(_WRITE).contains(f"-{kind}-")).groupBy(*key).agg(F.max(_WRITE).alias("_replaced"))
+                current = current.join(replaced, key, "left").where(F.col("_replaced").isNull() | (F.col(_WRITE) >= F.col("_replaced"))).drop("_replaced")
+        return current.select(*names)
 
     def exists(self, table: str) -> bool:
         return bool(self._live(table))
@@ -149,16 +189,10 @@ class TableStore:
         exactly the keys that did not get committed.
         """
         key = list(key or self.keys[table])
-        batch = self._conform(table, batch)
+        batch = settle_table(self._conform(table, batch))
         n_batch = batch.count()
-        stored = self.read(table).select(*[F.col(k).alias(f"_s_{k}") for k in key])
-        if "game_id" in key:
-            # Only stored keys of the batch's games can match: narrowing them
-            # first (the game list is small and joined map-side when Spark
-            # finds it so) keeps the anti-join's shuffle proportional to the
-            # batch rather than to the whole stored table.
-            games = batch.select(F.col("game_id").alias("_g")).distinct()
-            stored = stored.join(games, F.col("_s_game_id").eqNullSafe(F.col("_g")), "left_semi")
+        game = self.game_column(table)
+        stored = self.read(table, batch if game in key else None).select(*[F.col(k).alias(f"_s_{k}") for k in key])
         fresh = batch.dropDuplicates(key)
         if prefer:
             rest = [c for c in batch.columns if c not in key and c != prefer]
@@ -166,24 +200,25 @@ class TableStore:
         cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in key]
         new = fresh.join(stored, cond, "left_anti")
         path = self._write(table, "add", new)
-        written = self.spark.read.schema(self._stored_schema(table)).parquet(path)
+        written = self._scan(table, [path])
         added = written.count()
-        return Appended(added, n_batch - added, written.drop(_MARKER))
+        return Appended(added, n_batch - added, written.drop(_MARKER, _PART, _WRITE))
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content; returns the row count."""
-        path = self._write(table, "base", self._conform(table, rows))
-        return self.spark.read.parquet(path).count()
+        return self._scan(table, [self._write(table, "base", self._conform(table, rows))]).count()
 
     def replace_keys(self, table: str, rows: DataFrame, covered: DataFrame) -> None:
         """Replace all stored rows of the keys in ``covered`` by ``rows`` (which may lack some keys)."""
-        key = self.keys[table]
-        others = [f for f in self.schema(table).fields if f.name not in key]
-        markers = covered.select(*key).distinct().select(
-            *[F.col(k) for k in key], *[F.lit(None).cast(f.dataType).alias(f.name) for f in others]
-        )
-        out = self._conform(table, rows).unionByName(self._conform(table, markers, marker=True))
-        self._write(table, "keys", out)
+        self._replace(table, "keys", self.keys[table], rows, covered)
+
+    def replace_games(self, table: str, rows: DataFrame, games: DataFrame) -> None:
+        """Replace all stored rows of ``games`` by ``rows`` (which may lack some of them)."""
+        self._replace(table, "games", [self.game_column(table)], rows, games)
+
+    def _replace(self, table: str, kind: str, key: list[str], rows: DataFrame, covered: DataFrame) -> None:
+        markers = self._conform(table, covered.select(*key).distinct(), marker=True)
+        self._write(table, kind, self._conform(table, rows).unionByName(markers))
 
     def upsert_latest(self, table: str, batch: DataFrame, order: str) -> DataFrame:
         """Merge ``batch`` so that each natural key holds its row with the greatest ``order``.
@@ -201,10 +236,8 @@ class TableStore:
             .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_v"))
             .select(*key, "_v.*")
         )
-        stored = self.read(table).select(*key, F.col(order).alias("_stored"))
-        if "game_id" in key:
-            games = latest.select(F.col("game_id").alias("_g")).distinct()
-            stored = stored.join(games, F.col("game_id").eqNullSafe(F.col("_g")), "left_semi")
+        latest = settle_table(latest)
+        stored = self.read(table, latest if self.game_column(table) in key else None).select(*key, F.col(order).alias("_stored"))
         newer = latest.join(stored, key, "left").where(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
         newer = newer.select(*names).checkpoint()
         self.replace_keys(table, newer, newer)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
-from courtline.functions.columns import game_id_int
+from courtline.functions.columns import game_id_int, game_id_text
 from courtline.plans.analysis import LineupAnalysis
 from courtline.sources.feeds import LandedFeeds, OverlayFeeds
 from courtline.sources.schemas import PLAYBYPLAY_FEED, ROTATIONS_FEED
@@ -142,7 +142,7 @@ def live_scores(spark: SparkSession, landing: Landing, store: TableStore, checkp
         )
         touched = rows.select("game_id").distinct().checkpoint()
         store.upsert_latest("live_actions", rows, "landed_at")
-        actions = store.read("live_actions").join(touched, "game_id", "left_semi")
+        actions = store.read("live_actions", touched)
         store.replace_keys("live_scores", game_scores(actions), touched)
 
     return _run(landing.stream(spark, PLAYBYPLAY_FEED), merge, checkpoint, once)
@@ -183,9 +183,13 @@ def live_stint_stats(
         touched = batch.select(game_id_int(F.col("_game")).alias("game_id")).distinct().checkpoint()
         store.append_new("landed_playbyplay", batch.where(F.col("_feed") == "playbyplay").select("_p.*"))
         store.append_new("landed_rotations", batch.where(F.col("_feed") == "rotations").select("_r.*"))
+        ids = touched.select(game_id_text("game_id").alias("gameId"))
         landed = OverlayFeeds(
             feeds,
-            {"playbyplay": store.read("landed_playbyplay"), "rotations": store.read("landed_rotations")},
+            {
+                "playbyplay": store.read("landed_playbyplay", ids),
+                "rotations": store.read("landed_rotations", ids.withColumnRenamed("gameId", "GAME_ID")),
+            },
         )
         a = LineupAnalysis(landed.for_games(games=touched))
         rows = a.stint_stats.select(*LIVE_STINT_STATS.fieldNames())

@@ -33,7 +33,7 @@ def test_uncommitted_write_is_ignored_and_rerun_completes(spark, tmp_path):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
-        rows.limit(2).withColumn("_marker", F.lit(False)).write.parquet(f"{tmp_path}/teams/00000001-add-{uuid.uuid4().hex[:12]}")
+        rows.limit(2).withColumn("_marker", F.lit(False)).write.parquet(f"{tmp_path}/teams/_write=00000001-add-{uuid.uuid4().hex[:12]}")
     finally:
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     assert store.read("teams").count() == 0

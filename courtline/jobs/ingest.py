@@ -55,6 +55,13 @@ def game_statuses(targets: DataFrame, done: DataFrame, analysis: LineupAnalysis)
     )
 
 
+def newest_landings(feeds: LandedFeeds) -> DataFrame:
+    """When the newest play-by-play and rotation rows of each game landed: ``game_id``, ``events_at``, ``rotations_at``."""
+    events = feeds.playbyplay().groupBy(game_id_int(F.col("gameId")).alias("game_id")).agg(F.max("landedAt").alias("events_at"))
+    rotations = feeds.rotations().groupBy(game_id_int(F.col("GAME_ID")).alias("game_id")).agg(F.max("landedAt").alias("rotations_at"))
+    return events.join(rotations, "game_id", "left")
+
+
 def write_games(store: TableStore, table: str, rows: DataFrame, games: DataFrame) -> None:
     """Write ``rows`` in place of everything that the table has of ``games``, after a stopped run for example."""
     if store.read(table, games).isEmpty():
@@ -79,10 +86,9 @@ def ingest_games(feeds: LandedFeeds, store: TableStore, targets: DataFrame, one_
     loaded = statuses.where(F.col("status") == "loaded").select("game_id")
     rejected = statuses.where(F.col("status") == "rejected").select("game_id")
     now = F.current_timestamp()
+    landings = newest_landings(subset).checkpoint()
 
-    store.append_new(
-        "rejects", a.rejects.join(rejected, "game_id", "left_semi").withColumn("rejected_at", now)
-    )
+    store.append_new("rejects", a.rejects.join(rejected, "game_id", "left_semi").join(landings, "game_id").withColumn("rejected_at", now))
     store.append_new("teams", normalize.normalize_teams(feeds.teams()))
     write_games(store, "games", a.games.join(loaded, "game_id", "left_semi"), todo)
     events = normalize.stored_events(subset.playbyplay()).join(loaded, "game_id", "left_semi")
@@ -97,7 +103,7 @@ def ingest_games(feeds: LandedFeeds, store: TableStore, targets: DataFrame, one_
         .distinct()
     )
     store.append_new("players", a.players.join(actors, "player_id", "left_semi"))
-    store.append_new("ingested_games", loaded.withColumn("ingested_at", now))
+    store.append_new("ingested_games", loaded.join(landings, "game_id").withColumn("ingested_at", now))
     return statuses
 
 

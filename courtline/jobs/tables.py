@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import is_team_id
 from courtline.operators import lineups, normalize, stats
-from courtline.plans import quality
+from courtline.plans import quality, reports
+from courtline.session import settle_table
 from courtline.sources.feeds import LandedFeeds
 from courtline.sources.store import TableStore
 
@@ -144,6 +145,33 @@ def write_report_tables(store: TableStore, tables: dict[str, DataFrame]) -> Data
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def refresh_reports(store: TableStore, stint_stats: DataFrame, games: DataFrame) -> DataFrame:
+    """Bring the report tables up to date after some games changed; row counts.
+
+    ``stint_stats`` holds the new stint statistics of ``games`` and replaces
+    theirs; the lineup, player and game reports and the rankings are summed
+    from the stored statistics of all games.  No other game's events are
+    read, except to fill a store that has no report tables yet.
+    """
+    name = "lineup_stint_stats"
+    store.register(name, stint_stats.schema, key=["stint_id"])
+    if not store.exists(name):
+        store.replace(name, stats.lineup_stint_stats(stats.stint_events(store.read("lineup_stints"), stored_actions(store))))
+    store.replace_games(name, stint_stats, games)
+    current = store.read(name)
+    lineup_stats = settle_table(stats.lineup_aggregated_stats(current))
+    player_stats = settle_table(stats.player_impact_stats(current, store.read("players")))
+    rolled_up = {
+        "lineup_aggregated_stats": lineup_stats,
+        "player_impact_stats": player_stats,
+        "game_lineup_summary": stats.game_lineup_summary(current, store.read("games")),
+        "top_lineups_net_rating": reports.top_lineups_net_rating(lineup_stats),
+        "top_lineups_plus_minus": reports.top_lineups_plus_minus(lineup_stats),
+        "player_ranking_per48": reports.player_ranking_per48(player_stats),
+    }
+    return write_report_tables(store, rolled_up)
+
+
 def merge_event_batches(store: TableStore, playbyplay: DataFrame, n_batches: int = 4) -> DataFrame:
     """Merge the play-by-play into the stored ``events`` as ``n_batches`` landed batches in time order.
 

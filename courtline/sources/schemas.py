@@ -174,9 +174,21 @@ LINEUP_STINTS_TABLE = _struct(
     ("lineup_hash", StringType()),
 )
 
-INGESTED_GAMES_TABLE = _struct(("game_id", IntegerType()), ("ingested_at", TimestampType()))
+# Both keep when the newest rows that a load has taken in had landed, so that the next one knows what is new.
+INGESTED_GAMES_TABLE = _struct(
+    ("game_id", IntegerType()),
+    ("ingested_at", TimestampType()),
+    ("events_at", TimestampType()),
+    ("rotations_at", TimestampType()),
+)
 
-REJECTS_TABLE = _struct(("game_id", IntegerType()), ("reason", StringType()), ("rejected_at", TimestampType()))
+REJECTS_TABLE = _struct(
+    ("game_id", IntegerType()),
+    ("reason", StringType()),
+    ("rejected_at", TimestampType()),
+    ("events_at", TimestampType()),
+    ("rotations_at", TimestampType()),
+)
 
 EVENTS_TABLE = _struct(
     ("game_id", IntegerType()),

@@ -145,13 +145,13 @@ def write_report_tables(store: TableStore, tables: dict[str, DataFrame]) -> Data
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def refresh_reports(store: TableStore, stint_stats: DataFrame, games: DataFrame) -> DataFrame:
+def refresh_reports(store: TableStore, stint_stats: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """Bring the report tables up to date after some games changed; row counts.
 
     ``stint_stats`` holds the new stint statistics of ``games`` and replaces
     theirs; the lineup, player and game reports and the rankings are summed
-    from the stored statistics of all games.  No other game's events are
-    read, except to fill a store that has no report tables yet.
+    from the stored statistics of all games and named by ``players``.  No
+    other game's events are read, except to fill a store that has no report tables yet.
     """
     name = "lineup_stint_stats"
     store.register(name, stint_stats.schema, key=["stint_id"])
@@ -160,7 +160,7 @@ def refresh_reports(store: TableStore, stint_stats: DataFrame, games: DataFrame)
     store.replace_games(name, stint_stats, games)
     current = store.read(name)
     lineup_stats = settle_table(stats.lineup_aggregated_stats(current))
-    player_stats = settle_table(stats.player_impact_stats(current, store.read("players")))
+    player_stats = settle_table(stats.player_impact_stats(current, players))
     rolled_up = {
         "lineup_aggregated_stats": lineup_stats,
         "player_impact_stats": player_stats,

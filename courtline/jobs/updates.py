@@ -91,13 +91,12 @@ def daily_update(feeds: LandedFeeds, store: TableStore) -> DataFrame:
     if not touched.isEmpty():
         store.append_new("teams", normalize.normalize_teams(feeds.teams()))
         stints = of_changed(a.stints)
-        on_court = stints.select(F.explode(F.array(*[f"player{i}_id" for i in range(1, 6)])).alias("player_id"))
         actors = of_changed(events).where(is_real_player(F.col("player_id"))).select("player_id")
-        store.append_new("players", a.players.join(actors.unionByName(on_court).distinct(), "player_id", "left_semi"))
+        store.append_new("players", a.players.join(actors.distinct(), "player_id", "left_semi"))
         write_games(store, "games", of_changed(a.games), touched)
         write_games(store, "rotations", of_changed(lineups.keyed_spells(lineups.rotation_spells(a.rotations))), touched)
         write_games(store, "lineup_stints", stints, touched)
-        refresh_reports(store, of_changed(a.stint_stats), touched)
+        refresh_reports(store, of_changed(a.stint_stats), touched, a.players)
         write_games(store, "play_by_play", of_changed(events), touched)
     if not due.isEmpty():
         now = F.current_timestamp()

@@ -2,14 +2,18 @@
 
 Observations come as long tables: one row per observation, and one entry per
 feature that it has.  Features may be any values; they are numbered over all
-data, not hashed, so no two share a coefficient.  Spark's MLlib sums the
-gradients where the observations lie.  Only the coefficients, one number per
-feature, pass through the driver.
+data, not hashed, so no two share a coefficient.  Gradients are summed where
+the observations lie.  Only the coefficients, one number per feature, pass
+through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +22,6 @@ from pyspark.sql import functions as F
 from courtline.operators.ranking import ranked
 from courtline.session import settle_table
 
-# Iterations end when the fit hardly changes any more; these limits leave room for that.
-_EXACT = {"maxIter": 1000, "tol": 1e-13, "elasticNetParam": 0.0, "standardization": False}
-
-
 @F.udf(VectorUDT())
 def _sparse(size, entries):
     return SparseVector(size, [e[0] for e in entries], [e[1] for e in entries])
@@ -33,11 +33,11 @@ def _numbered(entries: DataFrame) -> DataFrame:
 
 
 def _examples(observations: DataFrame, entries: DataFrame, features: DataFrame) -> DataFrame:
-    """Observations with a sparse vector of their entries; entries of one feature are added up."""
+    """Observations with their ``entries`` in order of the features' places; entries of one feature are added up."""
     summed = entries.groupBy("observation", "feature").agg(F.sum("value").cast("double").alias("value"))
     entry = F.struct("place", "value")
     vectors = summed.join(features, "feature").groupBy("observation").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return observations.join(vectors, "observation").withColumn("features", _sparse(F.lit(features.count()), "entries"))
+    return observations.join(vectors, "observation")
 
 
 def _coefficients(spark: SparkSession, features: DataFrame, values: list[float]) -> DataFrame:
@@ -56,7 +56,8 @@ def ridge(observations: DataFrame, entries: DataFrame, penalty: float, most_dire
     equations are solved, beyond that the minimum is approached step by step.
     """
     features = _numbered(entries)
-    data = settle_table(_examples(observations, entries, features).select("features", "label", "weight"))
+    vector = _sparse(F.lit(features.count()), "entries").alias("features")
+    data = settle_table(_examples(observations, entries, features).select(vector, "label", "weight"))
     w, y = F.col("weight"), F.col("label")
     total, squares, mean = data.agg(F.sum(w), F.sum(w * w), F.sum(w * y) / F.sum(w)).first()
     scatter = data.agg(F.sum(w * (y - F.lit(mean)) ** 2)).first()[0]
@@ -66,19 +67,88 @@ def ridge(observations: DataFrame, entries: DataFrame, penalty: float, most_dire
     # MLlib divides the penalty by the labels' standard deviation, which each solver estimates in its own way.
     deviation = (scatter / (total if direct else total - squares / total)) ** 0.5
     solver = "normal" if direct else "l-bfgs"
-    model = LinearRegression(weightCol="weight", regParam=penalty / total * deviation, solver=solver, **_EXACT).fit(data)
+    model = LinearRegression(weightCol="weight", regParam=penalty / total * deviation, solver=solver, maxIter=1000, tol=1e-11, standardization=False).fit(data)
     return model.intercept, _coefficients(observations.sparkSession, features, model.coefficients.toArray().tolist())
 
 
+def _log_loss(data: DataFrame, size: int, point: np.ndarray) -> tuple[float, np.ndarray]:
+    """Sum of the log losses at ``point`` (coefficients, then the intercept) and its gradient."""
+
+    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, slope = 0.0, np.zeros(size + 1)
+        for batch in batches:
+            label, places, values = (batch.column(i) for i in range(3))
+            row = np.repeat(np.arange(len(label)), places.value_lengths())
+            label, places, values = label.to_numpy(), places.flatten().to_numpy(), values.flatten().to_numpy()
+            margin = point[size] + np.bincount(row, values * point[places], len(label))
+            loss += (np.logaddexp(0, margin) - label * margin).sum()
+            off = np.exp(-np.logaddexp(0, -margin)) - label
+            slope[:size] += np.bincount(places, values * off[row], size)
+            slope[size] += off.sum()
+        used = np.flatnonzero(slope)
+        yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(slope[used], loss))], names=["place", "amount"])
+
+    sums = data.mapInArrow(of_part, "place long, amount double").groupBy("place").agg(F.sum("amount").alias("amount")).toArrow()
+    place, amount = sums["place"].to_numpy(), sums["amount"].to_numpy()
+    slope = np.zeros(size + 1)
+    slope[place[place >= 0]] = amount[place >= 0]
+    return float(amount[place < 0].sum()), slope
+
+
+def minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], bend: np.ndarray, steepest: float, memory: int = 12, most: int = 500) -> np.ndarray:
+    """The minimum of a smooth convex function, which returns its value and gradient, by limited-memory BFGS from 0.
+
+    ``bend`` estimates the second derivative in each direction.  Ends where no
+    component of the gradient exceeds ``steepest``.
+    """
+    point = np.zeros(len(bend))
+    value, slope = function(point)
+    past: deque = deque(maxlen=memory)
+    for _ in range(most):
+        if np.abs(slope).max(initial=0) <= steepest:
+            return point
+        step, parts = -slope, []
+        for moved, turned in reversed(past):
+            parts.append(moved @ step / (moved @ turned))
+            step = step - parts[-1] * turned
+        step = step / bend
+        for (moved, turned), part in zip(past, reversed(parts), strict=True):
+            step = step + (part - turned @ step / (moved @ turned)) * moved
+        size = 1.0
+        while True:
+            new_value, new_slope = function(point + size * step)
+            # Near the minimum values differ by less than their rounding; there the slope along the step decides.
+            if new_value <= value + 1e-4 * size * (step @ slope) or abs(new_slope @ step) <= 0.9 * abs(slope @ step):
+                break
+            size /= 2
+        if (turned := new_slope - slope) @ step > 0:
+            past.append((size * step, turned))
+        point, value, slope = point + size * step, new_value, new_slope
+    raise ArithmeticError(f"no minimum found in {most} steps")
+
+
 def logistic(observations: DataFrame, entries: DataFrame, penalty: float) -> tuple[float, DataFrame] | None:
     """Intercept and coefficients that minimise the sum of log losses of ``label`` (0 or 1) plus ``penalty / 2 * sum(b^2)``.
 
-    Tables as for :func:`ridge`, without weights.  None if all labels are alike: then there is no minimum.
+    Tables as for :func:`ridge`, without weights.  No coefficient is further
+    than about 1e-7 / ``penalty`` from the minimum.  None if all labels are
+    alike: then there is no minimum.
     """
     features = _numbered(entries)
-    data = settle_table(_examples(observations, entries, features).select("features", F.col("label").cast("double").alias("label")))
+    columns = [F.col("label").cast("double").alias("label"), F.col("entries.place").alias("places"), F.col("entries.value").alias("values")]
+    data = settle_table(_examples(observations, entries, features).select(*columns))
     n, kinds = data.agg(F.count("*"), F.count_distinct("label")).first()
     if kinds < 2:
         return None
-    model = LogisticRegression(regParam=penalty / n, **_EXACT).fit(data)
-    return model.intercept, _coefficients(observations.sparkSession, features, model.coefficients.toArray().tolist())
+    size = features.count()
+    squares = data.select(F.explode(F.arrays_zip("places", "values")).alias("e")).groupBy("e.places").agg(F.sum(F.col("e.values") ** 2).alias("squares")).toArrow()
+    bend = np.full(size + 1, n / 4)
+    bend[squares["places"].to_numpy()] = penalty + squares["squares"].to_numpy() / 4
+
+    def penalised(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, slope = _log_loss(data, size, point)
+        drawn = np.append(penalty * point[:size], 0.0)
+        return loss + drawn @ point / 2, slope + drawn
+
+    found = minimise(penalised, bend, steepest=1e-7)
+    return float(found[size]), _coefficients(observations.sparkSession, features, found[:size].tolist())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import is_real_player
 from courtline.operators import lineups, normalize, stats, substitutions, validation
-from courtline.plans import models, quality, reports, teamwork
+from courtline.plans import impact, models, quality, reports, teamwork
 from courtline.jobs import exports, ingest, tables
 from courtline.plans.analysis import LineupAnalysis
 from courtline.session import scratch_folder, settle_table
@@ -539,6 +539,23 @@ def lineup_win_model(spark: SparkSession, root: str) -> DataFrame:
     return models.predict_results(model, examples.where("not training"))
 
 
+def player_adjusted_plus_minus(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's own effect on the score, adjusted for teammates and opponents on court."""
+    a = _a(spark, root)
+    return impact.player_adjusted_plus_minus(impact.stint_pairs(a.stint_events("half_open"), a.games))
+
+
+def lineup_win_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Lineups ranked by their learned weight in a model of game results."""
+    return impact.lineup_win_weights(_a(spark, root).game_lineups)
+
+
+def untried_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """Fives of current teammates who have played in pairs but never all together, with their expected rating."""
+    a = _a(spark, root)
+    return impact.untried_lineups(a.stint_stats, a.feeds.rosters())
+
+
 # ---- teamwork -------------------------------------------------------------
 
 

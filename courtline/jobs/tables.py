@@ -7,6 +7,8 @@ append-only folders (a rerun after a stop is safe).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,42 +92,42 @@ def append_tables(store: TableStore, batches: dict[str, DataFrame]) -> DataFrame
     return store.spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_skipped bigint")
 
 
+# What each stored table's columns hold, for the key checks: the column, the kind of id and the check's name.
+# The first column of a table is its primary key; the others refer to the primary key of that kind.
+KEY_CHECKS = {
+    "teams": [("team_id", "team", "pk_teams")],
+    "players": [("player_id", "player", "pk_players")],
+    "games": [("game_id", "game", "pk_games"), ("home_team_id", "team", "fk_games_home"), ("away_team_id", "team", "fk_games_away")],
+    "play_by_play": [
+        ("event_id", "event", "pk_play_by_play"),
+        ("game_id", "game", "fk_events_game"),
+        ("player_id", "player", "fk_events_player"),
+        ("team_id", "team", "fk_events_team"),
+    ],
+    "lineup_stints": [("stint_id", "stint", "pk_lineup_stints"), ("game_id", "game", "fk_stints_game")],
+}
+
+
 def constraint_violations(store: TableStore) -> DataFrame:
-    """Every stored key value breaking a primary or foreign key, as (table, constraint, value text)."""
-    teams = store.read("teams")
-    players = store.read("players")
-    games = store.read("games")
-    events = store.read("play_by_play")
-    stints = store.read("lineup_stints")
-
-    def dup(df: DataFrame, table: str, col: str) -> DataFrame:
-        g = df.groupBy(col).count().where(F.col("count") > 1)
-        return g.select(F.lit(table).alias("table_name"), F.lit(f"pk_{table}").alias("constraint_name"), F.col(col).alias("_v"))
-
-    def absent(df: DataFrame, table: str, name: str, col: str, ref: DataFrame, ref_col: str, extra=None) -> DataFrame:
-        vals = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-        if extra is not None:
-            vals = vals.where(extra)
-        vals = vals.distinct().join(ref.select(F.col(ref_col).alias("_v")), "_v", "left_anti")
-        return vals.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "_v")
-
-    parts = [
-        dup(teams, "teams", "team_id"),
-        dup(players, "players", "player_id"),
-        dup(games, "games", "game_id"),
-        dup(events, "play_by_play", "event_id"),
-        dup(stints, "lineup_stints", "stint_id"),
-        absent(events, "play_by_play", "fk_events_game", "game_id", games, "game_id"),
-        absent(stints, "lineup_stints", "fk_stints_game", "game_id", games, "game_id"),
-        absent(events, "play_by_play", "fk_events_player", "player_id", players, "player_id", ~is_team_id(F.col("_v"))),
-        absent(events, "play_by_play", "fk_events_team", "team_id", teams, "team_id"),
-        absent(games, "games", "fk_games_home", "home_team_id", teams, "team_id"),
-        absent(games, "games", "fk_games_away", "away_team_id", teams, "team_id"),
-    ]
-    out = parts[0].select("table_name", "constraint_name", F.col("_v").cast("string").alias("key_value"))
-    for p in parts[1:]:
-        out = out.unionByName(p.select("table_name", "constraint_name", F.col("_v").cast("string").alias("key_value")))
-    return out
+    """Every stored key value breaking a primary or foreign key, as (table, constraint, value text).
+
+    Each table is scanned once: its keys and references come out as tagged
+    values, and one grouping by value shows which have no primary key and
+    which have several.  Events may name a team in place of a player.
+    """
+    tagged = []
+    for table, checks in KEY_CHECKS.items():
+        tags = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("value"), F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name")) for c, kind, name in checks]
+        tagged.append(store.read(table).select(F.explode(F.array(*tags)).alias("tag")).select("tag.*"))
+    values = reduce(DataFrame.unionByName, tagged)
+    is_key = F.col("constraint_name").startswith("pk_")
+    refers = ~is_key & F.col("value").isNotNull() & ~((F.col("kind") == "player") & is_team_id(F.col("value")))
+    check = F.struct("table_name", "constraint_name")
+    found = values.groupBy("kind", "value").agg(
+        F.count_if(is_key).alias("keys"), F.collect_set(F.when(is_key, check)).alias("own"), F.collect_set(F.when(refers, check)).alias("references")
+    )
+    broken = F.when(F.col("keys") == 0, F.col("references")).when(F.col("keys") > 1, F.col("own"))
+    return found.select(F.explode(broken).alias("check"), F.col("value").cast("string").alias("key_value")).select("check.*", "key_value")
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:

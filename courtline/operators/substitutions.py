@@ -119,43 +119,29 @@ def lineups_from_subs(actions: DataFrame, subs: DataFrame, resolved: DataFrame,
     """Successive lineups of each team and period, replayed from the period's starters.
 
     Step 0 is the starters; each substitution (in action order) removes the
-    outgoing id and adds the resolved incoming id.  Each player's membership
-    becomes presence intervals over the step numbers, and the players of a
-    step are those whose interval covers it, the same interval segmentation
-    the rotation timeline uses.
+    outgoing id and adds the resolved incoming id.  The substitutions of a
+    team and period are gathered once, in order, and folded over the lineup.
     """
-    period_first = actions.groupBy("game_id", "period").agg(F.min("action_id").alias("_first_action"))
-    step = Window.partitionBy("game_id", "team_id", "period").orderBy("action_id")
-    s = subs.select("game_id", "action_id", "period", "team_id", "prev_id").join(
-        resolved.select("game_id", "action_id", "next_id"), ["game_id", "action_id"], "left"
-    ).join(starters.select("game_id", "team_id", "period"), ["game_id", "team_id", "period"], "left_semi")
-    s = s.withColumn("seq", F.row_number().over(step))
-    s = s.withColumn("_all_ok", F.min(F.col("next_id").isNotNull().cast("int")).over(step.rowsBetween(Window.unboundedPreceding, Window.currentRow)) == 1)
-    steps = starters.join(period_first, ["game_id", "period"]).select(
-        "game_id", "team_id", "period", F.lit(0).alias("seq"), F.col("_first_action").alias("from_action_id"), F.lit(True).alias("_all_ok")
-    ).unionByName(s.select("game_id", "team_id", "period", "seq", F.col("action_id").alias("from_action_id"), "_all_ok"))
-
-    # Membership changes per player and step: starters join at 0; removal then addition at a step.
-    joins0 = starters.select("game_id", "team_id", "period", F.explode("starters").alias("player_id"), F.lit(0).alias("seq"), F.lit(1).alias("_op"))
-    removes = s.where(F.col("prev_id").isNotNull()).select("game_id", "team_id", "period", F.col("prev_id").alias("player_id"), "seq", F.lit(0).alias("_op"))
-    adds = s.where(F.col("next_id").isNotNull()).select("game_id", "team_id", "period", F.col("next_id").alias("player_id"), "seq", F.lit(1).alias("_op"))
-    keys = ["game_id", "team_id", "period", "player_id"]
-    ops = joins0.unionByName(removes).unionByName(adds).groupBy(*keys, "seq").agg(F.max("_op").alias("_in"))
-    mine = Window.partitionBy(*keys).orderBy("seq")
-    changes = ops.withColumn("_was", F.coalesce(F.lag("_in").over(mine), F.lit(0))).where(F.col("_in") != F.col("_was"))
-    spans = changes.withColumn("_until", F.lead("seq").over(mine)).where(F.col("_in") == 1).select(
-        *keys, F.col("seq").alias("_from"), F.coalesce(F.col("_until"), F.lit(1 << 30)).alias("_until")
-    )
-    pkeys = ["game_id", "team_id", "period"]
-    cover = (F.col("sp._from") <= F.col("st.seq")) & (F.col("st.seq") < F.col("sp._until"))
-    j = steps.alias("st").join(spans.alias("sp"), [F.col(f"st.{k}") == F.col(f"sp.{k}") for k in pkeys] + [cover], "left")
-    g = j.groupBy(*[F.col(f"st.{k}").alias(k) for k in pkeys], F.col("st.seq").alias("seq"), F.col("st.from_action_id").alias("from_action_id"), F.col("st._all_ok").alias("_all_ok")).agg(
-        F.sort_array(F.collect_set("sp.player_id")).alias("players")
-    )
-    return g.select(
-        "game_id", "team_id", "period", F.col("seq").cast("int"), "from_action_id", "players",
-        ((F.size("players") == 5) & F.col("_all_ok")).alias("valid"),
-    )
+    keys = ["game_id", "team_id", "period"]
+    incoming = resolved.select("game_id", "action_id", "next_id")
+    change = F.struct("action_id", "prev_id", "next_id")
+    changes = subs.join(incoming, ["game_id", "action_id"], "left").groupBy(*keys).agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    period_first = actions.groupBy("game_id", "period").agg(F.min("action_id").alias("first_action"))
+    periods = starters.select(*keys, "starters").join(changes, keys, "left").join(period_first, ["game_id", "period"])
+
+    def step(action, players, known):
+        return F.struct(action.alias("from_action_id"), players.alias("players"), known.alias("known"))
+
+    def replay(steps, change):
+        last = F.element_at(steps, -1)
+        left = F.filter(last["players"], lambda p: ~p.eqNullSafe(change["prev_id"]))
+        players = F.when(change["next_id"].isNull(), left).otherwise(F.array_union(left, F.array(change["next_id"])))
+        return F.concat(steps, F.array(step(change["action_id"], F.sort_array(players), last["known"] & change["next_id"].isNotNull())))
+
+    opening = F.array(step(F.col("first_action"), F.sort_array("starters"), F.lit(True)))
+    steps = F.aggregate(F.coalesce("changes", F.array().cast("array<struct<action_id:int,prev_id:bigint,next_id:bigint>>")), opening, replay)
+    valid = (F.size("step.players") == 5) & F.col("step.known")
+    return periods.select(*keys, F.posexplode(steps).alias("seq", "step")).select(*keys, "seq", "step.from_action_id", "step.players", valid.alias("valid"))
 
 
 def roster_search(active_players: DataFrame, queries: DataFrame) -> DataFrame:

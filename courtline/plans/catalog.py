@@ -251,7 +251,7 @@ def top_lineups_net_rating(spark: SparkSession, root: str) -> DataFrame:
 
 def top_lineups_minutes(spark: SparkSession, root: str) -> DataFrame:
     a = _a(spark, root)
-    return reports.top_lineups_minutes(a.lineup_stats, reports.lineup_names(a.lineup_stats, a.players))
+    return reports.top_lineups_minutes(a.lineup_stats, a.players)
 
 
 def top_lineups_plus_minus(spark: SparkSession, root: str) -> DataFrame:
@@ -447,6 +447,7 @@ def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report_tables(a: LineupAnalysis) -> dict[str, DataFrame]:
+    a.stint_stats = settle_table(a.stint_stats)  # all seven are made from it
     return {
         "lineup_stint_stats": a.stint_stats,
         "lineup_aggregated_stats": a.lineup_stats,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import is_team_id
 from courtline.operators.stats import PLAYER_SLOTS
 
 
@@ -63,50 +62,3 @@ def feed_profile(playbyplay: DataFrame, rotations: DataFrame) -> DataFrame:
     return a.select(F.lit("events").alias("feed"), "value", "n_rows").unionByName(
         r.select(F.lit("rotations").alias("feed"), "value", "n_rows")
     )
-
-
-def object_counts(objects: dict[str, DataFrame], name_col: str = "object_name", count_col: str = "n_rows") -> DataFrame:
-    """Row count of each named DataFrame, one row each."""
-    frames = [df.agg(F.count("*").alias(count_col)).select(F.lit(name).alias(name_col), count_col) for name, df in objects.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary and foreign keys of the stored tables checked as data: one row per violating key.
-
-    ``tables`` maps teams, players, games, play_by_play and lineup_stints to
-    DataFrames in the stored schemas.
-    """
-    teams, players, games = tables["teams"], tables["players"], tables["games"]
-    events, stints = tables["play_by_play"], tables["lineup_stints"]
-    out = []
-
-    def pk(table: str, df: DataFrame, key: str) -> None:
-        dup = df.groupBy(key).count().where(F.col("count") > 1)
-        out.append(dup.select(F.lit(table).alias("table_name"), F.lit(f"pk_{table}").alias("constraint_name"), F.col(key).cast("string").alias("key_value")))
-
-    def fk(table: str, name: str, df: DataFrame, col: str, target: DataFrame, target_col: str, extra=None) -> None:
-        vals = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-        if extra is not None:
-            vals = vals.where(extra(F.col("_v")))
-        bad = vals.distinct().join(target.select(F.col(target_col).alias("_v")), "_v", "left_anti")
-        out.append(bad.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.col("_v").cast("string").alias("key_value")))
-
-    pk("teams", teams, "team_id")
-    pk("players", players, "player_id")
-    pk("games", games, "game_id")
-    pk("play_by_play", events, "event_id")
-    pk("lineup_stints", stints, "stint_id")
-    fk("play_by_play", "fk_events_game", events, "game_id", games, "game_id")
-    fk("lineup_stints", "fk_stints_game", stints, "game_id", games, "game_id")
-    fk("play_by_play", "fk_events_player", events, "player_id", players, "player_id", extra=lambda c: ~is_team_id(c))
-    fk("play_by_play", "fk_events_team", events, "team_id", teams, "team_id")
-    fk("games", "fk_games_home", games, "home_team_id", teams, "team_id")
-    fk("games", "fk_games_away", games, "away_team_id", teams, "team_id")
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtline.functions.columns import game_id_text, round2_ratio
 from courtline.operators.ranking import ranked, top_k
 from courtline.operators.stats import PLAYER_SLOTS, lineup_aggregated_stats, net_rating_of_totals, unpivot_players
+from courtline.session import settle_table
 
 # ---- measures -------------------------------------------------------------
 
@@ -363,15 +364,13 @@ def top_lineups_net_rating(lineup_stats: DataFrame, min_minutes: float = 20, n:
 
 
 def top_lineups_minutes(
-    lineup_stats: DataFrame, names: DataFrame, n: int = 15, min_minutes: float | None = None
+    lineup_stats: DataFrame, players: DataFrame, n: int = 15, min_minutes: float | None = None
 ) -> DataFrame:
-    """Most-used lineups by total minutes, with their player names."""
+    """Most-used lineups by total minutes; only these have their players looked up by name."""
     q = lineup_stats if min_minutes is None else lineup_stats.where(F.col("total_minutes") > min_minutes)
     order = [F.col("total_minutes").desc_nulls_last(), F.col("lineup_hash").asc(), F.col("team_id").asc()]
-    top = top_k(q.select("lineup_hash", "team_id", "total_minutes"), order, n)
-    return top.join(names.select("lineup_hash", "team_id", "lineup_names"), ["lineup_hash", "team_id"], "left").select(
-        F.col("rank").cast("int"), "lineup_hash", "team_id", "total_minutes", "lineup_names"
-    )
+    top = settle_table(top_k(q.select("lineup_hash", "team_id", "total_minutes", *PLAYER_SLOTS), order, n))
+    return top.join(lineup_names(top, players), ["lineup_hash", "team_id"]).select("rank", "lineup_hash", "team_id", "total_minutes", "lineup_names")
 
 
 def top_lineups_plus_minus(lineup_stats: DataFrame, n: int = 15) -> DataFrame:

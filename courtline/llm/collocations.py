@@ -172,7 +172,9 @@ def count_phrases(documents: DataFrame, longest: int, least: int) -> DataFrame:
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     schema = "lang string, phrase string, n long"
     own = texts.mapInArrow(lambda batches: _own_suffixes(batches, longest), schema)
-    routed = own.repartition("lang", F.substring_index("phrase", " ", 2))
+    # There are several times as many suffixes as words, so they go to more and smaller parts than a usual shuffle.
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routed = own.repartition(parts, "lang", F.substring_index("phrase", " ", 2))
     return routed.mapInArrow(lambda batches: _frequent_phrases(batches, longest, least), schema)
 
 

@@ -1,14 +1,16 @@
 """Benchmark decontamination by templates: find test questions in documents even with other numbers or names.
 
 Texts become templates: numbers, names and units are replaced by typed
-placeholders.  Windows of the benchmark's templates are looked up among all
+placeholders, a name of several words by one.  Windows of the benchmark's templates are looked up among all
 windows of the documents, and the values behind the placeholders must
-correspond one to one over all matching windows of a question.
+correspond one to one over all matching windows of a question.  A question
+too short or too full of placeholders for such windows is looked up whole.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from courtline.llm.textarrays import SpanHashes, byte_hashes, bytes_of, slices,
 
 WINDOW = 8  # tokens
 LEAST_WORDS = 5  # tokens of a window that must be plain words
+LEAST_TOKENS = 5  # of a question that is looked up as a whole
 UNITS = "mm cm m km g kg t s ms min h ml l w kw v hz kb mb gb in ft yd mi oz lb mph kmh eur usd percent degrees".split()
 
 _bytes = np.arange(256)
@@ -67,8 +70,10 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1] & np.isin(own[1:], _UNIT_HASHES)
     codes = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital & inside, NAME, own)))
+    tail[1:] |= (codes[1:] == NAME) & (codes[:-1] == NAME)
     kept = ~tail
-    return codes[kept], own[kept], np.append(0, np.cumsum(kept))[firsts]
+    last = np.append(np.flatnonzero(kept)[1:], len(kept)) - 1
+    return codes[kept], byte_hashes(lower).of(starts[kept], ends[last]), np.append(0, np.cumsum(kept))[firsts]
 
 
 def windows(data: np.ndarray, bounds: np.ndarray):
@@ -93,11 +98,34 @@ class Benchmark:
         self.grams, self.places, self.items = grams[order], places[order], text[order]
         self.item_ids = item_ids
         self.sizes = np.bincount(text, minlength=len(item_ids))
-
-    def leaks(self, texts: pa.Array, least_share: float) -> list[list[dict]]:
+        # By length: template hash, question and first token of the questions without windows.
+        self.whole: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        spans = SpanHashes(self.codes)
+        for item in np.flatnonzero((self.sizes == 0) & (np.diff(firsts) >= LEAST_TOKENS)):
+            first, end = int(firsts[item]), int(firsts[item + 1])
+            template = int(spans.of(np.array([first]), np.array([end]))[0])
+            self.whole.setdefault(end - first, {}).setdefault(template, []).append((int(item), first))
+
+    def _whole_questions(self, codes: np.ndarray, own: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+        """Text, question and whether values differ, for questions that stand in a text as a whole.
+
+        With few plain words only the very same values count.
+        """
+        spans = SpanHashes(codes)
+        for length, questions in self.whole.items():
+            found = spans.rolling(length)
+            for place in np.flatnonzero(np.isin(found, np.array(list(questions), np.uint64))):
+                text = int(np.searchsorted(firsts, place, side="right")) - 1
+                for item, first in questions[int(found[place])]:
+                    consistent, changed = self._slots(own, [(int(place), first)], length)
+                    plain = (self.codes[first : first + length] > UNIT).sum()
+                    if place + length <= firsts[text + 1] and consistent and (plain >= LEAST_WORDS or not changed):
+                        yield text, item, changed
+
+    def leaks(self, texts: pa.Array, least_share: float, least_run: int) -> list[list[dict]]:
         """For every text the questions that it holds: id, share of their windows found, whether values differ."""
         data, bounds = bytes_of(texts)
-        grams, places, text, _, own, _ = windows(data, bounds)
+        grams, places, text, codes, own, firsts = windows(data, bounds)
         low = np.searchsorted(self.grams, grams)
         hit = low < len(self.grams)
         hit[hit] = self.grams[low[hit]] == grams[hit]
@@ -111,17 +139,21 @@ class Benchmark:
         found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
         for (document, item, _), matches in pairs.items():
             share = len(matches) / int(self.sizes[item])
-            if share < least_share:
+            if share < least_share and _longest_run([m[0] for m in matches]) < least_run:
                 continue
             consistent, changed = self._slots(own, matches)
             best = found[document].get(item)
             if consistent and (best is None or share > best["share"]):
                 found[document][item] = {"item_id": self.item_ids[item], "share": share, "changed": changed}
+        for document, item, changed in self._whole_questions(codes, own, firsts):
+            best = found[document].get(item)
+            if best is None or not changed:
+                found[document][item] = {"item_id": self.item_ids[item], "share": 1.0, "changed": changed}
         return [[x[i] for i in sorted(x)] for x in found]
 
-    def _slots(self, own: np.ndarray, matches: list[tuple[int, int]]) -> tuple[bool, bool]:
+    def _slots(self, own: np.ndarray, matches: list[tuple[int, int]], length: int = WINDOW) -> tuple[bool, bool]:
         """Whether values correspond one to one over all matching windows, and whether any differs."""
-        here = np.unique(np.add.outer([m[0] for m in matches], np.arange(WINDOW)))
+        here = np.unique(np.add.outer([m[0] for m in matches], np.arange(length)))
         there = here - (matches[0][0] - matches[0][1])
         slots = self.codes[there] <= UNIT
         values = set(zip(self.codes[there][slots].tolist(), self.own[there][slots].tolist(), own[here][slots].tolist(), strict=True))
@@ -130,17 +162,24 @@ class Benchmark:
         return one_way and other_way, any(a != b for _, a, b in values)
 
 
+def _longest_run(places: list[int]) -> int:
+    """The largest number of windows that follow each other without a gap."""
+    breaks = np.flatnonzero(np.diff(np.unique(places)) > 1)
+    return int(np.diff(np.concatenate([[-1], breaks, [len(np.unique(places)) - 1]])).max())
+
+
 LEAKS = "array<struct<item_id:bigint,share:double,changed:boolean>>"
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = 0.3, block: int = 20_000) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = 0.3, least_run: int = 24, block: int = 20_000) -> DataFrame:
     """Add ``leaks``: the benchmark questions (``item_id``, ``text``) found in each document.
 
-    A question counts when at least ``least_share`` of its windows stand in
-    the document in their order with consistent values; ``changed`` tells
+    A question counts when at least ``least_share`` of its windows, or
+    ``least_run`` windows on end, stand in the document in their order with
+    consistent values; one without windows when all of it does.  ``changed`` tells
     that some values differ.  Questions are looked up in blocks of about
     ``block``, each small enough for every task, so the benchmark may have
-    any size.  Questions and documents shorter than a window match nothing;
+    any size.  Questions of less than five tokens match nothing;
     null texts are empty; an existing column ``leaks`` is replaced.
     """
     questions = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")).dropna()
@@ -151,18 +190,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", l
         table = questions.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow().combine_chunks()
         if table.num_rows:
             items = table["text"].combine_chunks()
-            result = result.withColumn("leaks", F.concat("leaks", _lookup(Benchmark(table["item_id"].to_pylist(), items), least_share)(whole)))
+            result = result.withColumn("leaks", F.concat("leaks", _lookup(Benchmark(table["item_id"].to_pylist(), items), least_share, least_run)(whole)))
     return result
 
 
-def _lookup(questions: Benchmark, least_share: float):
+def _lookup(questions: Benchmark, least_share: float, least_run: int):
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("changed", pa.bool_())]))
 
     @F.arrow_udf(LEAKS)
     def lookup(texts: pa.Array) -> pa.Array:
         found = []
         for first, last in slices(texts):
-            found += questions.leaks(texts.slice(first, last - first), least_share)
+            found += questions.leaks(texts.slice(first, last - first), least_share, least_run)
         return pa.array(found, kind)
 
     return lookup

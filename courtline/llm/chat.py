@@ -56,10 +56,22 @@ def _is_attachment(part: Column) -> Column:
     return F.coalesce(part["kind"].isin("image", "audio", "document"), F.lit(False))
 
 
-def _visit(part: Column) -> Column:
-    """Text of one part: escaped text, or the placeholder of an attachment."""
-    text = F.coalesce(escape(part["text"]), F.lit(""))
-    return F.when(_is_attachment(part), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(text)
+def _visible(parts: Column) -> Column:
+    """The text of a message: escaped texts, and a placeholder for every attachment.
+
+    Neighbouring texts are joined before they are escaped, as a control
+    sequence may be spread over them.
+    """
+
+    def state(done: Column, text: Column) -> Column:
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    def visit(seen: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        more = state(seen["done"], F.concat(seen["text"], F.coalesce(part["text"], F.lit(""))))
+        return F.when(_is_attachment(part), state(F.concat(seen["done"], escape(seen["text"]), placeholder), F.lit(""))).otherwise(more)
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_conversations(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -93,7 +105,7 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
         F.struct(
             F.col("turn"),
             F.coalesce("role", F.lit("")).alias("role"),
-            F.coalesce(F.array_join(F.transform("parts", _visit), ""), F.lit("")).alias("text"),
+            F.coalesce(_visible(F.col("parts")), F.lit("")).alias("text"),
             F.coalesce(attachments, F.array()).alias("attachments"),
         ).alias("message"),
     )

@@ -21,19 +21,23 @@ SLOT_BITS = 17
 GRAMS = (3, 5)  # bytes
 
 
-def _features(data: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature the slots of all texts, and where each text's slots begin."""
+def _features(data: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of feature the slots of all texts, and where each text's slots begin and end.
+
+    Slots in between belong to features that run over into the next text.
+    """
     top = np.uint64(64 - SLOT_BITS)
     hashes = byte_hashes(data)
     starts, ends, firsts = words_of(data, bounds)
     words = hashes.of(starts, ends)
     # The difference is 0 for a repeated word, so repetition is one feature whatever the word.
     pairs = mix(np.diff(words)) if len(words) > 1 else words[:0]
-    found = [(words >> top, firsts), (pairs >> top, np.minimum(firsts, len(pairs)))]
+    found = [(words >> top, firsts, 0), (pairs >> top, firsts, 1)]
     for n in GRAMS:
         grams = hashes.rolling(n)
-        found.append((grams >> top, np.minimum(bounds, len(grams))))
-    return [(slots.astype(np.int32), firsts) for slots, firsts in found]
+        found.append((grams >> top, bounds, n - 1))
+    spans = [(slots.astype(np.int32), np.minimum(limits, len(slots)), limits[1:] - over) for slots, limits, over in found]
+    return [(slots, limits[:-1], np.maximum(limits[:-1], ends)) for slots, limits, ends in spans]
 
 
 @dataclass(frozen=True)
@@ -48,10 +52,10 @@ class QualityModel:
         for first, last in slices(texts):
             data, bounds = bytes_of(texts.slice(first, last - first))
             total, n = np.zeros(last - first), np.zeros(last - first)
-            for slots, firsts in _features(data, bounds):
+            for slots, begins, ends in _features(data, bounds):
                 sums = np.append(0.0, np.cumsum(self.weights[slots], dtype=np.float64))
-                total += np.diff(sums[firsts])
-                n += np.diff(firsts)
+                total += sums[ends] - sums[begins]
+                n += ends - begins
             out[first:last] = 1 / (1 + np.exp(-np.clip(total / np.maximum(n, 1) + self.bias, -30, 30)))
         return out
 
@@ -74,7 +78,7 @@ def train(texts: list[bytes], labels: list[int], dim: int = 16, epochs: int = 3,
     documents = []
     for text in texts:
         data = np.frombuffer(text, np.uint8)
-        slots, counts = np.unique(np.concatenate([s for s, _ in _features(data, np.array([0, len(data)]))]), return_counts=True)
+        slots, counts = np.unique(np.concatenate([s for s, _, _ in _features(data, np.array([0, len(data)]))]), return_counts=True)
         documents.append((slots, (counts / max(counts.sum(), 1)).astype(np.float32)))
     steps, step = max(epochs * len(documents), 1), 0
     for _ in range(epochs):

@@ -26,7 +26,11 @@ from courtline.session import settle_table
 
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-GRAIN = 16  # lengths are rounded up to multiples of it for the linear program
+
+# The linear program works on lengths rounded up to a multiple of some number of tokens: the coarsest of these, but
+# finer ones where rounding would waste more than this share of all tokens.
+GRAINS = (16, 8, 4, 2, 1)
+MOST_ROUNDING = 0.04
 
 
 def byte_level_encoding(tokenizer_file: str):
@@ -178,6 +182,13 @@ def _best_fit(pieces: dict[int, int], capacity: int) -> list[dict[int, int]]:
     return [dict(f) for f in filled]
 
 
+def choose_grain(lengths: dict[int, int]) -> int:
+    """The multiple to which lengths are rounded up, given how many pieces have each length."""
+    tokens = sum(length * n for length, n in lengths.items())
+    waste = {g: sum(-length % g * n for length, n in lengths.items()) for g in GRAINS}
+    return next(g for g in GRAINS if waste[g] <= MOST_ROUNDING * tokens)
+
+
 def _slots(patterns: list[tuple[dict[int, int], int]]) -> np.ndarray:
     """For each size, runs of ranks: size, first rank, first sequence and pieces per sequence, in order."""
     runs, ranks, sequence = [], Counter(), 0
@@ -200,10 +211,13 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 2048, end_id:
     multiple of 16.
     """
     pieces = settle_table(cut_documents(documents, tokenizer_file, length, end_id))
-    sized = pieces.withColumn("size", F.ceil(F.col("length") / GRAIN))
-    # At most length / 16 rows.
-    demand = {r["size"]: r["count"] for r in sized.groupBy("size").count().collect()}
-    runs = _slots(cut_patterns(demand, length // GRAIN))
+    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row for each possible length at most
+    grain = choose_grain(lengths)
+    sized = pieces.withColumn("size", F.ceil(F.col("length") / grain))
+    demand: Counter[int] = Counter()
+    for piece, n in lengths.items():
+        demand[-(-piece // grain)] += n
+    runs = _slots(cut_patterns(demand, length // grain))
     # Ranks within a size: a size that very many pieces share is counted in parts.
     parts = max(sum(demand.values()) // 100_000, 1)
     dealt = sized.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))

@@ -1,10 +1,13 @@
 """What must not slip through: short or renamed questions, changed terms, marks split over parts, neighbouring texts."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from courtline.llm import chat, contamination, imatch, quality
+from courtline.llm import chat, contamination, imatch, packing, quality
 
 RANDOM = np.random.default_rng(21)
 WORDS = ["".join(RANDOM.choice(list("bcdfgklmnoprstuvy"), RANDOM.integers(3, 9))) for _ in range(4000)]
@@ -76,3 +79,18 @@ def test_a_score_does_not_depend_on_the_next_text():
     texts = ["ok", "", "a b", "no", "x", "good words", "é", " ", "bad"]
     alone = [float(model.scores(pa.array([t.encode()]))[0]) for t in texts]
     np.testing.assert_allclose(model.scores(pa.array([t.encode() for t in texts])), alone, rtol=1e-9)
+
+
+@pytest.mark.parametrize("lengths", [{17: 20_000}, {1: 5}, {n: 700 for n in range(5, 80)}, {n: 100_000 // n for n in range(1, 2049)}])
+def test_pieces_of_any_length_pack_well(lengths):
+    grain = packing.choose_grain(lengths)
+    demand = Counter()
+    for length, n in lengths.items():
+        demand[-(-length // grain)] += n
+    patterns = packing.cut_patterns(demand, 2048 // grain)
+    used = Counter()
+    for pattern, times in patterns:
+        assert sum(size * n for size, n in pattern.items()) * grain <= 2048
+        used.update({size: n * times for size, n in pattern.items()})
+    sequences, tokens = sum(times for _, times in patterns), sum(length * n for length, n in lengths.items())
+    assert used == demand and (sequences == 1 or tokens > 0.95 * 2048 * sequences)

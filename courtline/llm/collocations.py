@@ -127,7 +127,7 @@ def _own_suffixes(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[p
     for batch in batches:
         for lang, rows in _by_language(batch):
             texts = rows["text"].combine_chunks()
-            for first, last in slices(texts, 8_000_000):
+            for first, last in slices(texts, 3_000_000):
                 found = Suffixes(texts.slice(first, last - first), longest)
                 yield _counted(lang, found.dictionary.cast(pa.string()), np.bincount(found.words, minlength=len(found.dictionary)))
                 yield _counted(lang, *_distinct(found, np.ones(len(found.words), np.int64), np.arange(len(found.words))))
@@ -172,8 +172,8 @@ def count_phrases(documents: DataFrame, longest: int, least: int) -> DataFrame:
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     schema = "lang string, phrase string, n long"
     own = texts.mapInArrow(lambda batches: _own_suffixes(batches, longest), schema)
-    # There are several times as many suffixes as words, so they go to more and smaller parts than a usual shuffle.
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Suffixes are far larger than the texts, so they go to more parts than a usual shuffle.
+    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     routed = own.repartition(parts, "lang", F.substring_index("phrase", " ", 2))
     return routed.mapInArrow(lambda batches: _frequent_phrases(batches, longest, least), schema)
 

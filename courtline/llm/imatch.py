@@ -4,11 +4,11 @@ Words that very many documents use say nothing about a document, so a lexicon
 keeps only terms above a chosen inverse document frequency.  The lexicon is
 split at random into 32 parts.  A fingerprint holds, for each part, the hash
 of the document's sorted distinct terms in it: an edit changes the parts whose
-terms it touches and leaves the others equal.  Every telling term counts in
-one of these parts.  In a long document nearly every part changes with an
-edit, so smaller random lexicons are used beside the whole one, chosen by the
-terms' own hashes so that a part holds one term at most, mostly: there an edit of a
-given share touches about as many parts at any length.
+terms it touches and leaves the others equal.  For a long document the parts
+are those of a smaller random lexicon, chosen by the terms' own hashes so that
+a part holds one term at most, mostly: an edit of a given share then touches
+about as many parts at any length.  One more hash covers the document's terms
+in the whole lexicon, so that no change of a telling term goes unnoticed.
 """
 
 from __future__ import annotations
@@ -58,9 +58,9 @@ def _part_hashes(terms: Column) -> Column:
 def add_fingerprint(documents: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add a fingerprint column.
 
-    ``whole`` is the hash of all telling terms and ``all`` has those of their
-    parts.  ``level`` tells how small the smaller lexicon is, ``parts`` has
-    the hashes of its parts and ``next`` those of the following level.
+    ``whole`` is the hash of all telling terms.  ``level`` tells how small the
+    random lexicon is, ``parts`` has the hashes of its parts and ``next``
+    those of the following level.
 
     Equal texts have equal fingerprints.  A text without telling terms is
     described by all its terms, one without any term by its whole content;
@@ -83,8 +83,7 @@ def add_fingerprint(documents: DataFrame, lexicon: Lexicon, text: str = "text",
         .withColumn(
             name,
             F.struct(
-                F.right(F.lpad(F.hex(F.xxhash64("_kept")), 16, "0"), F.lit(16)).alias("whole"),
-                _part_hashes(F.col("_kept")).alias("all"),
+                F.lpad(F.hex(F.xxhash64("_kept")), 16, "0").alias("whole"),
                 F.col("_level").alias("level"),
                 _part_hashes(F.col("_thin")).alias("parts"),
                 _part_hashes(thin(F.col("_thin"), F.col("_level") + 1)).alias("next"),
@@ -95,13 +94,13 @@ def add_fingerprint(documents: DataFrame, lexicon: Lexicon, text: str = "text",
 
 
 def as_text(fingerprint: Column) -> Column:
-    return F.concat_ws(":", fingerprint["whole"], F.array_join(fingerprint["all"], ""), fingerprint["level"], F.array_join(fingerprint["parts"], ""), F.array_join(fingerprint["next"], ""))
+    return F.concat_ws(":", fingerprint["whole"], fingerprint["level"], F.array_join(fingerprint["parts"], ""), F.array_join(fingerprint["next"], ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal parts, of those in which either document has terms: 1 for the same telling terms, else below 1.
 
-    It is the mean of the share over all terms and that over a smaller lexicon.
+    When all parts are equal though the telling terms differ, it stays a little below 1.
 
     Documents are compared at a level that both fingerprints hold; without
     one, their numbers of terms differ so much that they are not alike.
@@ -109,14 +108,13 @@ def likeness(a: Column, b: Column) -> Column:
 
     def share(x: Column, y: Column) -> Column:
         pairs = F.filter(F.arrays_zip(x.alias("x"), y.alias("y")), lambda p: (p["x"] != NO_TERM) | (p["y"] != NO_TERM))
-        return F.coalesce(F.try_divide(F.size(F.filter(pairs, lambda p: p["x"] == p["y"])), F.size(pairs)), F.lit(0.0))
+        equal = F.size(F.filter(pairs, lambda p: p["x"] == p["y"]))
+        return F.coalesce(F.try_divide(equal, F.size(pairs)), F.lit(0.0)) * (PARTS / (PARTS + 1))
 
-    smaller = (
-        F.when(a["level"] == b["level"], share(a["parts"], b["parts"]))
+    return (
+        F.when(a["whole"] == b["whole"], 1.0)
+        .when(a["level"] == b["level"], share(a["parts"], b["parts"]))
         .when(a["level"] + 1 == b["level"], share(a["next"], b["parts"]))
         .when(b["level"] + 1 == a["level"], share(a["parts"], b["next"]))
         .otherwise(0.0)
     )
-    # Different terms may by chance have equal short hashes; the long one tells them apart.
-    unequal = (share(a["all"], b["all"]) + smaller) / 2 * (1 - 1 / (PARTS + 1))
-    return F.when(a["whole"] == b["whole"], 1.0).otherwise(unequal)

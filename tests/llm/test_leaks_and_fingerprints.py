@@ -52,7 +52,7 @@ def test_only_the_same_telling_terms_have_likeness_one(spark):
         words = text.split()
         words[int(RANDOM.integers(len(words)))] = "replaced"
         shuffled = RANDOM.permutation(text.split()).tolist()
-        rows.append((text, " ".join(words), " ".join(shuffled), prose(200)))
+        rows.append((text, " ".join(words), " ".join(shuffled), prose(200).replace(" ", "zz ")))  # the last one shares no words
     frame = spark.createDataFrame(rows, "text string, edited string, shuffled string, other string")
     lexicon = imatch.build_lexicon(frame, max_share=0.5)
     for column in frame.columns:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import is_real_player, trim_space
@@ -170,11 +170,15 @@ def roster_search(active_players: DataFrame, queries: DataFrame) -> DataFrame:
     return j.select("surname", "initial", "id", "full_name").distinct()
 
 
+def action_kind(description: Column, steal_word: str = "steal", block_word: str = "block") -> Column:
+    """'steal', 'block' or 'other', by the first of these words that the description holds, ignoring case."""
+    steal = description.rlike(rf"(?i)\b{re.escape(steal_word)}\b")
+    block = description.rlike(rf"(?i)\b{re.escape(block_word)}\b")
+    return F.when(steal, "steal").when(block, "block").otherwise("other")
+
+
 def steals_blocks(actions: DataFrame, steal_word: str = "steal", block_word: str = "block") -> DataFrame:
     """Actions with a blank type classified as 'steal', 'block' or 'other' from the description."""
+    kind = action_kind(F.col("description"), steal_word, block_word)
     a = actions.where(F.col("actionType") == "")
-    d = F.col("description")
-    steal = d.rlike(rf"(?i)\b{re.escape(steal_word)}\b")
-    block = d.rlike(rf"(?i)\b{re.escape(block_word)}\b")
-    kind = F.when(steal, "steal").when(block, "block").otherwise("other")
     return a.select("game_id", "action_id", F.col("teamId").alias("team_id"), F.col("personId").alias("player_id"), kind.alias("kind"))

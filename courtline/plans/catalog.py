@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import is_real_player
 from courtline.operators import lineups, normalize, stats, substitutions, validation
-from courtline.plans import impact, models, quality, reports, teamwork
+from courtline.plans import gamelogs, impact, models, quality, reports, teamwork
 from courtline.jobs import exports, ingest, tables
 from courtline.plans.analysis import LineupAnalysis
 from courtline.session import scratch_folder, settle_table
@@ -582,3 +582,24 @@ def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Official final scores compared with play-by-play and lineup points."""
     a = _a(spark, root)
     return teamwork.score_reconciliation(a.team_box, a.scoring_actions, a.stint_stats)
+
+
+# ---- game logs --------------------------------------------------------------
+
+
+def player_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Time on court, points, shooting and other counts of every player in every game."""
+    a = _a(spark, root)
+    return gamelogs.player_box_scores(a.playbyplay, a.rotations)
+
+
+def possession_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every possession with the team on the ball, its points and both lineups on court."""
+    a = _a(spark, root)
+    return gamelogs.possession_log(a.scoring_actions, a.stints_full)
+
+
+def rotation_chart(spark: SparkSession, root: str) -> DataFrame:
+    """How often each player is on court in every minute of the game, per team and season."""
+    a = _a(spark, root)
+    return gamelogs.rotation_chart(a.stints, a.schedule)

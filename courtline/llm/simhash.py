@@ -6,13 +6,20 @@ bits, so fingerprints within ``d`` bits lie within ``d`` steps of each other.
 The segments are dealt into ``d + k`` blocks; within ``d`` steps at least
 ``k`` whole blocks agree.  So every choice of ``k`` blocks makes a grid whose
 cells bring together all candidates, which are then compared bit by bit.
+
+Large families of near copies overfill cells.  Their fingerprints are dealt
+again, by midpoints: two fingerprints lie within ``2 * r`` bits of each other
+exactly when some value lies within ``r`` bits of both.  So each one goes to
+all values within ``r`` bits, and the work grows with the family's size, not
+with its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import combinations, repeat
-from math import comb
+from math import comb, inf
 
 import numpy as np
 import pyarrow as pa
@@ -89,63 +96,120 @@ def _cells(prints: np.ndarray, blocks: int, distance: int) -> Iterator[np.ndarra
         yield mix((counts & np.uint64(sum(chosen))) * np.uint64(2 * number + 1) + np.uint64(number))
 
 
+def _midpoints(prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
+    """All values within half the distance, rounded up, of the fingerprints."""
+    for size in range((distance + 1) // 2 + 1):
+        for flipped in combinations(range(64), size):
+            yield prints ^ np.uint64(sum(1 << bit for bit in flipped))
+
+
+def _join_trees(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """``root`` after the trees of each pair were joined; every node points straight to its tree's smallest."""
+    while True:
+        tops = root[pairs]
+        apart = tops[0] != tops[1]
+        if not apart.any():
+            return root
+        pairs, tops = pairs[:, apart], tops[:, apart]
+        np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _links_in_cells(cells: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Link fingerprints of sorted cells to the smallest one within reach, cell by cell."""
+    """Link fingerprints of sorted cells to the smallest place within reach, cell by cell.
+
+    A group of n sends n links on, not n * n; pairs are folded into the
+    groups as they are found, so that few are in memory at a time.
+    """
     root = np.arange(len(prints))
-    active, step, found = np.arange(len(prints) - 1), 1, []
+    active, step, found, waiting = np.arange(len(prints) - 1), 1, [], 0
     while len(active):
         active = active[active + step < len(prints)]
         active = active[cells[active] == cells[active + step]]
         near = active[np.bitwise_count(prints[active] ^ prints[active + step]) <= distance]
         found.append(np.stack([near, near + step]))
+        waiting += len(near)
+        if waiting > 1_000_000:
+            root, found, waiting = _join_trees(root, np.concatenate(found, axis=1)), [], 0
         step += 1
-    pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-    while True:  # a cell's links become a star, so that a group of n sends n links on, not n * n
-        least = np.minimum(root[pairs[0]], root[pairs[1]])
-        before = root.copy()
-        np.minimum.at(root, pairs[0], least)
-        np.minimum.at(root, pairs[1], least)
-        root = root[root]
-        if (root == before).all():
-            linked = np.flatnonzero(root != np.arange(len(root)))
-            return prints[linked], prints[root[linked]]
-
-
-def similar_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
-    """Links ``a``, ``b`` between the distinct values of ``fingerprint`` that join all within ``distance`` bits.
+    if found:
+        root = _join_trees(root, np.concatenate(found, axis=1))
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return prints[linked], prints[root[linked]]
 
-    Chains of links connect the same fingerprints as all pairs within the
-    distance would.  A cell is worked through in one task; it holds distinct
-    fingerprints only, however many documents share them.
-    """
-    blocks = _blocks(prints.count(), distance)
-    choices = comb(blocks, distance)
+
+def _dealt(prints: DataFrame, cells_of: Callable[[np.ndarray], Iterator[np.ndarray]], copies: int) -> DataFrame:
+    """Every fingerprint once for each of its ``copies`` cells."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = max(500_000 // copies, 1)
         for batch in batches:
             own = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            for first in range(0, len(own), 500_000 // choices):
-                some = own[first : first + 500_000 // choices]
-                cells = np.concatenate(list(_cells(some, blocks, distance)))
-                yield pa.record_batch({"cell": cells.view(np.int64), "fingerprint": np.tile(some, choices).view(np.int64)})
+            for part in (own[first : first + some] for first in range(0, len(own), some)):
+                cells = np.concatenate(list(cells_of(part)))
+                yield pa.record_batch({"cell": cells.view(np.int64), "fingerprint": np.tile(part, copies).view(np.int64)})
+
+    return prints.select("fingerprint").mapInArrow(deal, "cell long, fingerprint long")
+
+
+def _linked(dealt: DataFrame, distance: int, full: float = inf) -> DataFrame:
+    """Links ``a``, ``b`` within each cell.
+
+    Cells of more than ``full`` fingerprints are not compared: each of theirs
+    comes out as a link to itself.  Their rows pass through without being
+    gathered.
+    """
+
+    def record(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
+
+    def links(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        _, cell, sizes = np.unique(rows[0], return_inverse=True, return_counts=True)
+        crowded = sizes[cell] > full
+        yield record(rows[1, crowded], rows[1, crowded])
+        rows = rows[:, ~crowded]
+        yield record(*_links_in_cells(rows[0], rows[1].view(np.uint64), distance))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((2, 0), np.int64)
+        rest, passing = np.empty((2, 0), np.int64), None
         for batch in batches:
             new = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            if passing is not None:  # more of a full cell
+                more = int(np.searchsorted(new[0], passing, side="right"))
+                yield record(new[1, :more], new[1, :more])
+                new = new[:, more:]
             rows = np.concatenate([rest, new], axis=1)
+            if not rows.shape[1]:
+                continue
             # The last cell may go on in the next batch.
-            whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
-            yield links(rows[:, :whole])
-            rest = rows[:, whole:]
-        yield links(rest)
+            whole = int(np.searchsorted(rows[0], rows[0, -1]))
+            yield from links(rows[:, :whole])
+            rest, passing = rows[:, whole:], None
+            if rest.shape[1] > full:
+                yield record(rest[1], rest[1])
+                rest, passing = rest[:, :0], rest[0, 0]
+        yield from links(rest)
 
-    def links(rows: np.ndarray) -> pa.RecordBatch:
-        a, b = _links_in_cells(rows[0], rows[1].view(np.uint64), distance)
-        return pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
+    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long").distinct()
 
-    cells = prints.select("fingerprint").mapInArrow(deal, "cell long, fingerprint long")
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long").distinct()
+
+def similar_fingerprints(prints: DataFrame, distance: int, full: int | None = None) -> DataFrame:
+    """Links ``a``, ``b`` between the distinct values of ``fingerprint`` that join all within ``distance`` bits.
+
+    Chains of links connect the same fingerprints as all pairs within the
+    distance would.  A cell holds distinct fingerprints only, however many
+    documents share them, and is compared in one task.  The fingerprints of
+    cells with more than ``full`` are linked by midpoints instead; by default
+    that is where comparing would cost more.  Both ways find every link.
+    """
+    blocks = _blocks(prints.count(), distance)
+    midpoints = sum(comb(64, size) for size in range((distance + 1) // 2 + 1))
+    cells = _dealt(prints, partial(_cells, blocks=blocks, distance=distance), comb(blocks, distance))
+    found = settle_table(_linked(cells, distance, full or 10 * midpoints))
+    crowded = found.where("a = b").select(F.col("a").alias("fingerprint"))
+    again = _dealt(crowded, partial(_midpoints, distance=distance), midpoints)
+    return found.where("a <> b").unionByName(_linked(again, distance)).distinct()
 
 
 def _grouped(documents: DataFrame, text: str, shingle: int, distance: int) -> DataFrame:

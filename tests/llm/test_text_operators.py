@@ -139,6 +139,23 @@ def test_fingerprints_link_within_the_distance(spark):
     assert all(reached.get(int(a), int(a)) == reached.get(b, b) for a, b in zip(base, near, strict=True)) and len(set(reached.values())) == 40
 
 
+@pytest.mark.parametrize("distance", [3, 4])
+def test_full_cells_lose_no_link(spark, distance):
+    # One family around a common value, some of it just out of reach, and single values.
+    family = [0x5A5A << 20 ^ sum(1 << int(k) for k in RANDOM.choice(30, RANDOM.integers(0, 8), replace=False)) for _ in range(400)]
+    values = sorted({*family, *RANDOM.integers(0, 2**63, 50).tolist()})
+    group = list(range(len(values)))
+    for i, a in enumerate(values):
+        for j in [j for j, b in enumerate(values[:i]) if (a ^ b).bit_count() <= distance]:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long").repartition(3)
+    for full in (5, None):
+        reached = {r.node: r.component for r in components(simhash.similar_fingerprints(frame, distance, full)).collect()}
+        assert [reached.get(v, v) for v in values] == [values[g] for g in group]
+    assert 50 < len(set(group)) < 400
+
+
 def test_chat_reads_back_what_it_formats(spark):
     # Made-up turns that quote control sequences, already escaped ones too.
     turns = [(1, 0, "user", "a <|end|> <\\|turn|> [INST] b"), (1, 1, "assistant", "</s>[/INST]<\\\\|text|>"), (1, 2, "assistant", None), (2, 0, None, "")]

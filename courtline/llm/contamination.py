@@ -1,10 +1,12 @@
 """Benchmark decontamination by templates: find test questions in documents even with other numbers or names.
 
 Texts become templates: numbers, names and units are replaced by typed
-placeholders, a name of several words by one.  Windows of the benchmark's templates are looked up among all
-windows of the documents, and the values behind the placeholders must
-correspond one to one over all matching windows of a question.  A question
-too short or too full of placeholders for such windows is looked up whole.
+placeholders, a name of several words by one.  Spark joins the hashes of the
+benchmark's template windows with those of all documents' windows.  A
+document then meets only the questions that share enough windows with it: the
+values behind the placeholders must correspond one to one over all matching
+windows.  A question too short or too full of placeholders for such windows
+is joined by its whole template.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.textarrays import SpanHashes, byte_hashes, bytes_of, slices, words_of
+from courtline.session import settle_table
 
 WINDOW = 8  # tokens
 LEAST_WORDS = 5  # tokens of a window that must be plain words
@@ -89,7 +92,7 @@ def windows(data: np.ndarray, bounds: np.ndarray):
 
 
 class Benchmark:
-    """All template windows of a block of questions, sorted by hash."""
+    """All template windows of some questions, sorted by hash."""
 
     def __init__(self, item_ids: list[int], texts: pa.Array):
         data, bounds = bytes_of(texts)
@@ -171,37 +174,99 @@ def _longest_run(places: list[int]) -> int:
 LEAKS = "array<struct<item_id:bigint,share:double,changed:boolean>>"
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = 0.3, least_run: int = 24, block: int = 20_000) -> DataFrame:
+def _window_hashes(lengths: tuple[int, ...] = ()):
+    """The different hashes of a text's template windows, and of all its runs of tokens of the given lengths."""
+
+    def hashes(texts: pa.Array) -> pa.Array:
+        data, bounds = bytes_of(texts)
+        grams, _, text, codes, _, firsts = windows(data, bounds)
+        found, owners = [grams], [text]
+        for length in lengths:
+            runs = SpanHashes(codes).rolling(length)
+            owner = np.repeat(np.arange(len(texts)), np.diff(firsts))[: len(runs)]
+            inside = np.arange(len(runs)) + length <= firsts[1:][owner]
+            found.append(runs[inside])
+            owners.append(owner[inside])
+        grams, text = np.concatenate(found), np.concatenate(owners)
+        ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+        values = grams[np.argsort(text, kind="stable")].view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+
+    @F.arrow_udf("array<long>")
+    def of(texts: pa.Array) -> pa.Array:
+        parts = [hashes(texts.slice(first, last - first)) for first, last in slices(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+    return of
+
+
+def _whole_template():
+    """Number of tokens and hash of a question's whole template."""
+
+    @F.arrow_udf("struct<length:int,hash:long>")
+    def of(texts: pa.Array) -> pa.Array:
+        codes, _, firsts = templates(*bytes_of(texts))
+        hashes = SpanHashes(codes).of(firsts[:-1], firsts[1:]).view(np.int64)
+        return pa.StructArray.from_arrays([pa.array(np.diff(firsts), pa.int32()), pa.array(hashes)], ["length", "hash"])
+
+    return of
+
+
+def _question_windows(questions: DataFrame) -> tuple[DataFrame, tuple[int, ...]]:
+    """``window``, ``n_windows`` and ``question`` of all questions, and the lengths of those that are joined whole."""
+    question = F.struct("item_id", "text").alias("question")
+    marked = settle_table(questions.select(question, _window_hashes()("text").alias("windows"), _whole_template()("text").alias("whole")))
+    short = marked.where((F.size("windows") == 0) & (F.col("whole.length") >= LEAST_TOKENS))
+    lengths = tuple(sorted(r.length for r in short.select("whole.length").distinct().collect()))
+    whole = short.select("question", F.array("whole.hash").alias("windows"))
+    both = marked.select("question", "windows").where(F.size("windows") > 0).unionByName(whole)
+    return both.select(F.explode("windows").alias("window"), F.size("windows").alias("n_windows"), F.xxhash64("question").alias("question_key")), lengths
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = 0.3, least_run: int = 24) -> DataFrame:
     """Add ``leaks``: the benchmark questions (``item_id``, ``text``) found in each document.
 
     A question counts when at least ``least_share`` of its windows, or
     ``least_run`` windows on end, stand in the document in their order with
     consistent values; one without windows when all of it does.  ``changed`` tells
-    that some values differ.  Questions are looked up in blocks of about
-    ``block``, each small enough for every task, so the benchmark may have
-    any size.  Questions of less than five tokens match nothing;
-    null texts are empty; an existing column ``leaks`` is replaced.
+    that some values differ.  The benchmark may have any size: Spark
+    broadcasts its windows only while they are small.  Questions of less than
+    five tokens match nothing; null texts are empty; an existing column
+    ``leaks`` is replaced.
     """
-    questions = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")).dropna()
-    blocks = -(-questions.count() // block)
-    result = documents.withColumn("leaks", F.array().cast(LEAKS))
+    questions = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")).dropna().distinct()
+    asked, lengths = _question_windows(questions)
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    for k in range(blocks):
-        table = questions.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow().combine_chunks()
-        if table.num_rows:
-            items = table["text"].combine_chunks()
-            result = result.withColumn("leaks", F.concat("leaks", _lookup(Benchmark(table["item_id"].to_pylist(), items), least_share, least_run)(whole)))
-    return result
-
-
-def _lookup(questions: Benchmark, least_share: float, least_run: int):
+    # Two hashes, so that different texts never share a key even among billions.
+    key = F.struct(F.xxhash64(whole).alias("one"), F.xxhash64(F.lit(1), whole).alias("two"))
+    spread = documents.select(key.alias("key"), F.explode(F.array_distinct(_window_hashes(lengths)(whole))).alias("window"))
+    # Copies of a text raise its counts, which lets more questions through to the exact comparison, never fewer.
+    shared = spread.join(settle_table(asked), "window").groupBy("key", "question_key", "n_windows").count()
+    enough = (F.col("count") >= F.col("n_windows") * least_share) | (F.col("count") >= least_run)
+    texts = questions.select(F.struct("item_id", "text").alias("question")).withColumn("question_key", F.xxhash64("question"))
+    met = shared.where(enough).join(texts, "question_key").groupBy("key").agg(F.collect_set("question").alias("questions"))
+    rows = documents.drop("leaks").select(F.struct("*").alias("document"), whole.alias("text"), key.alias("key"))
+    rows = rows.join(settle_table(met), "key", "left")
+    compared = _compare(least_share, least_run)(F.when(F.col("questions").isNotNull(), F.col("text")), F.col("questions"))
+    return rows.select("document.*", compared.alias("leaks"))
+
+
+def _compare(least_share: float, least_run: int):
+    """Which of the questions beside a text it really holds."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("changed", pa.bool_())]))
 
     @F.arrow_udf(LEAKS)
-    def lookup(texts: pa.Array) -> pa.Array:
-        found = []
-        for first, last in slices(texts):
-            found += questions.leaks(texts.slice(first, last - first), least_share, least_run)
+    def compare(texts: pa.Array, questions: pa.Array) -> pa.Array:
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        met = np.flatnonzero(questions.is_valid().to_numpy(zero_copy_only=False))
+        if len(met):
+            item_ids, asked = questions.flatten().flatten()
+            table = pa.table({"item_id": item_ids, "text": asked}).group_by(["item_id", "text"]).aggregate([]).sort_by("item_id").combine_chunks()
+            benchmark = Benchmark(table["item_id"].to_pylist(), table["text"].combine_chunks())
+            texts = texts.take(pa.array(met))
+            for first, last in slices(texts):
+                for row, leaks in zip(met[first:last], benchmark.leaks(texts.slice(first, last - first), least_share, least_run), strict=True):
+                    found[row] = leaks
         return pa.array(found, kind)
 
-    return lookup
+    return compare

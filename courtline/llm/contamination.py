@@ -175,7 +175,7 @@ LEAKS = "array<struct<item_id:bigint,share:double,changed:boolean>>"
 
 
 def _window_hashes(lengths: tuple[int, ...] = ()):
-    """The different hashes of a text's template windows, and of all its runs of tokens of the given lengths."""
+    """The hashes of a text's template windows, and of all its runs of tokens of the given lengths."""
 
     def hashes(texts: pa.Array) -> pa.Array:
         data, bounds = bytes_of(texts)
@@ -238,15 +238,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", l
     asked, lengths = _question_windows(questions)
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # Two hashes, so that different texts never share a key even among billions.
-    key = F.struct(F.xxhash64(whole).alias("one"), F.xxhash64(F.lit(1), whole).alias("two"))
-    spread = documents.select(key.alias("key"), F.explode(F.array_distinct(_window_hashes(lengths)(whole))).alias("window"))
-    # Copies of a text raise its counts, which lets more questions through to the exact comparison, never fewer.
-    shared = spread.join(settle_table(asked), "window").groupBy("key", "question_key", "n_windows").count()
+    keys = [F.xxhash64(whole).alias("key"), F.xxhash64(F.lit(1), whole).alias("key2")]
+    # For a plain explode Spark adds a filter that computes all windows a second time; the join drops the empty rows.
+    spread = documents.select(*keys, F.explode_outer(_window_hashes(lengths)(whole)).alias("window"))
+    # Copies of a text and repeated windows raise the counts, which lets more questions through to the exact comparison, never fewer.
+    shared = spread.join(settle_table(asked), "window").groupBy("key", "key2", "question_key", "n_windows").count()
     enough = (F.col("count") >= F.col("n_windows") * least_share) | (F.col("count") >= least_run)
     texts = questions.select(F.struct("item_id", "text").alias("question")).withColumn("question_key", F.xxhash64("question"))
-    met = shared.where(enough).join(texts, "question_key").groupBy("key").agg(F.collect_set("question").alias("questions"))
-    rows = documents.drop("leaks").select(F.struct("*").alias("document"), whole.alias("text"), key.alias("key"))
-    rows = rows.join(settle_table(met), "key", "left")
+    met = shared.where(enough).join(texts, "question_key").groupBy("key", "key2").agg(F.collect_set("question").alias("questions"))
+    rows = documents.drop("leaks").select(F.struct("*").alias("document"), whole.alias("text"), *keys)
+    rows = rows.join(settle_table(met), ["key", "key2"], "left")
     compared = _compare(least_share, least_run)(F.when(F.col("questions").isNotNull(), F.col("text")), F.col("questions"))
     return rows.select("document.*", compared.alias("leaks"))
 

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from courtline.llm.textarrays import SpanHashes, byte_hashes, bytes_of, slices, words_of
 from courtline.session import settle_table
@@ -192,7 +193,6 @@ def _window_hashes(lengths: tuple[int, ...] = ()):
         values = grams[np.argsort(text, kind="stable")].view(np.int64)
         return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
 
-    @F.arrow_udf("array<long>")
     def of(texts: pa.Array) -> pa.Array:
         parts = [hashes(texts.slice(first, last - first)) for first, last in slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
@@ -200,6 +200,21 @@ def _window_hashes(lengths: tuple[int, ...] = ()):
     return of
 
 
+def _with_windows(texts: DataFrame, lengths: tuple[int, ...] = ()) -> DataFrame:
+    """Replace the last column, a text, by ``windows``, its window hashes.
+
+    The other columns are computed once a row before, not again for every window of an explode that follows.
+    """
+    of = _window_hashes(lengths)
+    names = [*texts.columns[:-1], "windows"]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], of(batch.columns[-1])], names)
+
+    return texts.mapInArrow(add, StructType([*texts.schema.fields[:-1], StructField("windows", ArrayType(LongType()))]))
+
+
 def _whole_template():
     """Number of tokens and hash of a question's whole template."""
 
@@ -215,7 +230,7 @@ def _whole_template():
 def _question_windows(questions: DataFrame) -> tuple[DataFrame, tuple[int, ...]]:
     """``window``, ``n_windows`` and ``question`` of all questions, and the lengths of those that are joined whole."""
     question = F.struct("item_id", "text").alias("question")
-    marked = settle_table(questions.select(question, _window_hashes()("text").alias("windows"), _whole_template()("text").alias("whole")))
+    marked = settle_table(_with_windows(questions.select(question, _whole_template()("text").alias("whole"), "text")))
     short = marked.where((F.size("windows") == 0) & (F.col("whole.length") >= LEAST_TOKENS))
     lengths = tuple(sorted(r.length for r in short.select("whole.length").distinct().collect()))
     whole = short.select("question", F.array("whole.hash").alias("windows"))
@@ -239,8 +254,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", l
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # Two hashes, so that different texts never share a key even among billions.
     keys = [F.xxhash64(whole).alias("key"), F.xxhash64(F.lit(1), whole).alias("key2")]
-    # For a plain explode Spark adds a filter that computes all windows a second time; the join drops the empty rows.
-    spread = documents.select(*keys, F.explode_outer(_window_hashes(lengths)(whole)).alias("window"))
+    spread = _with_windows(documents.select(*keys, whole.alias("text")), lengths).select("key", "key2", F.explode("windows").alias("window"))
     # Copies of a text and repeated windows raise the counts, which lets more questions through to the exact comparison, never fewer.
     shared = spread.join(settle_table(asked), "window").groupBy("key", "key2", "question_key", "n_windows").count()
     enough = (F.col("count") >= F.col("n_windows") * least_share) | (F.col("count") >= least_run)

@@ -118,6 +118,29 @@ def test_phrases_are_counted_alike_in_parts_of_any_size(monkeypatch, small_part,
     assert {r["phrase"]: r["n"] for r in found} == {p: n for p, n in expected.items() if n >= 10} and len(found) == len({r["phrase"] for r in found})
 
 
+def test_counted_suffixes_take_little_more_room_than_their_texts():
+    # Made-up words, few of which follow each other twice.
+    random = np.random.default_rng(3)
+    letters = random.choice(list("abcdefghij"), (3000, 6))
+    vocabulary = np.array(["".join(w) for w in letters])
+    texts = [" ".join(random.choice(vocabulary, 500)) for _ in range(200)]
+    batch = pa.record_batch([pa.array(["en"] * 200), pa.array(texts)], names=["lang", "text"])
+    own = list(collocations._own_suffixes(iter([batch]), 3))
+    assert sum(b.nbytes for b in own) < 1.5 * sum(map(len, texts))
+
+
+def test_suffixes_with_equal_leading_words_meet_in_one_part():
+    # The same made-up phrases, met in another order, go to the same parts.
+    def parts(texts):
+        batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
+        opened = [(r["part"], p) for b in collocations._own_suffixes(iter([batch]), 3, 16) for r in b.to_pylist() for o in collocations._opened(pa.RecordBatch.from_pylist([r], b.schema)) for p in o["phrase"].to_pylist()]
+        return {(p, " ".join(phrase.split(" ")[:2])) for p, phrase in opened}
+
+    texts = ["one two three four", "two three five", "six", "one two six, é 日本 one"]
+    found = parts(texts)
+    assert found == parts(texts[::-1]) and len({p for p, _ in found}) > 4 and len(found) == len({phrase for _, phrase in found})
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     rows = [("en", "a b", 4 * 10**12 + 7), ("en", "a", 5 * 10**12), ("en", "b", 6 * 10**12 + 1), ("en", "", 10**13)]
     monkeypatch.setattr(collocations, "count_phrases", lambda *_: spark.createDataFrame(rows, "lang string, phrase string, n long"))

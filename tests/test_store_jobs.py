@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.jobs import exports, ingest, tables
+from courtline.operators import normalize
 from courtline.plans import catalog
 from courtline.sources.feeds import LandedFeeds, OverlayFeeds
-from courtline.sources.store import TableStore
+from courtline.sources.store import TableStore, game_partition, near_games
 
 from conftest import sorted_rows
 
@@ -78,6 +79,17 @@ def test_ingest_rerun_skips_and_single_game_matches(spark, data_dir, tmp_path):
         assert sorted_rows(one.read(t).collect(), full.columns) == sorted_rows(full.collect(), full.columns), t
 
 
+def test_events_are_moved_once_on_their_way_into_the_store(spark, data_dir, tmp_path):
+    feeds = LandedFeeds(spark, f"{data_dir}/sf0.001")
+    near = near_games(feeds.playbyplay(), F.col("gameId"))
+    latest = normalize.latest_actions(near, normalize.EVENT_COLUMNS, together=["_near"])
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    parts = near.groupBy(F.spark_partition_id()).agg(F.count_distinct(game_partition(F.col("gameId"))).alias("n"))
+    assert {r.n for r in parts.collect()} == {1}
+    want = normalize.latest_actions(feeds.playbyplay(), normalize.EVENT_COLUMNS)
+    assert latest.select(*want.columns).exceptAll(want).isEmpty() and latest.count() == want.count()
+
+
 def test_resumed_load_takes_corrections(spark, data_dir, tmp_path, monkeypatch):
     feeds = LandedFeeds(spark, f"{data_dir}/sf0.001")
     games = ingest.season_games(feeds.schedule())

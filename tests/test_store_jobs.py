@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.jobs import exports, ingest, tables
-from courtline.operators import normalize
+from courtline.operators import normalize, substitutions
 from courtline.plans import catalog
+from courtline.plans.analysis import LineupAnalysis
+from courtline.session import static_planning
 from courtline.sources.feeds import LandedFeeds, OverlayFeeds
 from courtline.sources.store import TableStore, game_partition, near_games
 
@@ -90,6 +92,27 @@ def test_events_are_moved_once_on_their_way_into_the_store(spark, data_dir, tmp_
     assert latest.select(*want.columns).exceptAll(want).isEmpty() and latest.count() == want.count()
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_versions_are_sorted_only_within_their_games(spark, data_dir):
+    plan = plan_of(normalize.normalize_events(LandedFeeds(spark, f"{data_dir}/sf0.001").playbyplay()))
+    before_shuffle = plan[plan.index("Exchange"):]
+    assert plan.count("Exchange") == 1 and "Sort" not in before_shuffle
+
+
+def test_substitution_texts_are_moved_once(spark, data_dir):
+    plan = plan_of(substitutions.substitution_actions(LandedFeeds(spark, f"{data_dir}/sf0.001").playbyplay()).repartition(8, "game_id"))
+    assert plan.count("Exchange") == 1
+
+
+def test_timeline_stays_partitioned_by_game(spark, data_dir):
+    a = LineupAnalysis.of_folder(spark, f"{data_dir}/sf0.001")
+    with static_planning(spark):
+        assert "Exchange" not in plan_of(a.timeline.groupBy("game_id", "team_id").count())
+
+
 def test_resumed_load_takes_corrections(spark, data_dir, tmp_path, monkeypatch):
     feeds = LandedFeeds(spark, f"{data_dir}/sf0.001")
     games = ingest.season_games(feeds.schedule())

@@ -113,6 +113,16 @@ def test_timeline_stays_partitioned_by_game(spark, data_dir):
         assert "Exchange" not in plan_of(a.timeline.groupBy("game_id", "team_id").count())
 
 
+def test_batch_in_stored_order_is_not_shuffled_again(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([(g, a, "x") for g in (1, 250, None) for a in (1, 2, 2)], "game_id int, action_id int, description string")
+    batch, together = store._near("play_by_play", near_games(rows, F.col("game_id")), ["game_id", "action_id"])
+    assert plan_of(batch.groupBy(*together, "game_id", "action_id").count()).count("Exchange") == 1
+    out = store.append_new("play_by_play", near_games(rows, F.col("game_id")))
+    assert (out.added, out.skipped) == (6, 3)
+    assert sorted_rows(store.read("play_by_play").select(*rows.columns).collect(), rows.columns) == sorted_rows(rows.distinct().collect(), rows.columns)
+
+
 def test_resumed_load_takes_corrections(spark, data_dir, tmp_path, monkeypatch):
     feeds = LandedFeeds(spark, f"{data_dir}/sf0.001")
     games = ingest.season_games(feeds.schedule())

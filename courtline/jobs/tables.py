@@ -65,8 +65,8 @@ def rebuild_stints(store: TableStore, game_ids: DataFrame | None = None) -> Data
         selected = selected.join(game_ids.select("game_id"), "game_id", "left_semi")
     selected = selected.checkpoint()
     spells = store.read("rotations", selected)
-    timeline = lineups.timeline_from_spells(spells)
-    acts = store.read("play_by_play", selected).select("game_id", "action_id", "elapsed_ds")
+    timeline = normalize.partitioned_by_game(lineups.timeline_from_spells(spells))
+    acts = normalize.partitioned_by_game(store.read("play_by_play", selected).select("game_id", "action_id", "elapsed_ds"))
     snaps = lineups.snap_boundaries(timeline, acts)
     new = lineups.build_stints(timeline, snaps, selected).select(*lineups.STINT_COLUMNS).checkpoint()
     store.replace_games("lineup_stints", new, selected)

@@ -123,6 +123,18 @@ def test_batch_in_stored_order_is_not_shuffled_again(spark, tmp_path):
     assert sorted_rows(store.read("play_by_play").select(*rows.columns).collect(), rows.columns) == sorted_rows(rows.distinct().collect(), rows.columns)
 
 
+def test_games_are_replaced_without_moving_rows_in_stored_order(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([(g, 1, text) for g, text in ((1, "old"), (2, "old"), (250, "old"))], "game_id int, action_id int, description string")
+    store.append_new("play_by_play", rows)
+    written, write = [], store._write
+    monkeypatch.setattr(store, "_write", lambda table, kind, rows, in_place=False: (written.append((rows, in_place)), write(table, kind, rows, in_place))[1])
+    new = near_games(rows.where("game_id = 1").withColumn("description", F.lit("new")), F.col("game_id"))
+    store.replace_games("play_by_play", new, rows.where("game_id < 3"), in_place=True)
+    assert [in_place for _, in_place in written] == [True]
+    assert {(r.game_id, r.description) for r in store.read("play_by_play").collect()} == {(1, "new"), (250, "old")}
+
+
 def test_resumed_load_takes_corrections(spark, data_dir, tmp_path, monkeypatch):
     feeds = LandedFeeds(spark, f"{data_dir}/sf0.001")
     games = ingest.season_games(feeds.schedule())

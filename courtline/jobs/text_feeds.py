@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtline.session import open_partitions
+
 TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # Quotes inside text are doubled, white space is kept, and only "" is an empty text: nothing at all is NULL.
 CSV_FORMAT = TIMESTAMPS | {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -35,8 +37,10 @@ def load_text_records(deliveries: DataFrame, schema: StructType, target: str) ->
         F.when(~bad, F.struct(*(F.col("row")[f.name].alias(f.name) for f in schema))).alias("row"),
         F.when(bad, "quarantined").otherwise("loaded").alias("outcome"),
     )
-    settled.write.partitionBy("outcome").parquet(target)
-    return deliveries.sparkSession.read.schema(settled.schema).parquet(target)
+    spark = deliveries.sparkSession
+    with open_partitions(spark, 2):
+        settled.write.partitionBy("outcome").parquet(target)
+    return spark.read.schema(settled.schema).parquet(target)
 
 
 def delivery_report(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtline.functions.columns import is_team_id
 from courtline.operators import lineups, normalize, stats
 from courtline.plans import quality, reports
-from courtline.session import settle_table
+from courtline.session import partitions_for, settle_table
 from courtline.sources.feeds import LandedFeeds
 from courtline.sources.store import TableStore
 
@@ -65,8 +65,10 @@ def rebuild_stints(store: TableStore, game_ids: DataFrame | None = None) -> Data
         selected = selected.join(game_ids.select("game_id"), "game_id", "left_semi")
     selected = selected.checkpoint()
     spells = store.read("rotations", selected)
-    timeline = normalize.partitioned_by_game(lineups.timeline_from_spells(spells))
-    acts = normalize.partitioned_by_game(store.read("play_by_play", selected).select("game_id", "action_id", "elapsed_ds"))
+    events = store.read("play_by_play", selected).select("game_id", "action_id", "elapsed_ds")
+    partitions = partitions_for(store.spark, events.count())
+    timeline = normalize.partitioned_by_game(lineups.timeline_from_spells(spells), partitions)
+    acts = normalize.partitioned_by_game(events, partitions)
     snaps = lineups.snap_boundaries(timeline, acts)
     new = lineups.build_stints(timeline, snaps, selected).select(*lineups.STINT_COLUMNS).checkpoint()
     store.replace_games("lineup_stints", new, selected)

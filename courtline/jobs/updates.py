@@ -72,8 +72,7 @@ def daily_update(feeds: LandedFeeds, store: TableStore) -> DataFrame:
     due = settle_table(due_games(feeds, store))
     subset = feeds.for_games(games=due)
     a = LineupAnalysis(subset)
-    latest = latest_events(subset)
-    a.latest_actions = normalize.partitioned_by_game(latest)
+    latest = latest_events(a)
     rejects = settle_table(a.rejects)
     loadable = due.join(rejects, "game_id", "left_anti")
     events = normalize.event_rows(latest).join(loadable, "game_id", "left_semi")

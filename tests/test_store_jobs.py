@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from courtline import session
 from courtline.jobs import exports, ingest, tables
 from courtline.operators import normalize, substitutions
 from courtline.plans import catalog
@@ -213,3 +214,13 @@ def test_constraint_violations_finds_built_faults(spark, tmp_path):
         ("play_by_play", "fk_events_player", "5"),
         ("play_by_play", "fk_events_team", "12"),
     }
+
+
+def test_partitions_grow_with_the_rows(spark, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert session.partitions_for(spark, 10) == usual
+    monkeypatch.setattr(session, "ROWS_TOGETHER", 10)
+    assert session.partitions_for(spark, 10 * usual + 1) == usual + 1
+    rows = spark.range(700).select(F.col("id").cast("string").alias("gameId"), F.lit(1).alias("actionId"), F.lit("PT1M0.0S").alias("clock"), F.current_timestamp().alias("landedAt"))
+    assert normalize.latest_actions(rows, ["clock"]).select(F.spark_partition_id()).distinct().count() > usual
+    assert near_games(rows, F.col("gameId"), 700).rdd.getNumPartitions() == 128

@@ -115,21 +115,26 @@ def constraint_violations(store: TableStore) -> DataFrame:
 
     Each table is scanned once: its keys and references come out as tagged
     values, and one grouping by value shows which have no primary key and
-    which have several.  Events may name a team in place of a player.
+    which have several.  Events may name a team in place of a player.  Each
+    check is one bit, so that sets of checks are numbers, which Spark groups
+    without sorting.
     """
-    tagged = []
+    bits = {name: 1 << i for i, name in enumerate(name for checks in KEY_CHECKS.values() for _, _, name in checks)}
+    tagged, named = [], []
     for table, checks in KEY_CHECKS.items():
-        tags = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("value"), F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name")) for c, kind, name in checks]
+        tags = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("value"), F.lit(bits[name]).alias("check")) for c, kind, name in checks]
         tagged.append(store.read(table).select(F.explode(F.array(*tags)).alias("tag")).select("tag.*"))
+        named += [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.lit(bits[name]).alias("bit")) for _, _, name in checks]
     values = reduce(DataFrame.unionByName, tagged)
-    is_key = F.col("constraint_name").startswith("pk_")
+    is_key = F.col("check").isin([bit for name, bit in bits.items() if name.startswith("pk_")])
     refers = ~is_key & F.col("value").isNotNull() & ~((F.col("kind") == "player") & is_team_id(F.col("value")))
-    check = F.struct("table_name", "constraint_name")
     found = values.groupBy("kind", "value").agg(
-        F.count_if(is_key).alias("keys"), F.collect_set(F.when(is_key, check)).alias("own"), F.collect_set(F.when(refers, check)).alias("references")
+        F.count_if(is_key).alias("keys"), F.bit_or(F.when(is_key, F.col("check"))).alias("own"), F.bit_or(F.when(refers, F.col("check"))).alias("references")
     )
     broken = F.when(F.col("keys") == 0, F.col("references")).when(F.col("keys") > 1, F.col("own"))
-    return found.select(F.explode(broken).alias("check"), F.col("value").cast("string").alias("key_value")).select("check.*", "key_value")
+    failed = found.select("value", broken.alias("broken")).where("broken != 0")
+    checks = F.explode(F.filter(F.array(*named), lambda c: F.col("broken").bitwiseAND(c["bit"]) != 0))
+    return failed.select(checks.alias("check"), F.col("value").cast("string").alias("key_value")).select("check.table_name", "check.constraint_name", "key_value")
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:

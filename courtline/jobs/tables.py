@@ -34,9 +34,17 @@ def stored_actions(store: TableStore) -> DataFrame:
     )
 
 
+def stored_stint_stats(store: TableStore) -> DataFrame:
+    """Stint statistics computed from the stored tables, with as many partitions as the stored events ask for."""
+    actions = stored_actions(store)
+    partitions = partitions_for(store.spark, actions.count())
+    stints, actions = (normalize.partitioned_by_game(rows, partitions) for rows in (store.read("lineup_stints"), actions))
+    return stats.lineup_stint_stats(stats.stint_events(stints, actions))
+
+
 def analytic_views(store: TableStore) -> dict[str, DataFrame]:
-    """The four analytic views computed from the stored tables."""
-    stint_stats = stats.lineup_stint_stats(stats.stint_events(store.read("lineup_stints"), stored_actions(store)))
+    """The four analytic views computed from the stored tables; the events are read once for all of them."""
+    stint_stats = settle_table(stored_stint_stats(store))
     return {
         "lineup_stint_stats": stint_stats,
         "lineup_aggregated_stats": stats.lineup_aggregated_stats(stint_stats),
@@ -165,7 +173,7 @@ def refresh_reports(store: TableStore, stint_stats: DataFrame, games: DataFrame,
     name = "lineup_stint_stats"
     store.register(name, stint_stats.schema, key=["stint_id"])
     if not store.exists(name):
-        store.replace(name, stats.lineup_stint_stats(stats.stint_events(store.read("lineup_stints"), stored_actions(store))))
+        store.replace(name, stored_stint_stats(store))
     store.replace_games(name, stint_stats, games)
     current = store.read(name)
     lineup_stats = settle_table(stats.lineup_aggregated_stats(current))

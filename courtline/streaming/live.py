@@ -25,7 +25,7 @@ from courtline.functions.columns import game_id_int, game_id_text
 from courtline.plans.analysis import LineupAnalysis
 from courtline.sources.feeds import LandedFeeds, OverlayFeeds
 from courtline.sources.schemas import PLAYBYPLAY_FEED, ROTATIONS_FEED
-from courtline.sources.store import TableStore
+from courtline.sources.store import TableStore, near_games
 
 LIVE_ACTIONS = (
     StructType()
@@ -180,8 +180,10 @@ def live_stint_stats(
     store.register("live_stint_stats", LIVE_STINT_STATS, key=["game_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(game_id_int(F.col("_game")).alias("game_id")).distinct().checkpoint()
-        store.append_new("landed_playbyplay", batch.where(F.col("_feed") == "playbyplay").select("_p.*"))
+        is_action = F.col("_feed") == "playbyplay"
+        touched = batch.groupBy(game_id_int(F.col("_game")).alias("game_id")).agg(F.count_if(is_action).alias("n_actions")).checkpoint()
+        n_actions = touched.agg(F.sum("n_actions")).first()[0] or 0
+        store.append_new("landed_playbyplay", near_games(batch.where(is_action).select("_p.*"), F.col("gameId"), n_actions))
         store.append_new("landed_rotations", batch.where(F.col("_feed") == "rotations").select("_r.*"))
         ids = touched.select(game_id_text("game_id").alias("gameId"))
         landed = OverlayFeeds(

@@ -93,6 +93,13 @@ def test_events_are_moved_once_on_their_way_into_the_store(spark, data_dir, tmp_
     assert latest.select(*want.columns).exceptAll(want).isEmpty() and latest.count() == want.count()
 
 
+def test_quality_report_takes_the_latest_versions_once(spark, data_dir, monkeypatch):
+    taken, latest = [], normalize.latest_actions
+    monkeypatch.setattr(normalize, "latest_actions", lambda *given, **named: (taken.append(1), latest(*given, **named))[1])
+    assert catalog.quality_report(spark, f"{data_dir}/sf0.001").count() == 7
+    assert len(taken) == 1
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

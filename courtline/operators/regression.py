@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.ranking import ranked
@@ -56,45 +56,97 @@ def ridge(observations: DataFrame, entries: DataFrame, penalty: float, most_dire
     equations are solved, beyond that the minimum is approached step by step.
     """
     features = _numbered(entries)
-    vector = _sparse(F.lit(features.count()), "entries").alias("features")
-    data = settle_table(_examples(observations, entries, features).select(vector, "label", "weight"))
+    size = features.count()
+    direct = size <= most_direct
+    examples = _examples(observations, entries, features)
     w, y = F.col("weight"), F.col("label")
-    total, squares, mean = data.agg(F.sum(w), F.sum(w * w), F.sum(w * y) / F.sum(w)).first()
+    if direct:
+        data = settle_table(examples.select(_sparse(F.lit(size), "entries").alias("features"), "label", "weight"))
+    else:
+        places, values = F.col("entries.place").alias("places"), F.col("entries.value").alias("values")
+        # Observations with features in common lie together, so that their sums have few parts.
+        near = examples.select(y.cast("double").alias("label"), places, values, w.cast("double").alias("weight")).repartitionByRange(F.get("places", 0))
+        data = settle_table(near)
+    total, mean = data.agg(F.sum(w), F.sum(w * y) / F.sum(w)).first()
     scatter = data.agg(F.sum(w * (y - F.lit(mean)) ** 2)).first()[0]
     if not scatter:  # equal labels are met by the intercept alone
         return mean or 0.0, features.select("feature", F.lit(0.0).alias("coefficient"))
-    direct = features.count() <= most_direct
-    # MLlib divides the penalty by the labels' standard deviation, which each solver estimates in its own way.
-    deviation = (scatter / (total if direct else total - squares / total)) ** 0.5
-    solver = "normal" if direct else "l-bfgs"
-    model = LinearRegression(weightCol="weight", regParam=penalty / total * deviation, solver=solver, maxIter=1000, tol=1e-11, standardization=False).fit(data)
-    return model.intercept, _coefficients(observations.sparkSession, features, model.coefficients.toArray().tolist())
+    if direct:
+        # MLlib divides the penalty by the labels' standard deviation.
+        model = LinearRegression(weightCol="weight", regParam=penalty / total * (scatter / total) ** 0.5, solver="normal", standardization=False).fit(data)
+        return model.intercept, _coefficients(observations.sparkSession, features, model.coefficients.toArray().tolist())
+
+    drawn = np.append(np.full(size, penalty), 0.0)
+    bend = drawn + np.append(_squares(data, size, w), total)
+    _, target = _sums(data, size, np.zeros(size + 1), lambda _, label, weight: (0.0, weight * (label - mean)))
+    found = solve(lambda point: _sums(data, size, point, lambda margin, _, weight: (0.0, weight * margin))[1] + drawn * point, target, bend)
+    return mean + float(found[size]), _coefficients(observations.sparkSession, features, found[:size].tolist())
+
+
+def solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, bend: np.ndarray, precision: float = 1e-8, most: int = 1000) -> np.ndarray:
+    """The point that ``multiply`` turns into ``target``, by conjugate gradients.
+
+    ``multiply`` applies a symmetric positive definite matrix with the
+    diagonal ``bend``.  Each step calls it once.  Ends where what is left of
+    the target has fallen to the part ``precision``.
+    """
+    point, rest = np.zeros(len(target)), target
+    step = rest / bend
+    left = rest @ step
+    enough = left * precision**2
+    for _ in range(most):
+        if left <= enough:
+            return point
+        turned = multiply(step)
+        part = left / (step @ turned)
+        point, rest = point + part * step, rest - part * turned
+        left, before = rest @ (rest / bend), left
+        step = rest / bend + left / before * step
+    raise ArithmeticError(f"no solution found in {most} steps")
+
 
+def _squares(data: DataFrame, size: int, weight: Column) -> np.ndarray:
+    """Sum of the squares of each feature's values, times ``weight``."""
+    entry = data.select(weight.alias("weight"), F.explode(F.arrays_zip("places", "values")).alias("e"))
+    sums = entry.groupBy("e.places").agg(F.sum(F.col("weight") * F.col("e.values") ** 2).alias("squares")).toArrow()
+    squares = np.zeros(size)
+    squares[sums["places"].to_numpy()] = sums["squares"].to_numpy()
+    return squares
 
-def _log_loss(data: DataFrame, size: int, point: np.ndarray) -> tuple[float, np.ndarray]:
-    """Sum of the log losses at ``point`` (coefficients, then the intercept) and its gradient."""
+
+def _sums(data: DataFrame, size: int, point: np.ndarray, judge: Callable) -> tuple[float, np.ndarray]:
+    """Sum of all losses at ``point`` (coefficients, then the intercept), and of all errors times each feature's value and times 1.
+
+    ``data`` has ``label``, ``places`` and ``values``; ``judge`` takes the
+    predictions, the labels and any further columns, and returns the sum of
+    the losses and each observation's error.
+    """
 
     def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss, slope = 0.0, np.zeros(size + 1)
         for batch in batches:
-            label, places, values = (batch.column(i) for i in range(3))
+            label, places, values, *more = batch.columns
             row = np.repeat(np.arange(len(label)), places.value_lengths())
-            label, places, values = label.to_numpy(), places.flatten().to_numpy(), values.flatten().to_numpy()
+            places, values = places.flatten().to_numpy(), values.flatten().to_numpy()
             margin = point[size] + np.bincount(row, values * point[places], len(label))
-            loss += (np.logaddexp(0, margin) - label * margin).sum()
-            off = np.exp(-np.logaddexp(0, -margin)) - label
+            lost, off = judge(margin, label.to_numpy(), *[m.to_numpy() for m in more])
+            loss += lost
             slope[:size] += np.bincount(places, values * off[row], size)
             slope[size] += off.sum()
         used = np.flatnonzero(slope)
-        yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(slope[used], loss))], names=["place", "amount"])
+        yield pa.record_batch([pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(slope[used], loss))], names=["place", "amount"])
 
-    sums = data.mapInArrow(of_part, "place long, amount double").groupBy("place").agg(F.sum("amount").alias("amount")).toArrow()
+    sums = data.mapInArrow(of_part, "place int, amount double").groupBy("place").agg(F.sum("amount").alias("amount")).toArrow()
     place, amount = sums["place"].to_numpy(), sums["amount"].to_numpy()
     slope = np.zeros(size + 1)
     slope[place[place >= 0]] = amount[place >= 0]
     return float(amount[place < 0].sum()), slope
 
 
+def _log_loss(margin: np.ndarray, label: np.ndarray) -> tuple[float, np.ndarray]:
+    return (np.logaddexp(0, margin) - label * margin).sum(), np.exp(-np.logaddexp(0, -margin)) - label
+
+
 def minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], bend: np.ndarray, steepest: float, memory: int = 12, most: int = 500) -> np.ndarray:
     """The minimum of a smooth convex function, which returns its value and gradient, by limited-memory BFGS from 0.
 
@@ -141,12 +193,10 @@ def logistic(observations: DataFrame, entries: DataFrame, penalty: float) -> tup
     if kinds < 2:
         return None
     size = features.count()
-    squares = data.select(F.explode(F.arrays_zip("places", "values")).alias("e")).groupBy("e.places").agg(F.sum(F.col("e.values") ** 2).alias("squares")).toArrow()
-    bend = np.full(size + 1, n / 4)
-    bend[squares["places"].to_numpy()] = penalty + squares["squares"].to_numpy() / 4
+    bend = np.append(penalty + _squares(data, size, F.lit(1.0)) / 4, n / 4)
 
     def penalised(point: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, slope = _log_loss(data, size, point)
+        loss, slope = _sums(data, size, point, _log_loss)
         drawn = np.append(penalty * point[:size], 0.0)
         return loss + drawn @ point / 2, slope + drawn
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from courtline.operators import regression
 from courtline.operators.regression import logistic, ridge
 
 RANDOM = np.random.default_rng(3)
@@ -31,6 +32,16 @@ def test_ridge_is_the_exact_minimum(spark, penalty, most_direct):
     assert [found.get(f"f{j}", 0.0) for j in range(x.shape[1])] == pytest.approx(exact[1:].tolist(), rel=1e-5, abs=1e-6)
 
 
+def test_many_features_take_few_steps(spark, monkeypatch):
+    """Every step sends one number per feature to the driver."""
+    _, entries = built(spark)
+    rows = spark.createDataFrame([(i, float(i % 7), 1.0 + i % 3) for i in range(300)], "observation int, label double, weight double")
+    steps, sums = [], regression._sums
+    monkeypatch.setattr(regression, "_sums", lambda *given: (steps.append(1), sums(*given))[1])
+    ridge(rows, entries, 0.5, most_direct=0)
+    assert 1 < len(steps) <= 28  # conjugate gradients need no more steps than there are unknowns
+
+
 def test_logistic_is_the_exact_minimum(spark):
     x, entries = built(spark)
     y = (x @ RANDOM.normal(size=x.shape[1]) + RANDOM.normal(size=len(x)) > 0.3).astype(int)
